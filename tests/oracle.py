@@ -26,6 +26,8 @@ def duckdb_rows(folder: str, sql: str):
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return None
