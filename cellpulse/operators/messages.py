@@ -31,3 +31,13 @@ def text_daily_volume(texts: DataFrame) -> DataFrame:
     return (texts.groupBy(utc_day("text_time").alias("day"), direction().alias("direction"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_distinct("user_id").alias("users")))
+
+
+def text_hourly(texts: DataFrame) -> DataFrame:
+    """Messages and distinct users per UTC hour and cell (rows with a cell only)."""
+    from cellpulse.functions.times import utc_hour
+
+    return (texts.where(F.col("location").isNotNull())
+            .groupBy(utc_hour("text_time").alias("hour"), "location")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_distinct("user_id").alias("users")))

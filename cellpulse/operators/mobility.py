@@ -122,18 +122,17 @@ def with_next_move(moves: DataFrame, carry: list) -> DataFrame:
             .drop("_next_day"))
 
 
-def travel_modes(traces: DataFrame, cell_sites: DataFrame, whole_km: bool = True) -> DataFrame:
-    """Per kept move: distance, dwell until the next move, speed and travel mode.
+def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = True) -> DataFrame:
+    """Travel modes from typed moves (before the one-per-second rule is applied).
 
-    Speed is the next move's distance over this move's dwell; a user's
-    last move has NULL dwell, speed and mode. Moves are shuffled once, by
-    (user, day), and every later step reuses that partitioning.
+    Moves are shuffled once, by (user, day); the de-duplication, the window
+    and the hand-over to the next day all reuse that partitioning.
     """
-    raw = valid_moves(explode_moves(traces)).withColumn("_day", _day())
+    raw = moves.select(*MOVE_COLUMNS).withColumn("_day", _day())
     raw = raw.repartition("user_id", "_day")
-    moves = dedupe_moves(raw, extra_keys=("_day",))
+    kept = dedupe_moves(raw, extra_keys=("_day",))
     sites = site_lookup(cell_sites)
-    with_dist = move_distance(moves, sites, whole_km=whole_km)
+    with_dist = move_distance(kept, sites, whole_km=whole_km)
     with_next = with_next_move(with_dist, ["distance_km"])
     stay = F.timestamp_diff("SECOND", F.col("move_time"), F.col("_next.t"))
     speed = F.col("_next.distance_km") * 3600 / F.col("stay_sec")
@@ -143,6 +142,15 @@ def travel_modes(traces: DataFrame, cell_sites: DataFrame, whole_km: bool = True
             .select(*MODE_COLUMNS))
 
 
+def travel_modes(traces: DataFrame, cell_sites: DataFrame, whole_km: bool = True) -> DataFrame:
+    """Per kept move: distance, dwell until the next move, speed and travel mode.
+
+    Speed is the next move's distance over this move's dwell; a user's
+    last move has NULL dwell, speed and mode.
+    """
+    return modes_from_moves(valid_moves(explode_moves(traces)), cell_sites, whole_km)
+
+
 def move_text(time_col="move_time", from_col="from_site", to_col="to_site"):
     """'yyyy-MM-dd HH:mm:ss<TAB>from<TAB>to' for one move."""
     return F.concat_ws("\t", format_ntz(F.col(time_col)), F.col(from_col), F.col(to_col))

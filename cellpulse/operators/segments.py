@@ -9,6 +9,8 @@ travels from the Spark driver to the tasks).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -91,7 +93,9 @@ def assign_clusters(vectors: DataFrame, centers: list, features: str = "features
     The centres are one array literal of k x d doubles; every row is scored
     in its own task, with no join and no shuffle.
     """
-    lit_centers = F.lit(centers).cast("array<array<double>>")
+    # One JSON text literal, decoded once by constant folding: k x d doubles.
+    lit_centers = F.from_json(F.lit(json.dumps([[float(x) for x in c] for c in centers])),
+                              "array<array<double>>")
     scored = F.transform(lit_centers, lambda c, i: F.struct(
         _distance_to(F.col(features), c).alias("distance"), i.alias("cluster_id")))
     best = F.array_min(scored)

@@ -112,3 +112,17 @@ SELECT user_id,
        AS tags
 FROM t GROUP BY user_id
 """
+
+MERGE_INTEREST_TAGS_SUBSTRING_SQL = f"""
+WITH t AS (SELECT * FROM ({_INTEREST_TYPED}) x WHERE user_id IS NOT NULL),
+g AS (
+  SELECT user_id,
+         list_sort(list_distinct(list(struct_pack(k := -length(item_name), t := item_name))
+             FILTER (WHERE item_name IS NOT NULL AND item_name <> '其他'))) AS tags
+  FROM t GROUP BY user_id)
+SELECT user_id,
+       COALESCE(list_reduce(list_transform(tags, lambda s: s.t),
+                lambda acc, x: CASE WHEN contains(acc, x) THEN acc ELSE acc || ',' || x END), '')
+       AS tags
+FROM g
+"""

@@ -104,3 +104,30 @@ SELECT user_id, category, COALESCE(SUM(CAST(amount AS DOUBLE)), 0.0) AS amount,
        COUNT(*) AS entries, COUNT(DISTINCT {_DAY.format(c='consume_time')}) AS days
 FROM ({DECODE_CONSUME_SQL}) d GROUP BY user_id, category
 """
+
+TEXT_HOURLY_SQL = """
+SELECT date_trunc('hour', make_timestamp(text_time * 1000)) AS hour, location,
+       COUNT(*) AS messages, COUNT(DISTINCT user_id) AS users
+FROM text_detail WHERE location IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def _overview_sql() -> str:
+    from cellpulse.plans.mobility import TRACE_MOVES_SQL
+
+    return f"""
+WITH b AS ({USER_BASE_CLEAN_SQL}),
+oc AS (SELECT from_id AS user_id, COUNT(*) AS out_calls FROM call_record GROUP BY 1),
+tx AS (SELECT user_id, COUNT(*) AS texts FROM text_detail GROUP BY 1),
+fl AS (SELECT user_id, SUM(total_flow) AS flow FROM net_detail WHERE user_id IS NOT NULL GROUP BY 1),
+sp AS (SELECT user_id, SUM(CAST(amount AS DOUBLE)) AS spend FROM ({DECODE_CONSUME_SQL}) d GROUP BY 1),
+mv AS (SELECT user_id, COUNT(*) AS moves FROM ({TRACE_MOVES_SQL}) m GROUP BY 1)
+SELECT b.user_id, b.vip_level, CAST(COALESCE(out_calls, 0) AS BIGINT) AS out_calls,
+       CAST(COALESCE(texts, 0) AS BIGINT) AS texts, CAST(COALESCE(flow, 0) AS BIGINT) AS flow,
+       CAST(COALESCE(spend, 0.0) AS DOUBLE) AS spend, CAST(COALESCE(moves, 0) AS BIGINT) AS moves
+FROM b LEFT JOIN oc USING (user_id) LEFT JOIN tx USING (user_id) LEFT JOIN fl USING (user_id)
+       LEFT JOIN sp USING (user_id) LEFT JOIN mv USING (user_id)
+"""
+
+
+SUBSCRIBER_OVERVIEW_SQL = _overview_sql()
