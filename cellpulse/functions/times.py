@@ -15,7 +15,7 @@ MS_PER_HOUR = 3_600_000
 
 # year-month-day hour:minute:second at the start of the text; fields may be
 # unpadded and anything after the seconds is ignored.
-MOVE_TIME_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
+MOVE_TIME_PATTERN = r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+"
 
 
 def _col(c) -> Column:
@@ -36,14 +36,45 @@ def utc_hour(ms) -> Column:
 
 
 def parse_move_time(text) -> Column:
-    """TIMESTAMP_NTZ from 'y-M-d H:m:s...', or NULL if a field is out of range."""
+    """TIMESTAMP_NTZ from 'y-M-d H:m:s...', or NULL if a field is out of range.
+
+    One regular-expression match isolates the date-time prefix; its six
+    numbers come from a split, so the pattern runs once per value.
+    """
     text = _col(text)
-    parts = [F.regexp_extract(text, MOVE_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    y, mo, d, h, mi, s = parts
+    prefix = F.regexp_extract(text, "(" + MOVE_TIME_PATTERN[1:] + ")", 1)
+    parts = F.split(prefix, "[- :]", 6)
+    y, mo, d, h, mi, s = [F.get(parts, i).try_cast("int") for i in range(6)]
     in_range = ((y >= 1) & (y <= 9999) & (mo >= 1) & (mo <= 12) & (d >= 1) & (d <= 31)
                 & (h >= 0) & (h <= 23) & (mi >= 0) & (mi <= 59) & (s >= 0) & (s <= 59))
-    return F.when(text.rlike(MOVE_TIME_PATTERN) & in_range,
-                  F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    return F.when((prefix != "") & in_range, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+
+
+def _checked_ntz(v) -> Column:
+    """TIMESTAMP_NTZ from an array of six ints (y, M, d, H, m, s) if all are in range."""
+    ok = ((F.size(v) == 6) & (v[0] >= 1) & (v[0] <= 9999) & (v[1] >= 1) & (v[1] <= 12)
+          & (v[2] >= 1) & (v[2] <= 31) & (v[3] >= 0) & (v[3] <= 23) & (v[4] >= 0)
+          & (v[4] <= 59) & (v[5] >= 0) & (v[5] <= 59))
+    return F.when(ok, F.try_make_timestamp_ntz(v[0], v[1], v[2], v[3], v[4], v[5]))
+
+
+def packed_moves(payload) -> Column:
+    """The usable moves of a trace payload as array<struct<move_time, from_site, to_site>>.
+
+    The payload is split on ',', each piece on tabs; pieces with fewer than
+    three fields are dropped and fields past the third ignored. move_time is
+    NULL where the time text does not parse. Each step is one array
+    transform, so every piece is split and matched exactly once.
+    """
+    pieces = F.transform(F.split(_col(payload), ",", -1), lambda p: F.split(p, "\t", -1))
+    usable = F.filter(pieces, lambda f: F.size(f) >= 3)
+    numbered = F.transform(usable, lambda f: F.struct(
+        F.transform(F.split(F.regexp_extract(f[0], "(" + MOVE_TIME_PATTERN[1:] + ")", 1),
+                            "[- :]", 6), lambda x: x.try_cast("int")).alias("v"),
+        f[1].alias("from_site"), f[2].alias("to_site")))
+    return F.transform(numbered, lambda m: F.struct(
+        _checked_ntz(m["v"]).alias("move_time"), m["from_site"].alias("from_site"),
+        m["to_site"].alias("to_site")))
 
 
 def format_ntz(ts) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import great_circle_km, round_half_up_4, travel_mode
-from cellpulse.functions.times import format_ntz, parse_move_time
+from cellpulse.functions.times import format_ntz, packed_moves
 from cellpulse.operators.common import sized_broadcast
 
 MOVE_COLUMNS = ["user_id", "move_time", "from_site", "to_site"]
@@ -30,29 +30,23 @@ MOVE_STRUCT = "struct<move_time:timestamp_ntz,from_site:string,to_site:string>"
 
 
 def explode_moves(traces: DataFrame, keep_users: bool = False) -> DataFrame:
-    """One row per move piece: ``(user_id, time_text, from_site, to_site)``.
+    """One row per usable move piece: ``(user_id, move_time, from_site, to_site)``.
 
-    Pieces with fewer than three tab-separated fields are dropped; fields
-    past the third are ignored. With ``keep_users`` every user also yields
-    at least one row, with NULL fields when no piece is usable.
+    ``move_time`` is NULL where the time does not parse. With ``keep_users``
+    every user also yields at least one row (all NULL when no piece is
+    usable), so users without a valid move survive later grouping.
     """
-    exploder = F.explode_outer if keep_users else F.explode
-    pieces = traces.select("user_id", exploder(F.split("payload", ",", -1)).alias("_piece"))
-    fields = F.split(F.col("_piece"), "\t", -1)
-    usable = F.size(fields) >= 3
-    return pieces.select(
-        "user_id",
-        F.when(usable, F.get(fields, 0)).alias("time_text"),
-        F.when(usable, F.get(fields, 1)).alias("from_site"),
-        F.when(usable, F.get(fields, 2)).alias("to_site"),
-    ).where(F.lit(keep_users) | usable)
+    exploder = F.inline_outer if keep_users else F.inline
+    return traces.select("user_id", exploder(packed_moves("payload")))
 
 
 def valid_moves(raw: DataFrame) -> DataFrame:
-    """Typed moves; moves whose time does not parse are dropped."""
-    typed = raw.select("user_id", parse_move_time("time_text").alias("move_time"),
-                       "from_site", "to_site")
-    return typed.where(F.col("move_time").isNotNull())
+    """Typed moves; moves whose time does not parse are dropped.
+
+    The filter reads the generator's output, so Spark cannot push it below
+    the parsing and evaluate the parse twice.
+    """
+    return raw.where(F.col("move_time").isNotNull())
 
 
 def dedupe_moves(moves: DataFrame, extra_keys=()) -> DataFrame:
@@ -128,7 +122,8 @@ def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = T
     Moves are shuffled once, by (user, day); the de-duplication, the window
     and the hand-over to the next day all reuse that partitioning.
     """
-    raw = moves.select(*MOVE_COLUMNS).withColumn("_day", _day())
+    raw = (moves.select(*MOVE_COLUMNS).withColumn("_day", _day())
+           .where(F.col("user_id").isNotNull() & F.col("_day").isNotNull()))
     raw = raw.repartition("user_id", "_day")
     kept = dedupe_moves(raw, extra_keys=("_day",))
     sites = site_lookup(cell_sites)
