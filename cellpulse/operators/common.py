@@ -47,15 +47,17 @@ def top_n(df: DataFrame, group_cols: list, order: list, n: int,
 def with_position(sorted_df: DataFrame, pos_col: str = "pos") -> DataFrame:
     """Number the rows of a globally sorted DataFrame 1..n without one-task windows.
 
-    The sort is materialised once with a checkpoint (so its partitioning is
-    fixed), per-partition row counts are summed into offsets over a table
-    of one row per partition, and each row's position is its partition's
-    offset plus its index inside the partition.
+    Each row of the range-sorted output is tagged with its partition and
+    its index inside the partition, and the tagged table is written once
+    (so the tags are fixed); per-partition row counts are summed into
+    offsets over a table of one row per partition, and each row's position
+    is its partition's offset plus its index inside the partition.
     """
-    marked = (sorted_df
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    from cellpulse.session import materialize
+
+    marked = materialize(sorted_df
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()), "positions")
     counts = marked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -80,3 +82,15 @@ def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 def strict_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def sort_by_key(df: DataFrame, keys: list, as_text: bool = False) -> DataFrame:
+    """Order a result by its key.
+
+    With ``as_text`` a composite key is compared as the tab-joined text of
+    its fields (so '10' sorts before '9'), the order of text-keyed outputs;
+    otherwise the key columns are compared by value in turn.
+    """
+    if as_text:
+        return df.orderBy(F.concat_ws("\t", *[F.col(k).cast("string") for k in keys]))
+    return df.orderBy(*keys)

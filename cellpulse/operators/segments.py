@@ -9,9 +9,11 @@ travels from the Spark driver to the tasks).
 
 from __future__ import annotations
 
-import json
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -62,16 +64,34 @@ def user_item_vectors(interest: DataFrame, dictionary: DataFrame, min_value: flo
     per_item = cells.groupBy("user_id", "item_index").agg(F.max("value").alias("value"))
     kept = F.when(F.col("value") > F.lit(min_value), F.col("value").cast("double")).otherwise(0.0)
     entries = per_item.select("user_id", F.struct("item_index", kept.alias("v")).alias("_e"))
-    per_user = entries.groupBy("user_id").agg(F.map_from_entries(F.collect_list("_e")).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)) if size > 0 else F.array(),
-                        lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    return per_user.select("user_id", dense.cast("array<double>").alias("features"))
+    per_user = entries.groupBy("user_id").agg(F.array_sort(F.collect_list("_e")).alias("_s"))
+    return per_user.select("user_id", dense_from_entries("_s", size).alias("features"))
+
+
+def dense_from_entries(entries, size: int):
+    """A dense array<double> of ``size`` from index-sorted (item_index, v) entries.
+
+    The fold appends the zeros before each entry and then the entry, so
+    each user costs one pass over their few entries rather than one lookup
+    per dictionary position.
+    """
+    filled = F.aggregate(
+        entries, F.array().cast("array<double>"),
+        lambda acc, e: F.concat(acc, F.array_repeat(F.lit(0.0), e["item_index"] - F.size(acc)),
+                                F.array(e["v"])))
+    return F.concat(filled, F.array_repeat(F.lit(0.0), F.lit(size) - F.size(filled)))
 
 
 def fit_kmeans(vectors: DataFrame, k: int = 10, max_iter: int = 20, tol: float = 0.01,
                seed: int = 42, features: str = "features") -> KMeansModel:
-    """Euclidean k-means with k random users as seeds, on unscaled features."""
-    points = vectors.select(array_to_vector(F.col(features)).alias("_vec"))
+    """Euclidean k-means with k random users as seeds, on unscaled features.
+
+    Dense arrays become MLlib vectors; the assembler stores each in its
+    smaller form (sparse for the typical mostly-zero user), which makes every
+    distance computation proportional to the user's non-zero items.
+    """
+    dense = vectors.select(array_to_vector(F.col(features)).alias("_dense"))
+    points = VectorAssembler(inputCols=["_dense"], outputCol="_vec").transform(dense)
     km = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, initMode="random",
                 featuresCol="_vec", distanceMeasure="euclidean")
     return km.fit(points)
@@ -81,26 +101,43 @@ def model_centers(model: KMeansModel) -> list:
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
 
-def _distance_to(features, center_col):
-    diffs = F.zip_with(features, center_col, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x))
+def nearest_center_udf(centers: list):
+    """A pandas UDF scoring vectors against fixed centres: (cluster_id, distance).
+
+    Each Arrow batch becomes one matrix; distances to each of the k centres
+    are exact Euclidean norms of the differences, and ``argmin`` keeps the
+    first (lowest id) of equal minima. Only the k x d centres travel with
+    the function.
+    """
+    c = np.asarray(centers, dtype="float64")
+
+    @F.pandas_udf("struct<cluster_id:int,distance:double>")
+    def nearest(features: pd.Series) -> pd.DataFrame:
+        n = len(features)
+        if n == 0 or len(c) == 0:
+            return pd.DataFrame({"cluster_id": pd.Series([], dtype="int32"),
+                                 "distance": pd.Series([], dtype="float64")})
+        x = np.stack(features.to_numpy())
+        dist = np.empty((n, len(c)))
+        for j in range(len(c)):
+            diff = x - c[j]
+            dist[:, j] = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+        best = dist.argmin(axis=1)
+        return pd.DataFrame({"cluster_id": best.astype("int32"),
+                             "distance": dist[np.arange(n), best]})
+
+    return nearest
 
 
 def assign_clusters(vectors: DataFrame, centers: list, features: str = "features",
                     keep_features: bool = False) -> DataFrame:
     """Nearest centre per row (ties to the lower id) and the Euclidean distance.
 
-    The centres are one array literal of k x d doubles; every row is scored
-    in its own task, with no join and no shuffle.
+    Rows are scored where they are, in Arrow batches, with no join and no
+    shuffle.
     """
-    # One JSON text literal, decoded once by constant folding: k x d doubles.
-    lit_centers = F.from_json(F.lit(json.dumps([[float(x) for x in c] for c in centers])),
-                              "array<array<double>>")
-    scored = F.transform(lit_centers, lambda c, i: F.struct(
-        _distance_to(F.col(features), c).alias("distance"), i.alias("cluster_id")))
-    best = F.array_min(scored)
-    cols = ["user_id", best["cluster_id"].cast("int").alias("cluster_id"),
-            best["distance"].alias("distance")]
+    scored = nearest_center_udf(centers)(F.col(features))
+    cols = ["user_id", scored["cluster_id"].alias("cluster_id"), scored["distance"].alias("distance")]
     if keep_features:
         cols.append(features)
     return vectors.select(*cols)
@@ -130,14 +167,15 @@ def _max_shift(centers: list, means: dict) -> float:
 
 def fit_user_clusters(spark: SparkSession, vectors: DataFrame, k: int = 10, max_iter: int = 20,
                       tol: float = 0.01, seed: int = 42, features: str = "features",
-                      model_path: str | None = None) -> tuple[list, int]:
-    """Fit centres and return ``(centres, iterations)``; empty clusters are dropped.
+                      model_path: str | None = None) -> tuple[list, list, int]:
+    """Fit centres; return ``(centres, sizes, iterations)`` with empty clusters dropped.
 
     After MLlib stops early, each centre is checked against the mean of the
     users now nearest to it; if one is further than ``tol`` the centres are
     moved to those means, within the same iteration budget. Centres that
     attract no user are dropped and the rest renumbered in order, which
-    keeps every assignment (ties still go to the lower id).
+    keeps every assignment (ties still go to the lower id). The sizes come
+    from the same pass that checked the final centres.
     """
     model = fit_kmeans(vectors, k, max_iter, tol, seed, features)
     if model_path:
@@ -151,16 +189,14 @@ def fit_user_clusters(spark: SparkSession, vectors: DataFrame, k: int = 10, max_
             break
         centers = [means[i][0] if i in means else c for i, c in enumerate(centers)]
         iterations += 1
-    kept = [c for i, c in enumerate(centers) if i in means]
-    return kept, iterations
+    kept = [i for i in range(len(centers)) if i in means]
+    return [centers[i] for i in kept], [means[i][1] for i in kept], iterations
 
 
-def centers_table(spark: SparkSession, centers: list, assigned: DataFrame) -> DataFrame:
-    """``(cluster_id, center, size)`` for the fitted centres."""
-    rows = [(i, [float(x) for x in c]) for i, c in enumerate(centers)]
-    table = spark.createDataFrame(rows, "cluster_id int, center array<double>")
-    return table.join(cluster_sizes(assigned), "cluster_id", "left").select(
-        "cluster_id", "center", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"))
+def centers_table(spark: SparkSession, centers: list, sizes: list) -> DataFrame:
+    """``(cluster_id, center, size)`` for the fitted centres (k rows)."""
+    rows = [(i, [float(x) for x in c], int(n)) for i, (c, n) in enumerate(zip(centers, sizes))]
+    return spark.createDataFrame(rows, "cluster_id int, center array<double>, size bigint")
 
 
 def load_centers(model_path: str) -> list:
@@ -175,21 +211,26 @@ def without_prefix(records: DataFrame, features: str = "features") -> DataFrame:
 
 
 def segment_profiles(assigned: DataFrame, dictionary: DataFrame, top: int = 3) -> DataFrame:
-    """Per cluster: members, the ``top`` items by mean value, mean non-zero count."""
+    """Per cluster: members, the ``top`` items by mean value, mean non-zero count.
+
+    One aggregation per cluster gives the mean vector; its best positions
+    are picked inside the row, so the plan is a single line from the
+    assignment to the result.
+    """
     vec = array_to_vector(F.col("features"))
     nonzero = F.size(F.filter("features", lambda x: x != 0.0))
     stats = (assigned.groupBy("cluster_id")
              .agg(F.count(F.lit(1)).alias("users"),
                   vector_to_array(Summarizer.mean(vec)).alias("_mean"),
                   F.avg(nonzero).alias("mean_nonzero")))
-    items = stats.select("cluster_id", F.posexplode("_mean").alias("item_index", "m"))
-    ranked = top_n(items, ["cluster_id"], [F.desc("m"), F.asc("item_index")], top, "_r")
+    ranked = F.slice(F.array_sort(F.transform(
+        "_mean", lambda m, i: F.struct((-m).alias("k"), i.alias("item_index")))), 1, top)
+    best = stats.select("cluster_id", "users", "mean_nonzero",
+                        F.posexplode_outer(ranked).alias("_r", "_b"))
     codes = sized_broadcast(dictionary.select("item_index", "item_code"), MAX_BROADCAST_ITEMS)
-    named = ranked.join(codes, "item_index", "left")
-    lists = named.groupBy("cluster_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_r", "item_code"))),
-                    lambda s: s["item_code"]).alias("top_items"))
-    return (stats.join(lists, "cluster_id", "left")
-            .select("cluster_id", "users",
-                    F.coalesce("top_items", F.array().cast("array<string>")).alias("top_items"),
-                    "mean_nonzero"))
+    named = best.join(codes, F.col("_b.item_index") == codes["item_index"], "left")
+    picked = F.when(F.col("item_code").isNotNull(), F.struct("_r", "item_code"))
+    return (named.groupBy("cluster_id", "users", "mean_nonzero")
+            .agg(F.transform(F.array_sort(F.collect_list(picked)), lambda s: s["item_code"])
+                 .alias("top_items"))
+            .select("cluster_id", "users", "top_items", "mean_nonzero"))

@@ -182,10 +182,11 @@ def run_segmentation(spark: SparkSession, net: DataFrame, dictionary: DataFrame,
     write_vectors(segment_ops.user_item_vectors(interest, dictionary, min_value=min_value),
                   f"{root}/vectors")
     vectors = spark.read.parquet(f"{root}/vectors")
-    centers, _ = segment_ops.fit_user_clusters(spark, vectors, k=k, max_iter=max_iter, tol=tol,
-                                               seed=seed, model_path=f"{root}/model")
+    centers, sizes, _ = segment_ops.fit_user_clusters(spark, vectors, k=k, max_iter=max_iter,
+                                                      tol=tol, seed=seed,
+                                                      model_path=f"{root}/model")
     assigned = segment_ops.assign_clusters(vectors, centers, keep_features=True)
-    segment_ops.centers_table(spark, centers, assigned).write.mode("errorifexists") \
+    segment_ops.centers_table(spark, centers, sizes).write.mode("errorifexists") \
         .parquet(f"{root}/centers")
     write_cluster_members(assigned, f"{root}/clusters")
     return spark.read.parquet(f"{root}/clusters").select("user_id", "cluster_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.operators import interests
 from cellpulse.operators import segments as ops
-from cellpulse.session import scratch_path
+from cellpulse.session import materialize, scratch_path
 from cellpulse.sources.tables import read_table
 
 # The clustering settings of the segmentation run.
@@ -34,29 +34,32 @@ def user_item_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialized_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """User vectors written once to the checkpoint folder.
+    """User vectors written once as a table under the checkpoint folder.
 
-    k-means passes over the vectors many times; a reliable checkpoint cuts
-    the lineage back to the usage table, so a lost executor re-reads
-    vectors instead of recomputing them.
+    k-means passes over the vectors many times; the written table cuts the
+    lineage back to the usage table, so a lost executor re-reads vectors
+    instead of recomputing them.
     """
-    return user_item_vectors(spark, folder).checkpoint(eager=True)
+    vectors = user_item_vectors(spark, folder)
+    # Spread the vectors over every core: each k-means pass is one job over them.
+    parallelism = spark.sparkContext.defaultParallelism
+    return materialize(vectors.repartition(parallelism), "user-vectors")
 
 
 def clustered(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
               model_path: str | None = None):
     """Fit the run's centres and assign every user: ``(vectors, centres, assigned)``."""
     vectors = materialized_vectors(spark, folder)
-    centers, _ = ops.fit_user_clusters(spark, vectors, k=K, max_iter=MAX_ITER, tol=TOL,
-                                       seed=seed, model_path=model_path)
+    centers, sizes, _ = ops.fit_user_clusters(spark, vectors, k=K, max_iter=MAX_ITER, tol=TOL,
+                                              seed=seed, model_path=model_path)
     assigned = ops.assign_clusters(vectors, centers, keep_features=True)
-    return vectors, centers, assigned
+    return vectors, (centers, sizes), assigned
 
 
 def fit_user_clusters(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Centres of the run with their sizes."""
-    _, centers, assigned = clustered(spark, folder, seed)
-    return ops.centers_table(spark, centers, assigned)
+    _, (centers, sizes), _ = clustered(spark, folder, seed)
+    return ops.centers_table(spark, centers, sizes)
 
 
 def cluster_users(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -89,8 +92,8 @@ def segment_profiles(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
 
 def cluster_prefixed_records(spark: SparkSession, records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Cluster records whose element 0 is an id: it takes no part in any distance."""
-    body = ops.without_prefix(records).checkpoint(eager=True)
-    centers, _ = ops.fit_user_clusters(spark, body, k=K, max_iter=MAX_ITER, tol=TOL, seed=seed)
+    body = materialize(ops.without_prefix(records), "prefixed-records")
+    centers, _, _ = ops.fit_user_clusters(spark, body, k=K, max_iter=MAX_ITER, tol=TOL, seed=seed)
     return ops.assign_clusters(body, centers).select("user_id", "cluster_id", "distance")
 
 

@@ -66,4 +66,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-__all__ = ["build_session", "checkpoint_root", "scratch_path", "DEFAULT_CONF"]
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage: a lost executor re-reads the written table
+    instead of recomputing everything that led to it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+__all__ = ["build_session", "checkpoint_root", "scratch_path", "materialize", "DEFAULT_CONF"]

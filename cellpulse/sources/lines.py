@@ -262,3 +262,21 @@ def read_user_consume_detail(spark: SparkSession, path: str) -> DataFrame:
     return _read_lines(spark, path).select(
         parse_long(F.get(parts, 0)).alias("user_id"),
         parse_long(F.get(parts, 1)).alias("consume_time"), F.get(parts, 2).alias("consume"))
+
+
+USER_INTEREST_FIELDS = [("province_id", "int"), ("user_id", "bigint"), ("item_code", "string"),
+                        ("item_name", "string"), ("total_flow", "bigint"),
+                        ("total_count", "bigint"), ("total_time", "bigint"),
+                        ("up_flow", "bigint"), ("down_flow", "bigint"),
+                        ("client_type", "string"), ("busi_type", "string")]
+
+
+def read_user_interest(spark: SparkSession, path: str) -> DataFrame:
+    """The province-first, tab-separated interest export; ``\\N`` reads as NULL."""
+    parts = split_keep(F.col("line"), "\t")
+    cols = []
+    for i, (name, t) in enumerate(USER_INTEREST_FIELDS):
+        raw = F.get(parts, i)
+        raw = F.when(raw != "\\N", raw)
+        cols.append(_lenient(raw, t).alias(name))
+    return _read_lines(spark, path).select(*cols)

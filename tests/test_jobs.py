@@ -67,6 +67,9 @@ def test_interest_export_is_in_position_order(spark, odd, scratch):
     assert len(text) == n
     users = [int(t.split("\t")[1]) for t in text]
     assert users == sorted(users)
+    back = readers.read_user_interest(spark, f"{scratch}/text")
+    table = spark.read.parquet(f"{scratch}/table").drop("pos")
+    assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
 
 
 def test_readers_round_trip(spark, scratch):

@@ -47,7 +47,9 @@ def _blobs(spark, per=40):
 
 def test_kmeans_recovers_blobs(spark):
     vectors, per = _blobs(spark)
-    centers, iterations = ops.fit_user_clusters(spark, vectors, k=3, max_iter=20, tol=0.01, seed=1)
+    centers, sizes, iterations = ops.fit_user_clusters(spark, vectors, k=3, max_iter=20, tol=0.01,
+                                                       seed=1)
+    assert sorted(sizes) == [per, per, per]
     assigned = ops.assign_clusters(vectors, centers)
     groups = assigned.groupBy("cluster_id").agg(F.collect_set(F.floor(F.col("user_id") / per))
                                                 .alias("blobs")).collect()
