@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellpulse.operators.common import smallest_by, unpack_smallest
+
 
 def clean_vip_level(c="vip_level") -> F.Column:
     """VIP level trimmed of blanks and upper-cased (' v3' is 'V3')."""
@@ -17,17 +19,17 @@ def user_base_clean(profiles: DataFrame) -> DataFrame:
 
     Of a user's rows the one with the largest ``ol_days`` wins (NULL lowest),
     then the smallest ``pack`` and ``vip_level`` (NULLs last). ``ol_days`` of
-    -1 (unknown) becomes NULL; ``rows`` counts the user's input rows.
-    Profiles hold a row or two per user, so a per-user window is cheap.
+    -1 (unknown) becomes NULL; ``rows`` counts the user's input rows. The
+    pick is a map-side-combinable ``min``, so a user with very many rows
+    never lands in one task whole.
     """
-    w = Window.partitionBy("user_id").orderBy(
-        F.desc_nulls_last("ol_days"), F.asc_nulls_last("pack"), F.asc_nulls_last("vip_level"))
-    ranked = (profiles.withColumn("_r", F.row_number().over(w))
-              .withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("user_id"))))
-    return ranked.where(F.col("_r") == 1).select(
+    values = ["pack", "vip_level", "ol_days"]
+    best = smallest_by([("ol_days", True), ("pack", False), ("vip_level", False)], values)
+    grouped = profiles.groupBy("user_id").agg(best, F.count(F.lit(1)).alias("rows"))
+    picked = unpack_smallest(grouped, values)
+    return picked.select(
         "user_id", "pack", clean_vip_level().alias("vip_level"),
-        F.when(F.col("ol_days") != -1, F.col("ol_days")).alias("ol_days"),
-        F.col("rows").cast("bigint").alias("rows"))
+        F.when(F.col("ol_days") != -1, F.col("ol_days")).alias("ol_days"), "rows")
 
 
 def subscriber_overview(profiles: DataFrame, calls: DataFrame, texts: DataFrame,

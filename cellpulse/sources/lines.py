@@ -38,6 +38,17 @@ def _typed(text: Column, type_name: str) -> Column:
     return text
 
 
+def _parsed_once(parsed: DataFrame, original: list) -> DataFrame:
+    """Emit the parsed fields of each line through a one-row generator.
+
+    Later filters on the parsed fields (reject reason, status) then read
+    the generator's output; without it Spark would push them below the
+    projection and parse every line a second time inside the filter.
+    """
+    derived = [c for c in parsed.columns if c not in original]
+    return parsed.select(*original, F.inline(F.array(F.struct(*derived))))
+
+
 def _lenient(text: Column, type_name: str) -> Column:
     # Numbers that do not parse become NULL, text stays as it is.
     return _typed(text, type_name).cast(type_name) if type_name != "string" else text
@@ -62,7 +73,7 @@ def parse_call_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         all_ok = cond if all_ok is None else all_ok & cond
     reason = (F.when(F.size("_tok") < 6, F.lit("too_few_fields"))
               .when(~all_ok, F.lit("bad_number")))
-    return out.withColumn("reject_reason", reason).drop("_tok")
+    return _parsed_once(out.withColumn("reject_reason", reason).drop("_tok"), lines.columns)
 
 
 # ------------------------------------------------------------------ usage lines
@@ -101,9 +112,10 @@ def parse_net_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     status = (F.when(F.col("fields") != 11, F.lit("field_count"))
               .when(~numbers_ok, F.lit("bad_number"))
               .otherwise(F.lit("ok")))
-    return (out.withColumn("status", status)
-            .withColumn("reject_reason", F.when(F.col("status") != "ok", F.col("status")))
-            .drop("_trim", "_parts"))
+    out = (out.withColumn("status", status)
+           .withColumn("reject_reason", F.when(F.col("status") != "ok", F.col("status")))
+           .drop("_trim", "_parts"))
+    return _parsed_once(out, lines.columns)
 
 
 def warehouse_net_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -140,7 +152,7 @@ def parse_interest_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     out = out.select("*", *cols)
     reason = (F.when(F.col("user_id").isNull(), F.lit("bad_user"))
               .when(F.col("item_code_int").isNull(), F.lit("bad_item")))
-    return out.withColumn("reject_reason", reason).drop("_parts")
+    return _parsed_once(out.withColumn("reject_reason", reason).drop("_parts"), lines.columns)
 
 
 # ------------------------------------------------------------------ file readers

@@ -25,8 +25,8 @@ def test_totals_conserve_measures(spark, sf001):
 
     parsed = parsed_net_lines(spark, sf001).where(F.col("status") == "ok")
     totals = ops.usage_totals(parsed)
-    for m in ops.MEASURES:
-        assert parsed.agg(F.sum(m)).first()[0] == totals.agg(F.sum(m)).first()[0]
+    sums = [F.sum(m).alias(m) for m in ops.MEASURES]
+    assert parsed.agg(*sums).first() == totals.agg(*sums).first()
 
 
 def test_rollup_levels_add_up(spark, odd):
