@@ -103,6 +103,20 @@ def load_net_detail_files(spark: SparkSession, lines: DataFrame, table_path: str
      .partitionBy("file_name").parquet(table_path))
 
 
+def declare_spending_view(spark: SparkSession, consume: DataFrame,
+                          name: str = "user_consume_detail") -> DataFrame:
+    """Declare the decoded spending table as a view over the raw text rows.
+
+    Nothing is copied: every query on the view decodes the raw
+    'category:amount' text as it reads it.
+    """
+    from cellpulse.operators.spending import decode_consume
+
+    decoded = decode_consume(consume)
+    decoded.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 # ------------------------------------------------------------------ interests
 
 def export_user_interest(spark: SparkSession, net: DataFrame, table_path: str,
@@ -193,6 +207,6 @@ def run_segmentation(spark: SparkSession, net: DataFrame, dictionary: DataFrame,
 
 
 __all__ = ["run_call_detail_job", "run_call_text_job", "run_clean_calls_job", "run_usage_job",
-           "load_net_detail_files", "export_user_interest", "run_dedupe_job",
+           "load_net_detail_files", "declare_spending_view", "export_user_interest", "run_dedupe_job",
            "write_interest_tags", "write_trajectory_state", "run_incremental_merge",
            "run_trajectory_job", "run_segmentation", "delimited_lines", "write_lines"]

@@ -1,0 +1,101 @@
+"""Seeded synthetic call records, generated as a distributed table.
+
+Every random draw is derived from a hash of the seed and the identity of
+the row it belongs to (caller, contact slot, day, call), so the generated
+table does not depend on partitioning, task order or retries.
+
+Counts follow ``g(mean) = max(0, trunc((z + 3) * mean / 3))`` with ``z``
+standard normal: each subscriber gets ``g(10) + 5`` contacts drawn
+uniformly from the subscriber list, and two (home, work) cell pairs, one for
+each end of their calls; per contact and day there are ``g(3)`` calls of
+``g(25)`` seconds; each end of a call is at home or at work with equal
+odds, and all of a caller's calls on one day share one time stamp.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cellpulse.operators.common import sized_broadcast, with_position
+
+MS_PER_DAY = 86_400_000
+MAX_BROADCAST_SITES = 2_000_000
+_MANTISSA = (1 << 53) - 1
+
+
+def uniform(seed: int, *parts) -> Column:
+    """A uniform draw in [0, 1) from a hash of the seed and the given columns."""
+    h = F.xxhash64(F.lit(seed), *parts)
+    return (h.bitwiseAND(F.lit(_MANTISSA))).cast("double") / float(1 << 53)
+
+
+def normal(seed: int, *parts) -> Column:
+    """A standard normal draw (Box-Muller) from two hash-derived uniforms."""
+    u1 = F.lit(1.0) - uniform(seed, *parts, F.lit("n1"))
+    u2 = uniform(seed, *parts, F.lit("n2"))
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def gauss_count(z: Column, mean: float) -> Column:
+    """max(0, trunc((z + 3) * mean / 3)) as an int."""
+    return F.greatest(F.lit(0), ((z + 3) * mean / 3).cast("int"))
+
+
+def generate_contacts(subscribers: DataFrame, sites: DataFrame, seed: int = 42,
+                      mean_contacts: int = 10, min_contacts: int = 5) -> DataFrame:
+    """Each subscriber's contacts and cells.
+
+    ``subscribers`` has one ``subscriber_id`` per row and ``sites`` one
+    integer ``site_id`` per row. Returns ``(from_id, slot, to_id,
+    send_home, send_work, recv_home, recv_work)``. Contacts may repeat or be
+    the subscriber, as the draws are independent.
+    """
+    numbered = with_position(subscribers.select("subscriber_id").distinct()
+                             .orderBy("subscriber_id"), "idx")
+    n = numbered.count()
+    cells = with_position(sites.select("site_id").distinct().orderBy("site_id"), "sidx")
+    m = cells.count()
+    caller = F.col("from_id")
+    per_caller = numbered.select(F.col("subscriber_id").alias("from_id"))
+    per_caller = per_caller.withColumn(
+        "_k", gauss_count(normal(seed, caller, F.lit("contacts")), mean_contacts) + min_contacts)
+    for name in ("send_home", "send_work", "recv_home", "recv_work"):
+        per_caller = per_caller.withColumn(
+            f"_{name}", (uniform(seed, caller, F.lit(name)) * m).cast("bigint") + 1)
+    slots = per_caller.select("*", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("slot"))
+    slots = slots.withColumn("_to", (uniform(seed, caller, F.col("slot"), F.lit("to")) * n)
+                             .cast("bigint") + 1)
+    people = numbered.select(F.col("idx").alias("_to"), F.col("subscriber_id").alias("to_id"))
+    out = slots.join(people, "_to")
+    site_of = sized_broadcast(cells.select(F.col("sidx").alias("_s"), "site_id"), MAX_BROADCAST_SITES)
+    for name in ("send_home", "send_work", "recv_home", "recv_work"):
+        out = (out.join(site_of.select(F.col("_s").alias(f"_{name}"), F.col("site_id").alias(name)),
+                        f"_{name}"))
+    return out.select("from_id", "slot", "to_id", "send_home", "send_work", "recv_home",
+                      "recv_work")
+
+
+def generate_call_records(contacts: DataFrame, start_ms: int, days: int = 30, seed: int = 42,
+                          mean_calls: int = 3, mean_duration: int = 25) -> DataFrame:
+    """Call rows for ``days`` days after ``start_ms``, in the call table's layout."""
+    caller, slot = F.col("from_id"), F.col("slot")
+    per_day = contacts.select("*", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day"))
+    per_day = per_day.withColumn(
+        "_calls", gauss_count(normal(seed, caller, slot, F.col("day"), F.lit("calls")), mean_calls))
+    # sequence(1, 0) would count down, so days without calls are dropped first.
+    per_day = per_day.where(F.col("_calls") > 0)
+    calls = per_day.select("*", F.explode(F.sequence(F.lit(1), F.col("_calls"))).alias("call"))
+    key = (caller, slot, F.col("day"), F.col("call"))
+    at_home_send = uniform(seed, *key, F.lit("send")) < 0.5
+    at_home_recv = uniform(seed, *key, F.lit("recv")) < 0.5
+    return calls.select(
+        "from_id", "to_id",
+        (F.lit(start_ms) + F.col("day").cast("bigint") * MS_PER_DAY).alias("call_time"),
+        gauss_count(normal(seed, *key, F.lit("duration")), mean_duration).alias("duration"),
+        F.when(at_home_send, F.col("send_home")).otherwise(F.col("send_work")).cast("int")
+        .alias("send_location"),
+        F.when(at_home_recv, F.col("recv_home")).otherwise(F.col("recv_work")).cast("int")
+        .alias("receive_location"))

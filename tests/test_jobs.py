@@ -109,3 +109,35 @@ def test_trajectory_state_merge_writes_a_new_folder(spark, odd, scratch):
     assert _read_text(f"{scratch}/state1") == before
     full = merge_trajectories(traces)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+
+
+def test_clean_calls_job_counts(spark, odd, scratch):
+    calls = spark.read.parquet(f"{odd}/call_record.parquet")
+    counts = jobs.run_clean_calls_job(spark, calls, f"{scratch}/clean", f"{scratch}/rejected")
+    assert counts["output"] + counts["rejected"] + counts["removed_repeats"] == counts["input"]
+    assert counts["removed_repeats"] > 0 and counts["rejected"] > 0
+
+
+def test_tag_and_trajectory_writers(spark, odd, scratch):
+    from cellpulse.operators.interests import merge_interest_tags
+    from cellpulse.plans.interests import interest_lines
+
+    tags = merge_interest_tags(interest_lines(spark, odd).where(F.col("user_id").isNotNull()))
+    jobs.write_interest_tags(tags, f"{scratch}/tags")
+    lines = _read_text(f"{scratch}/tags")
+    assert len(lines) == tags.count()
+    users = [int(line.split("\t")[0]) for line in lines]
+    assert users == sorted(users)
+
+    traces = spark.read.parquet(f"{odd}/traces.parquet")
+    sites = spark.read.parquet(f"{odd}/cell_sites.parquet")
+    n = jobs.run_trajectory_job(spark, traces, sites, f"{scratch}/trajectories")
+    assert n == traces.select("user_id").distinct().count()
+    with pytest.raises(Exception):
+        jobs.run_trajectory_job(spark, traces, sites, f"{scratch}/trajectories")
+
+
+def test_spending_view_reads_raw_text(spark, odd):
+    consume = spark.read.parquet(f"{odd}/consume_detail.parquet")
+    view = jobs.declare_spending_view(spark, consume, "spend_view_test")
+    assert spark.sql("SELECT COUNT(*) FROM spend_view_test").first()[0] == view.count()

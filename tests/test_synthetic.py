@@ -1,0 +1,37 @@
+"""The synthetic call generator: seeded, partition-independent, with the stated means."""
+
+from pyspark.sql import functions as F
+
+from cellpulse.sources import synthetic as gen
+
+
+def _inputs(spark, people=300, cells=50):
+    subs = spark.range(people).select((F.col("id") + 18666880000).alias("subscriber_id"))
+    sites = spark.range(cells).select(F.col("id").cast("int").alias("site_id"))
+    return subs, sites
+
+
+def test_same_seed_same_table_whatever_the_partitioning(spark):
+    subs, sites = _inputs(spark)
+    a = gen.generate_call_records(gen.generate_contacts(subs, sites, seed=7), 0, days=3, seed=7)
+    b = gen.generate_call_records(
+        gen.generate_contacts(subs.repartition(7), sites.repartition(3), seed=7), 0, days=3, seed=7)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = gen.generate_call_records(gen.generate_contacts(subs, sites, seed=8), 0, days=3, seed=8)
+    assert a.exceptAll(c).count() > 0
+
+
+def test_distribution_means(spark):
+    subs, sites = _inputs(spark, people=2000)
+    contacts = gen.generate_contacts(subs, sites, seed=1)
+    per_caller = contacts.groupBy("from_id").count().agg(F.avg("count")).first()[0]
+    # g(10) + 5 has mean a little under 15 after truncation at zero and toward zero.
+    assert 13.5 < per_caller < 15.5
+    calls = gen.generate_call_records(contacts, 0, days=2, seed=1)
+    stats = calls.agg(F.avg("duration"), F.count(F.lit(1))).first()
+    assert 23.0 < stats[0] < 26.0
+    per_pair_day = stats[1] / (contacts.count() * 2)
+    assert 2.2 < per_pair_day < 3.0
+    assert calls.where(F.col("send_location").isNull() | F.col("to_id").isNull()).count() == 0
+    one_stamp = calls.groupBy("from_id", "call_time").count().count()
+    assert one_stamp <= contacts.select("from_id").distinct().count() * 2
