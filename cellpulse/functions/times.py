@@ -30,9 +30,24 @@ def utc_day(ms) -> Column:
 def utc_hour(ms) -> Column:
     """Start of the UTC hour of an epoch-millisecond stamp, as TIMESTAMP_NTZ."""
     ms = _col(ms)
+    day = utc_day(ms)
     hour_of_day = F.pmod(F.floor(ms / F.lit(MS_PER_HOUR)), F.lit(24)).cast("int")
-    midnight = utc_day(ms).cast("timestamp_ntz")
-    return F.timestamp_add("HOUR", hour_of_day, midnight)
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour_of_day,
+                                F.lit(0), F.lit(0))
+
+
+def ntz_hour(ts) -> Column:
+    """A TIMESTAMP_NTZ truncated to its hour, without any time-zone step."""
+    ts = _col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
+def ntz_seconds(ts) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, zone-free."""
+    ts = _col(ts)
+    return (F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + F.hour(ts) * 3600
+            + F.minute(ts) * 60 + F.second(ts))
 
 
 def parse_move_time(text) -> Column:
@@ -78,5 +93,9 @@ def packed_moves(payload) -> Column:
 
 
 def format_ntz(ts) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text of a whole-second TIMESTAMP_NTZ."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+    """'yyyy-MM-dd HH:mm:ss' text of a whole-second TIMESTAMP_NTZ.
+
+    A plain cast prints the wall-clock fields as they are; date_format
+    would pass through the session time zone.
+    """
+    return _col(ts).cast("string")

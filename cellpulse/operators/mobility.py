@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import great_circle_km, round_half_up_4, travel_mode
-from cellpulse.functions.times import format_ntz, packed_moves
+from cellpulse.functions.times import format_ntz, ntz_hour, ntz_seconds, packed_moves
 from cellpulse.operators.common import sized_broadcast
 
 MOVE_COLUMNS = ["user_id", "move_time", "from_site", "to_site"]
@@ -129,7 +129,7 @@ def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = T
     sites = site_lookup(cell_sites)
     with_dist = move_distance(kept, sites, whole_km=whole_km)
     with_next = with_next_move(with_dist, ["distance_km"])
-    stay = F.timestamp_diff("SECOND", F.col("move_time"), F.col("_next.t"))
+    stay = ntz_seconds(F.col("_next.t")) - ntz_seconds(F.col("move_time"))
     speed = F.col("_next.distance_km") * 3600 / F.col("stay_sec")
     return (with_next.withColumn("stay_sec", stay.cast("bigint"))
             .withColumn("speed_kmh", speed.cast("double"))
@@ -212,7 +212,7 @@ def trajectory_stats(modes: DataFrame) -> DataFrame:
 
 def od_matrix(moves: DataFrame) -> DataFrame:
     """Hourly origin-destination counts of moves between different cells."""
-    hour = F.date_trunc("hour", F.col("move_time")).cast("timestamp_ntz")
+    hour = ntz_hour(F.col("move_time"))
     return (moves.where(F.col("from_site") != F.col("to_site"))
             .groupBy(hour.alias("hour"), "from_site", "to_site")
             .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("user_id").alias("users")))

@@ -107,3 +107,21 @@ def test_travel_modes_broadcast_the_sites_and_shuffle_moves_once(spark, odd):
     plan = travel_modes(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_times_ignore_the_session_zone(spark):
+    # 02:30 on 2024-03-10 does not exist in New York; zoneless times must not care.
+    payload = "2024-03-10 01:59:00\tA\tB,2024-03-10 02:30:00\tB\tC,2024-03-10 03:01:00\tC\tD"
+    traces = spark.createDataFrame([(9, payload)], "user_id long, payload string")
+    sites = spark.createDataFrame(SITES, "site_id string, lng double, lat double, line_no int")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = ops.travel_modes(traces, sites).orderBy("move_time").collect()
+        od = ops.od_matrix(ops.trace_moves(traces)).orderBy("hour").collect()
+        merged = ops.merge_trajectories(traces).first().text
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.stay_sec for r in rows] == [1860, 1860, None]
+    assert [str(r.hour) for r in od] == ["2024-03-10 01:00:00", "2024-03-10 02:00:00",
+                                         "2024-03-10 03:00:00"]
+    assert merged == payload
