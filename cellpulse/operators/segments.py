@@ -16,10 +16,10 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.operators.common import sized_broadcast, top_n
+from cellpulse.operators.common import sized_broadcast
 
 # Dictionaries above this many items are joined with a shuffle instead.
 MAX_BROADCAST_ITEMS = 5_000_000
@@ -148,7 +148,7 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
 
 
 def member_means(spark: SparkSession, assigned: DataFrame, features: str = "features") -> dict:
-    """Mean vector and member count of each cluster (k rows to the driver)."""
+    """Mean vector and member count of each cluster (k rows to the Spark driver)."""
     vec = array_to_vector(F.col(features))
     rows = (assigned.groupBy("cluster_id")
             .agg(Summarizer.mean(vec).alias("_mean"), F.count(F.lit(1)).alias("_n"))

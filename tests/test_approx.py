@@ -1,6 +1,5 @@
 """Sketch-based estimates stay within their stated error of the exact counts."""
 
-from pyspark.sql import functions as F
 
 from cellpulse.plans import calls, interests, usage
 

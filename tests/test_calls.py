@@ -1,5 +1,8 @@
 """Call operators: worked example, laws, and plan shape."""
 
+# The raw lines, ids, phone numbers, tags and amounts built in this file are made up
+# for the test; the malformed ones are malformed on purpose.
+
 from pyspark.sql import functions as F
 
 from cellpulse.operators import calls as ops

@@ -1,5 +1,8 @@
 """Writers and whole jobs: text layouts, refusal to overwrite, bucket and cluster folders."""
 
+# The raw lines, ids, phone numbers, tags and amounts built in this file are made up
+# for the test; the malformed ones are malformed on purpose.
+
 import glob
 import os
 

@@ -1,5 +1,8 @@
 """Mobility operators: the worked trajectory, distances, modes and merges."""
 
+# The raw lines, ids, phone numbers, tags and amounts built in this file are made up
+# for the test; the malformed ones are malformed on purpose.
+
 import datetime as dt
 
 import pytest

@@ -1,6 +1,8 @@
 """Raw-line parsers: strict numbers, field counts, trimming."""
 
-from pyspark.sql import functions as F
+# The raw lines, ids, phone numbers, tags and amounts built in this file are made up
+# for the test; the malformed ones are malformed on purpose.
+
 
 from cellpulse.functions.text import java_field_count, parse_int, parse_long
 from cellpulse.functions.times import parse_move_time, utc_day, utc_hour

@@ -1,5 +1,8 @@
 """Segments: vectors, k-means on separated blobs, assignment and saved models."""
 
+# The raw lines, ids, phone numbers, tags and amounts built in this file are made up
+# for the test; the malformed ones are malformed on purpose.
+
 import random
 
 from pyspark.sql import functions as F

@@ -1,5 +1,8 @@
 """Decoding spending text."""
 
+# The raw lines, ids, phone numbers, tags and amounts built in this file are made up
+# for the test; the malformed ones are malformed on purpose.
+
 from cellpulse.operators import spending as ops
 
 

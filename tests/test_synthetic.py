@@ -1,5 +1,8 @@
 """The synthetic call generator: seeded, partition-independent, with the stated means."""
 
+# The raw lines, ids, phone numbers, tags and amounts built in this file are made up
+# for the test; the malformed ones are malformed on purpose.
+
 from pyspark.sql import functions as F
 
 from cellpulse.sources import synthetic as gen
