@@ -50,22 +50,33 @@ def missing_items(interest: DataFrame, dictionary: DataFrame) -> DataFrame:
             .groupBy("item_code").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def user_item_vectors(interest: DataFrame, dictionary: DataFrame, min_value: float = 10,
-                      size: int | None = None) -> DataFrame:
-    """One dense vector per user over the whole dictionary.
+def user_item_entries(interest: DataFrame, dictionary: DataFrame,
+                      min_value: float = 10) -> DataFrame:
+    """Per user, the index-sorted ``(item_index, v)`` entries of their item vector.
 
     Per (user, item) the value is the largest non-NULL visit count (repeats
-    are not summed); values not above ``min_value`` become 0.0, as do items
-    the user lacks. Users whose values are all zero keep their vector.
+    are not summed); values not above ``min_value`` become 0.0. This is the
+    compact form of the vectors: a user's group is bounded by the
+    dictionary size and holds only the items the user has.
     """
-    if size is None:
-        size = dictionary.count()
     cells = index_items(interest.where(F.col("user_id").isNotNull()), dictionary)
     per_item = cells.groupBy("user_id", "item_index").agg(F.max("value").alias("value"))
     kept = F.when(F.col("value") > F.lit(min_value), F.col("value").cast("double")).otherwise(0.0)
     entries = per_item.select("user_id", F.struct("item_index", kept.alias("v")).alias("_e"))
-    per_user = entries.groupBy("user_id").agg(F.array_sort(F.collect_list("_e")).alias("_s"))
-    return per_user.select("user_id", dense_from_entries("_s", size).alias("features"))
+    return entries.groupBy("user_id").agg(F.array_sort(F.collect_list("_e")).alias("entries"))
+
+
+def user_item_vectors(interest: DataFrame, dictionary: DataFrame, min_value: float = 10,
+                      size: int | None = None) -> DataFrame:
+    """One dense vector per user over the whole dictionary.
+
+    Items the user lacks are 0.0; users whose values are all zero keep
+    their vector.
+    """
+    if size is None:
+        size = dictionary.count()
+    per_user = user_item_entries(interest, dictionary, min_value)
+    return per_user.select("user_id", dense_from_entries("entries", size).alias("features"))
 
 
 def dense_from_entries(entries, size: int):

@@ -52,6 +52,11 @@ def consume_entries(c="consume") -> F.Column:
         .otherwise(first_only)
 
 
+def consume_map(c="consume") -> F.Column:
+    """The spending text as map<string, float>: category to amount, first entry wins."""
+    return F.map_from_entries(consume_entries(c))
+
+
 def decode_consume(consume: DataFrame) -> DataFrame:
     """One row per kept spending entry: user, day stamp, category, amount."""
     return consume.select("user_id", "consume_time", F.inline(consume_entries("consume")))

@@ -33,16 +33,21 @@ def user_item_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialized_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """User vectors written once as a table under the checkpoint folder.
+    """User vectors backed by a table written once under the checkpoint folder.
 
     k-means passes over the vectors many times; the written table cuts the
-    lineage back to the usage table, so a lost executor re-reads vectors
-    instead of recomputing them.
+    lineage back to the usage table, so a lost executor re-reads it instead
+    of recomputing it. The table keeps the compact per-user entries, which
+    are widened to dense vectors as they are read.
     """
-    vectors = user_item_vectors(spark, folder)
-    # Spread the vectors over every core: each k-means pass is one job over them.
+    dictionary = _dictionary(spark, folder)
+    size = dictionary.count()
+    net = read_table(spark, folder, "net_detail")
+    entries = ops.user_item_entries(interests.user_interest(net), dictionary, MIN_VALUE)
+    # Spread the users over every core: each k-means pass is one job over them.
     parallelism = spark.sparkContext.defaultParallelism
-    return materialize(vectors.repartition(parallelism), "user-vectors")
+    stored = materialize(entries.repartition(parallelism), "user-entries")
+    return stored.select("user_id", ops.dense_from_entries("entries", size).alias("features"))
 
 
 def clustered(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,

@@ -22,3 +22,9 @@ def test_spend_totals(spark):
     rows = {r.category: (r.amount, r.entries, r.days)
             for r in ops.spend_by_category(ops.decode_consume(df)).collect()}
     assert rows == {"a": (5.0, 3, 2), "b": (0.0, 1, 1)}
+
+
+def test_consume_map(spark):
+    df = spark.createDataFrame([("a:1,b:x,a:3",), ("",)], "consume string")
+    rows = [r.m for r in df.select(ops.consume_map("consume").alias("m")).collect()]
+    assert rows == [{"a": 1.0, "b": None}, {}]
