@@ -116,17 +116,20 @@ def with_next_move(moves: DataFrame, carry: list) -> DataFrame:
             .drop("_next_day"))
 
 
-def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = True) -> DataFrame:
+def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = True,
+                     sites: DataFrame | None = None) -> DataFrame:
     """Travel modes from typed moves (before the one-per-second rule is applied).
 
     Moves are shuffled once, by (user, day); the de-duplication, the window
-    and the hand-over to the next day all reuse that partitioning.
+    and the hand-over to the next day all reuse that partitioning. ``sites``
+    may pass an already built :func:`site_lookup` table.
     """
     raw = (moves.select(*MOVE_COLUMNS).withColumn("_day", _day())
            .where(F.col("user_id").isNotNull() & F.col("_day").isNotNull()))
     raw = raw.repartition("user_id", "_day")
     kept = dedupe_moves(raw, extra_keys=("_day",))
-    sites = site_lookup(cell_sites)
+    if sites is None:
+        sites = site_lookup(cell_sites)
     with_dist = move_distance(kept, sites, whole_km=whole_km)
     with_next = with_next_move(with_dist, ["distance_km"])
     stay = ntz_seconds(F.col("_next.t")) - ntz_seconds(F.col("move_time"))

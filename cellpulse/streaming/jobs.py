@@ -134,6 +134,12 @@ def start_travel_modes(traces: DataFrame, cell_sites: DataFrame, table_path: str
     batch is idempotent.
     """
     moves_path = f"{checkpoint.rstrip('/')}/moves"
+    # The site list is static: its current coordinates are resolved once,
+    # written next to the moves, and broadcast to every batch.
+    sites_path = f"{checkpoint.rstrip('/')}/sites"
+    spark_ = traces.sparkSession
+    mobility_ops.site_lookup(cell_sites).write.mode("overwrite").parquet(sites_path)
+    sites = spark_.read.parquet(sites_path)
     write_moves = versioned_writer(moves_path)
     write_modes = versioned_writer(table_path)
 
@@ -147,7 +153,7 @@ def start_travel_modes(traces: DataFrame, cell_sites: DataFrame, table_path: str
                    .where(F.col(VERSION_COL) <= batch_id))
         touched = history.where(F.col(VERSION_COL) == batch_id).select("user_id").distinct()
         mine = history.join(touched, "user_id", "left_semi").drop(VERSION_COL)
-        write_modes(mobility_ops.modes_from_moves(mine, cell_sites), batch_id)
+        write_modes(mobility_ops.modes_from_moves(mine, cell_sites, sites=sites), batch_id)
 
     query = (traces.writeStream.queryName("travel_modes")
              .option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
