@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,13 +95,19 @@ def run_usage_job(spark: SparkSession, lines: DataFrame, out_path: str,
 def load_net_detail_files(spark: SparkSession, lines: DataFrame, table_path: str) -> None:
     """Append raw usage files to the typed usage table, each file exactly once.
 
-    The table is partitioned by source file and written with dynamic
-    partition overwrite: loading a file again (a rerun after a stop)
-    replaces that file's partition instead of adding its rows twice.
+    The table is partitioned by source file. Files already in the table are
+    left out before the append, so a rerun after a stop adds only the files
+    that were not loaded; an interrupted append leaves no visible rows
+    because output files appear only when the write commits.
     """
     rows = warehouse_net_rows(lines)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(table_path))
+    try:
+        loaded = spark.read.parquet(table_path).select("file_name").distinct()
+    except AnalysisException:
+        loaded = None
+    if loaded is not None:
+        rows = rows.join(loaded, "file_name", "left_anti")
+    rows.write.mode("append").partitionBy("file_name").parquet(table_path)
 
 
 def declare_spending_view(spark: SparkSession, consume: DataFrame,

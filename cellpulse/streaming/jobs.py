@@ -9,10 +9,11 @@ dropped: there is no watermark on these keyed totals.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cellpulse.functions.times import utc_hour
 from cellpulse.operators import calls as call_ops
@@ -130,26 +131,25 @@ def start_travel_modes(traces: DataFrame, cell_sites: DataFrame, table_path: str
     checkpoint folder (the per-user state), then re-annotates only the users
     it touched, from all their moves so far, and stores those users' rows as
     a new version. A late line therefore corrects the earlier moves it
-    follows. Both writes overwrite their ``batch_id`` folder, so a replayed
-    batch is idempotent.
+    follows. Both writes add a new attempt under their ``batch_id`` and
+    readers keep the first committed attempt, so a replayed batch is
+    idempotent.
     """
     moves_path = f"{checkpoint.rstrip('/')}/moves"
-    # The site list is static: its current coordinates are resolved once,
-    # written next to the moves, and broadcast to every batch.
-    sites_path = f"{checkpoint.rstrip('/')}/sites"
-    spark_ = traces.sparkSession
-    mobility_ops.site_lookup(cell_sites).write.mode("overwrite").parquet(sites_path)
-    sites = spark_.read.parquet(sites_path)
+    # The site list is static: its current coordinates are resolved once per
+    # start, written next to the moves, and broadcast to every batch.
+    spark = traces.sparkSession
+    sites_path = f"{checkpoint.rstrip('/')}/sites/{uuid.uuid4().hex}"
+    mobility_ops.site_lookup(cell_sites).write.mode("errorifexists").parquet(sites_path)
+    sites = spark.read.parquet(sites_path)
     write_moves = versioned_writer(moves_path)
     write_modes = versioned_writer(table_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        session = batch.sparkSession
         moves = mobility_ops.valid_moves(mobility_ops.explode_moves(batch))
         write_moves(moves, batch_id)
-        versioned = StructType(moves.schema.fields + [StructField(VERSION_COL, IntegerType())])
-        history = (spark.read.schema(versioned)
-                   .option("basePath", moves_path).parquet(moves_path)
+        history = (read_versions(session, moves_path, moves.schema)
                    .where(F.col(VERSION_COL) <= batch_id))
         touched = history.where(F.col(VERSION_COL) == batch_id).select("user_id").distinct()
         mine = history.join(touched, "user_id", "left_semi").drop(VERSION_COL)

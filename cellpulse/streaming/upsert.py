@@ -1,29 +1,44 @@
-"""A versioned upsert table written from ``foreachBatch``."""
+"""A versioned upsert table written from ``foreachBatch``.
+
+Each micro-batch writes its rows into ``batch_id=N/attempt=<id>`` and never
+touches existing files. A batch replayed after a restart writes a second,
+identical attempt; readers keep only the first committed attempt of every
+batch, so nothing is counted twice and nothing is ever deleted.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 VERSION_COL = "batch_id"
+ATTEMPT_COL = "attempt"
 
 
 def versioned_writer(table_path: str):
-    """A ``foreachBatch`` function that stores each batch's rows as one version.
-
-    The write overwrites ``batch_id=N`` only, so replaying batch N after a
-    restart leaves exactly one copy of its rows.
-    """
+    """A ``foreachBatch`` function that stores each batch's rows as one version."""
     root = table_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/{VERSION_COL}={batch_id}")
+        path = f"{root}/{VERSION_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(path)
 
     return write
 
 
-def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.option("basePath", table_path).parquet(table_path)
+def read_versions(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
+    """All versions of a table, one committed attempt per batch, with ``batch_id``."""
+    reader = spark.read.option("basePath", table_path)
+    if schema is not None:
+        fields = [f for f in schema.fields if f.name != VERSION_COL]
+        reader = reader.schema(StructType(fields + [StructField(VERSION_COL, IntegerType()),
+                                                    StructField(ATTEMPT_COL, StringType())]))
+    versions = reader.parquet(table_path)
+    first = versions.groupBy(VERSION_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
+    return versions.join(first, [VERSION_COL, ATTEMPT_COL]).drop(ATTEMPT_COL)
 
 
 def read_current(spark: SparkSession, table_path: str, keys: list, values: list) -> DataFrame:

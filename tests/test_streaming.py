@@ -61,3 +61,16 @@ def test_travel_modes_stream(spark, odd, scratch):
     table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
     _run(spark, traces, scratch, lambda src: jobs.start_travel_modes(src, sites, table, ckpt))
     assert _same(jobs.read_travel_modes(spark, table), mobility_ops.travel_modes(traces, sites))
+
+
+def test_replayed_batch_is_counted_once(spark, scratch):
+    from cellpulse.streaming.upsert import read_current, versioned_writer
+
+    table = f"{scratch}/versions"
+    write = versioned_writer(table)
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k long, v long")
+    write(first, 0)
+    write(first, 0)  # the same batch again, as after a restart
+    write(spark.createDataFrame([(1, 11)], "k long, v long"), 1)
+    got = sorted(tuple(r) for r in read_current(spark, table, ["k"], ["v"]).collect())
+    assert got == [(1, 11), (2, 20)]
