@@ -71,13 +71,16 @@ def with_position(sorted_df: DataFrame, pos_col: str = "pos") -> DataFrame:
             .drop("_pid", "_mid", "_off"))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int, bound_from: DataFrame | None = None) -> DataFrame:
     """Broadcast a lookup table only if it has at most ``max_rows`` rows.
 
-    The count runs once on the lookup side; above the bound the table is
+    The count runs once on the lookup side, or on ``bound_from`` when the
+    lookup is derived from it and cannot have more rows (a Parquet table's
+    row count comes from file footers). Above the bound the table is
     returned as it is and Spark plans a shuffle join instead.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    n = (bound_from if bound_from is not None else df).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def strict_col(c) -> Column:

@@ -70,9 +70,13 @@ def site_lookup(cell_sites: DataFrame) -> DataFrame:
             .select("site_id", F.col("_c.lng").alias("lng"), F.col("_c.lat").alias("lat")))
 
 
-def locate_moves(moves: DataFrame, sites: DataFrame) -> DataFrame:
-    """Attach coordinates to both ends of each move; unknown sites get NULLs."""
-    lookup = sized_broadcast(sites.select("site_id", "lng", "lat"), MAX_BROADCAST_SITES)
+def locate_moves(moves: DataFrame, sites: DataFrame, bound_from: DataFrame | None = None) -> DataFrame:
+    """Attach coordinates to both ends of each move; unknown sites get NULLs.
+
+    ``bound_from`` may name the raw site list the lookup was built from, whose
+    row count bounds the lookup's size more cheaply.
+    """
+    lookup = sized_broadcast(sites.select("site_id", "lng", "lat"), MAX_BROADCAST_SITES, bound_from)
     src = lookup.select(F.col("site_id").alias("from_site"), F.col("lng").alias("from_lng"),
                         F.col("lat").alias("from_lat"))
     dst = lookup.select(F.col("site_id").alias("to_site"), F.col("lng").alias("to_lng"),
@@ -80,11 +84,12 @@ def locate_moves(moves: DataFrame, sites: DataFrame) -> DataFrame:
     return moves.join(src, "from_site", "left").join(dst, "to_site", "left")
 
 
-def move_distance(moves: DataFrame, sites: DataFrame, whole_km: bool = True) -> DataFrame:
+def move_distance(moves: DataFrame, sites: DataFrame, whole_km: bool = True,
+                  bound_from: DataFrame | None = None) -> DataFrame:
     """Add ``distance_km``: -1.0 if either site is unknown, else the great-circle
     distance rounded half up to four decimals, then truncated to whole km
     when ``whole_km`` is set."""
-    located = locate_moves(moves, sites)
+    located = locate_moves(moves, sites, bound_from)
     km = round_half_up_4(great_circle_km(F.col("from_lng"), F.col("from_lat"),
                                          F.col("to_lng"), F.col("to_lat")))
     if whole_km:
@@ -130,7 +135,7 @@ def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = T
     kept = dedupe_moves(raw, extra_keys=("_day",))
     if sites is None:
         sites = site_lookup(cell_sites)
-    with_dist = move_distance(kept, sites, whole_km=whole_km)
+    with_dist = move_distance(kept, sites, whole_km=whole_km, bound_from=cell_sites)
     with_next = with_next_move(with_dist, ["distance_km"])
     stay = ntz_seconds(F.col("_next.t")) - ntz_seconds(F.col("move_time"))
     speed = F.col("_next.distance_km") * 3600 / F.col("stay_sec")
@@ -193,7 +198,8 @@ def unknown_sites(moves: DataFrame, cell_sites: DataFrame) -> DataFrame:
     """Site ids used by kept moves but missing from the site list."""
     used = moves.select("user_id", F.explode(F.array_distinct(F.array("from_site", "to_site")))
                         .alias("site_id"))
-    known = sized_broadcast(cell_sites.select("site_id").distinct(), MAX_BROADCAST_SITES)
+    known = sized_broadcast(cell_sites.select("site_id").distinct(), MAX_BROADCAST_SITES,
+                            bound_from=cell_sites)
     missing = used.join(known, "site_id", "left_anti")
     return (missing.groupBy("site_id")
             .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("user_id").alias("users")))
