@@ -4,7 +4,7 @@ Sources are streaming DataFrames (typically ``spark.readStream`` over a
 landing folder). Keyed totals live in Spark's state store and every
 micro-batch upserts the keys it changed into a versioned table: each batch
 writes its changed rows as a new attempt under ``batch_id=N``; readers keep
-the first committed attempt of each batch and the newest version of each
+one committed attempt of each batch and the newest version of each
 key, so a batch replayed after a failure is never counted twice and no
 file is ever rewritten or deleted.
 """

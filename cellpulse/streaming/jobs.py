@@ -132,7 +132,7 @@ def start_travel_modes(traces: DataFrame, cell_sites: DataFrame, table_path: str
     it touched, from all their moves so far, and stores those users' rows as
     a new version. A late line therefore corrects the earlier moves it
     follows. Both writes add a new attempt under their ``batch_id`` and
-    readers keep the first committed attempt, so a replayed batch is
+    readers keep one committed attempt, so a replayed batch is
     idempotent.
     """
     moves_path = f"{checkpoint.rstrip('/')}/moves"

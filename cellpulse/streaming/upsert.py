@@ -2,8 +2,9 @@
 
 Each micro-batch writes its rows into ``batch_id=N/attempt=<id>`` and never
 touches existing files. A batch replayed after a restart writes a second,
-identical attempt; readers keep only the first committed attempt of every
-batch, so nothing is counted twice and nothing is ever deleted.
+identical attempt; readers keep one committed attempt of every batch (a replay
+writes the same rows), so nothing is counted twice and nothing is ever
+deleted.
 """
 
 from __future__ import annotations
@@ -30,7 +31,11 @@ def versioned_writer(table_path: str):
 
 
 def read_versions(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
-    """All versions of a table, one committed attempt per batch, with ``batch_id``."""
+    """All versions of a table, one committed attempt per batch, with ``batch_id``.
+
+    Attempts of one batch hold the same rows, so the smallest attempt id is
+    as good as any.
+    """
     reader = spark.read.option("basePath", table_path)
     if schema is not None:
         fields = [f for f in schema.fields if f.name != VERSION_COL]
