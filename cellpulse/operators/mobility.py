@@ -7,9 +7,10 @@ kept, so results never depend on line order or repeated lines.
 
 The "next move" of a move (needed for dwell and speed) is found without
 sorting a user's whole history in one task: moves are windowed per user and
-day, and only the first move of each (user, day) is passed to the previous
-day through a small per-(user, day) table. A user holding a third of all
-moves is therefore spread over as many tasks as they have active days.
+time bucket (a day unless set narrower), and only the first move of each
+(user, bucket) is passed to the previous bucket through a per-(user, bucket)
+table. A user holding a third of all moves is therefore spread over as many
+tasks as they have active buckets.
 """
 
 from __future__ import annotations
@@ -99,40 +100,49 @@ def move_distance(moves: DataFrame, sites: DataFrame, whole_km: bool = True,
     return located.withColumn("distance_km", dist).drop("from_lng", "from_lat", "to_lng", "to_lat")
 
 
-def _day(ts="move_time"):
-    return F.unix_date(F.to_date(F.col(ts)))
+# Width of the time buckets that spread one user's moves over tasks.
+DAY_SECONDS = 86_400
+
+
+def _bucket(bucket_seconds: int, ts="move_time"):
+    return F.floor(ntz_seconds(F.col(ts)) / F.lit(bucket_seconds))
 
 
 def with_next_move(moves: DataFrame, carry: list) -> DataFrame:
     """Add ``_next``: the user's next move (its time and ``carry`` columns).
 
-    ``moves`` must carry a ``_day`` column. Within a (user, day) the next
-    move comes from ``lead``; the last move of a day takes the first move
-    of the user's next active day from a table with one row per (user, day).
+    ``moves`` must carry a ``_bucket`` column (a time bucket). Within a
+    (user, bucket) the next move comes from ``lead``; the last move of a
+    bucket takes the first move of the user's next non-empty bucket from a
+    table with one row per (user, bucket).
     """
     nxt = F.struct(F.col("move_time").alias("t"), *[F.col(c).alias(c) for c in carry])
-    w = Window.partitionBy("user_id", "_day").orderBy("move_time")
+    w = Window.partitionBy("user_id", "_bucket").orderBy("move_time")
     inside = moves.withColumn("_next", F.lead(nxt).over(w))
-    firsts = (inside.groupBy("user_id", "_day").agg(F.min(nxt).alias("_first")))
-    wd = Window.partitionBy("user_id").orderBy("_day")
-    following = firsts.select("user_id", "_day", F.lead("_first").over(wd).alias("_next_day"))
-    joined = inside.join(following, ["user_id", "_day"], "left")
-    return (joined.withColumn("_next", F.coalesce("_next", "_next_day"))
-            .drop("_next_day"))
+    firsts = inside.groupBy("user_id", "_bucket").agg(F.min(nxt).alias("_first"))
+    wb = Window.partitionBy("user_id").orderBy("_bucket")
+    following = firsts.select("user_id", "_bucket",
+                              F.lead("_first").over(wb).alias("_next_bucket"))
+    joined = inside.join(following, ["user_id", "_bucket"], "left")
+    return (joined.withColumn("_next", F.coalesce("_next", "_next_bucket"))
+            .drop("_next_bucket"))
 
 
 def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = True,
-                     sites: DataFrame | None = None) -> DataFrame:
+                     sites: DataFrame | None = None,
+                     bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Travel modes from typed moves (before the one-per-second rule is applied).
 
-    Moves are shuffled once, by (user, day); the de-duplication, the window
-    and the hand-over to the next day all reuse that partitioning. ``sites``
-    may pass an already built :func:`site_lookup` table.
+    Moves are shuffled once, by (user, time bucket); the de-duplication, the
+    window and the hand-over to the next bucket all reuse that partitioning.
+    Narrower buckets spread a very active user over more tasks at the cost
+    of a larger hand-over table. ``sites`` may pass an already built
+    :func:`site_lookup` table.
     """
-    raw = (moves.select(*MOVE_COLUMNS).withColumn("_day", _day())
-           .where(F.col("user_id").isNotNull() & F.col("_day").isNotNull()))
-    raw = raw.repartition("user_id", "_day")
-    kept = dedupe_moves(raw, extra_keys=("_day",))
+    raw = (moves.select(*MOVE_COLUMNS).withColumn("_bucket", _bucket(bucket_seconds))
+           .where(F.col("user_id").isNotNull() & F.col("_bucket").isNotNull()))
+    raw = raw.repartition("user_id", "_bucket")
+    kept = dedupe_moves(raw, extra_keys=("_bucket",))
     if sites is None:
         sites = site_lookup(cell_sites)
     with_dist = move_distance(kept, sites, whole_km=whole_km, bound_from=cell_sites)
@@ -145,13 +155,15 @@ def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = T
             .select(*MODE_COLUMNS))
 
 
-def travel_modes(traces: DataFrame, cell_sites: DataFrame, whole_km: bool = True) -> DataFrame:
+def travel_modes(traces: DataFrame, cell_sites: DataFrame, whole_km: bool = True,
+                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Per kept move: distance, dwell until the next move, speed and travel mode.
 
     Speed is the next move's distance over this move's dwell; a user's
     last move has NULL dwell, speed and mode.
     """
-    return modes_from_moves(valid_moves(explode_moves(traces)), cell_sites, whole_km)
+    return modes_from_moves(valid_moves(explode_moves(traces)), cell_sites, whole_km,
+                            bucket_seconds=bucket_seconds)
 
 
 def move_text(time_col="move_time", from_col="from_site", to_col="to_site"):

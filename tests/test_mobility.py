@@ -128,3 +128,12 @@ def test_times_ignore_the_session_zone(spark):
     assert [str(r.hour) for r in od] == ["2024-03-10 01:00:00", "2024-03-10 02:00:00",
                                          "2024-03-10 03:00:00"]
     assert merged == payload
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 3600])
+def test_bucket_width_does_not_change_the_result(spark, odd, bucket_seconds):
+    traces = spark.read.parquet(f"{odd}/traces.parquet")
+    sites = spark.read.parquet(f"{odd}/cell_sites.parquet")
+    a = ops.travel_modes(traces, sites)
+    b = ops.travel_modes(traces, sites, bucket_seconds=bucket_seconds)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
