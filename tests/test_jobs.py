@@ -144,3 +144,49 @@ def test_spending_view_reads_raw_text(spark, odd):
     consume = spark.read.parquet(f"{odd}/consume_detail.parquet")
     view = jobs.declare_spending_view(spark, consume, "spend_view_test")
     assert spark.sql("SELECT COUNT(*) FROM spend_view_test").first()[0] == view.count()
+
+
+def test_tab_separated_readers(spark, scratch):
+    profiles = f"{scratch}/user_base.txt"
+    with open(profiles, "w", encoding="utf-8") as fh:
+        fh.write("101\t畅享套餐58\tV3\t120\n102\t\t\tx\n")
+    rows = [tuple(r) for r in readers.read_user_base(spark, profiles).collect()]
+    assert rows == [(101, "畅享套餐58", "V3", 120), (102, "", "", None)]
+
+    detail = f"{scratch}/user_call_detail.txt"
+    with open(detail, "w", encoding="utf-8") as fh:
+        fh.write("1\t2\t1000\t1\t30\t10001\n2\t1\t1000\t0\t30\t10002\n3\t4\t5\tmaybe\t6\t7\n")
+    rows = [(r.user_id, r.is_out, r.location) for r in readers.read_user_call_detail(spark, detail).collect()]
+    assert rows == [(1, True, "10001"), (2, False, "10002"), (3, None, "7")]
+
+    texts = f"{scratch}/user_text_detail.txt"
+    with open(texts, "w", encoding="utf-8") as fh:
+        fh.write("7\t1000\t1\t10001\thello\tthere 👍\n")
+    row = readers.read_user_text_detail(spark, texts).first()
+    assert (row.user_id, row.is_out, row.content) == (7, True, "hello\tthere 👍")
+
+    spend = f"{scratch}/user_consume_detail.txt"
+    with open(spend, "w", encoding="utf-8") as fh:
+        fh.write("7\t86400000\tvoice:1.5,data:2\n")
+    row = readers.read_user_consume_detail(spark, spend).first()
+    assert (row.user_id, row.consume_time, row.consume) == (7, 86400000, "voice:1.5,data:2")
+
+    lines = f"{scratch}/interest.txt"
+    with open(lines, "w", encoding="utf-8") as fh:
+        fh.write("1\t0204\t工具\t5\t6\t7\tC\tB\nx\t0204\t工具\n")
+    got = [(r.user_id, r.item_code, r.item_name) for r in readers.read_interest_rows(spark, lines).collect()]
+    assert got == [(1, "0204", "工具")]
+
+    net = f"{scratch}/net.txt"
+    with open(net, "w", encoding="utf-8") as fh:
+        fh.write("02040804,x,C,1,2,3,4,5,011,42,B\n02040804,x,C,1,2\n")
+    strict = readers.read_net_detail(spark, net, exact_fields=True, on_error="drop").collect()
+    assert [(r.item_code, r.province_id) for r in strict] == [("02040804", 11)]
+    loose = readers.read_net_detail(spark, net).collect()
+    assert len(loose) == 2 and loose[1].total_flow is None
+
+    traces = f"{scratch}/traces.txt"
+    with open(traces, "w", encoding="utf-8") as fh:
+        fh.write("5\t2026-03-01 08:00:00\tA\tB,2026-03-01 09:00:00\tB\tC\n")
+    row = readers.read_traces(spark, traces).first()
+    assert row.user_id == 5 and row.payload.count(",") == 1
