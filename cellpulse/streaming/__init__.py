@@ -9,6 +9,6 @@ key, so a batch replayed after a failure is never counted twice and no
 file is ever rewritten or deleted.
 """
 
-from cellpulse.streaming.upsert import read_current, versioned_writer
+from cellpulse.streaming.upsert import read_current, versioned_writer, write_snapshot
 
-__all__ = ["read_current", "versioned_writer"]
+__all__ = ["read_current", "versioned_writer", "write_snapshot"]

@@ -46,9 +46,43 @@ def read_versions(spark: SparkSession, table_path: str, schema: StructType | Non
     return versions.join(first, [VERSION_COL, ATTEMPT_COL]).drop(ATTEMPT_COL)
 
 
-def read_current(spark: SparkSession, table_path: str, keys: list, values: list) -> DataFrame:
-    """The newest version of every key in a versioned table."""
+def _newest(rows: DataFrame, keys: list, values: list) -> DataFrame:
+    newest = F.max_by(F.struct(*values, VERSION_COL), VERSION_COL).alias("_v")
+    return (rows.groupBy(*keys).agg(newest)
+            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values],
+                    F.col(f"_v.{VERSION_COL}").alias(VERSION_COL)))
+
+
+def read_current(spark: SparkSession, table_path: str, keys: list, values: list,
+                 snapshot_path: str | None = None) -> DataFrame:
+    """The newest version of every key in a versioned table.
+
+    With ``snapshot_path`` (written by :func:`write_snapshot`) only the
+    versions after the snapshot are scanned; the batch filter prunes the
+    older ``batch_id`` folders.
+    """
+    versions = read_versions(spark, table_path)
+    if snapshot_path is not None:
+        snap = spark.read.parquet(snapshot_path)
+        upto = snap.select("snapshot_upto").first()
+        if upto is not None:
+            later = versions.where(F.col(VERSION_COL) > F.lit(upto[0]))
+            versions = snap.select(*keys, *values, VERSION_COL).unionByName(
+                later.select(*keys, *values, VERSION_COL))
+    return _newest(versions, keys, values).drop(VERSION_COL)
+
+
+def write_snapshot(spark: SparkSession, table_path: str, keys: list, values: list,
+                   snapshot_path: str) -> None:
+    """Write the newest row of every key, as of now, to a new snapshot folder.
+
+    Readers given the snapshot skip every version it covers. Old versions
+    are left in place; the snapshot folder must not exist yet.
+    """
     versions = read_versions(spark, table_path)
-    newest = F.max_by(F.struct(*values), VERSION_COL).alias("_v")
-    return (versions.groupBy(*keys).agg(newest)
-            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+    upto = versions.agg(F.max(VERSION_COL)).first()[0]
+    if upto is None:
+        return
+    current = _newest(versions.where(F.col(VERSION_COL) <= F.lit(upto)), keys, values)
+    (current.withColumn("snapshot_upto", F.lit(upto))
+     .write.mode("errorifexists").parquet(snapshot_path))

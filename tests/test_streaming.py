@@ -74,3 +74,18 @@ def test_replayed_batch_is_counted_once(spark, scratch):
     write(spark.createDataFrame([(1, 11)], "k long, v long"), 1)
     got = sorted(tuple(r) for r in read_current(spark, table, ["k"], ["v"]).collect())
     assert got == [(1, 11), (2, 20)]
+
+
+def test_snapshot_reads_like_the_full_history(spark, scratch):
+    from cellpulse.streaming.upsert import read_current, versioned_writer, write_snapshot
+
+    table = f"{scratch}/versions"
+    write = versioned_writer(table)
+    write(spark.createDataFrame([(1, 10), (2, 20)], "k long, v long"), 0)
+    write(spark.createDataFrame([(1, 11)], "k long, v long"), 1)
+    write_snapshot(spark, table, ["k"], ["v"], f"{scratch}/snap")
+    write(spark.createDataFrame([(2, 22), (3, 30)], "k long, v long"), 2)
+    full = sorted(tuple(r) for r in read_current(spark, table, ["k"], ["v"]).collect())
+    snap = sorted(tuple(r) for r in read_current(spark, table, ["k"], ["v"],
+                                                 snapshot_path=f"{scratch}/snap").collect())
+    assert full == snap == [(1, 11), (2, 22), (3, 30)]
