@@ -83,10 +83,6 @@ def sized_broadcast(df: DataFrame, max_rows: int, bound_from: DataFrame | None =
     return F.broadcast(df) if n <= max_rows else df
 
 
-def strict_col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def sort_by_key(df: DataFrame, keys: list, as_text: bool = False) -> DataFrame:
     """Order a result by its key.
 
