@@ -57,7 +57,7 @@ def parse_move_time(text) -> Column:
     numbers come from a split, so the pattern runs once per value.
     """
     text = _col(text)
-    prefix = F.regexp_extract(text, "(" + MOVE_TIME_PATTERN[1:] + ")", 1)
+    prefix = F.regexp_extract(text, "(" + MOVE_TIME_PATTERN + ")", 1)
     parts = F.split(prefix, "[- :]", 6)
     y, mo, d, h, mi, s = [F.get(parts, i).try_cast("int") for i in range(6)]
     in_range = ((y >= 1) & (y <= 9999) & (mo >= 1) & (mo <= 12) & (d >= 1) & (d <= 31)
@@ -65,31 +65,39 @@ def parse_move_time(text) -> Column:
     return F.when((prefix != "") & in_range, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
 
-def _checked_ntz(v) -> Column:
-    """TIMESTAMP_NTZ from an array of six ints (y, M, d, H, m, s) if all are in range."""
-    ok = ((F.size(v) == 6) & (v[0] >= 1) & (v[0] <= 9999) & (v[1] >= 1) & (v[1] <= 12)
-          & (v[2] >= 1) & (v[2] <= 31) & (v[3] >= 0) & (v[3] <= 23) & (v[4] >= 0)
-          & (v[4] <= 59) & (v[5] >= 0) & (v[5] <= 59))
-    return F.when(ok, F.try_make_timestamp_ntz(v[0], v[1], v[2], v[3], v[4], v[5]))
+# The steps of packed_moves as one SQL expression: split the payload on ',',
+# each piece on tabs, keep pieces with three fields, read the six numbers of
+# the time prefix, and build the time only when every field is in range.
+_PACKED_MOVES_SQL = """
+transform(
+  transform(
+    filter(transform(split({payload}, ',', -1), p -> split(p, '\\t', -1)), f -> size(f) >= 3),
+    f -> named_struct(
+      'v', transform(split(regexp_extract(f[0], '{pattern}', 1), '[- :]', 6),
+                     x -> try_cast(x AS INT)),
+      'from_site', f[1], 'to_site', f[2])),
+  m -> named_struct(
+    'move_time',
+      CASE WHEN size(m.v) = 6 AND m.v[0] BETWEEN 1 AND 9999 AND m.v[1] BETWEEN 1 AND 12
+                AND m.v[2] BETWEEN 1 AND 31 AND m.v[3] BETWEEN 0 AND 23
+                AND m.v[4] BETWEEN 0 AND 59 AND m.v[5] BETWEEN 0 AND 59
+           THEN try_make_timestamp_ntz(m.v[0], m.v[1], m.v[2], m.v[3], m.v[4], m.v[5]) END,
+    'from_site', m.from_site,
+    'to_site', m.to_site))
+"""
 
 
-def packed_moves(payload) -> Column:
+def packed_moves(payload: str = "payload") -> Column:
     """The usable moves of a trace payload as array<struct<move_time, from_site, to_site>>.
 
     The payload is split on ',', each piece on tabs; pieces with fewer than
     three fields are dropped and fields past the third ignored. move_time is
     NULL where the time text does not parse. Each step is one array
-    transform, so every piece is split and matched exactly once.
+    transform, so every piece is split and matched exactly once; the whole
+    expression is handed to Spark as one SQL text.
     """
-    pieces = F.transform(F.split(_col(payload), ",", -1), lambda p: F.split(p, "\t", -1))
-    usable = F.filter(pieces, lambda f: F.size(f) >= 3)
-    numbered = F.transform(usable, lambda f: F.struct(
-        F.transform(F.split(F.regexp_extract(f[0], "(" + MOVE_TIME_PATTERN[1:] + ")", 1),
-                            "[- :]", 6), lambda x: x.try_cast("int")).alias("v"),
-        f[1].alias("from_site"), f[2].alias("to_site")))
-    return F.transform(numbered, lambda m: F.struct(
-        _checked_ntz(m["v"]).alias("move_time"), m["from_site"].alias("from_site"),
-        m["to_site"].alias("to_site")))
+    pattern = "(" + MOVE_TIME_PATTERN + ")"
+    return F.expr(_PACKED_MOVES_SQL.format(payload=f"`{payload}`", pattern=pattern))
 
 
 def format_ntz(ts) -> Column:

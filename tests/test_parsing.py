@@ -103,3 +103,13 @@ def test_utc_day_and_hour_ignore_session_zone(spark):
         assert str(rows[1].d) == "1969-12-31" and str(rows[1].h) == "1969-12-31 23:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_packed_moves_need_the_time_at_the_start(spark):
+    from cellpulse.functions.times import packed_moves
+
+    df = spark.createDataFrame([("x2026-03-05 07:05:09\tA\tB,2026-03-05 07:05:09.0\tA\tB\tC,a\tb",)],
+                               "payload string")
+    moves = df.select(packed_moves("payload").alias("m")).first().m
+    assert [(None if m.move_time is None else str(m.move_time), m.from_site, m.to_site)
+            for m in moves] == [(None, "A", "B"), ("2026-03-05 07:05:09", "A", "B")]
