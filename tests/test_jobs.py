@@ -190,3 +190,16 @@ def test_tab_separated_readers(spark, scratch):
         fh.write("5\t2026-03-01 08:00:00\tA\tB,2026-03-01 09:00:00\tB\tC\n")
     row = readers.read_traces(spark, traces).first()
     assert row.user_id == 5 and row.payload.count(",") == 1
+
+
+def test_cluster_export_has_one_folder_per_cluster(spark, scratch):
+    from cellpulse.sinks.text import write_cluster_members
+
+    assigned = spark.createDataFrame(
+        [(0, 1, [0.0, 1.0]), (0, 2, [0.0, 1.0]), (2, 3, [5.0, 5.0])],
+        "cluster_id int, user_id long, features array<double>")
+    write_cluster_members(assigned, f"{scratch}/clusters")
+    folders = sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/clusters/cluster_id=*"))
+    assert folders == ["cluster_id=0", "cluster_id=2"]
+    back = spark.read.parquet(f"{scratch}/clusters")
+    assert back.count() == 3 and back.select("user_id").distinct().count() == 3
