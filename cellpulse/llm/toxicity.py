@@ -28,6 +28,8 @@ MAX_WORDS = 150
 STEM_LETTERS = (4, 5, 6)
 # Part of a sign's texts that must be toxic for it to vote.
 LEAST_PART = 0.95
+# Part of a vetted voter's votes that is taken to be right before the votes are compared.
+TRUST = 0.95
 
 # English words of the lexicon voters.
 LEXICONS = {
@@ -117,17 +119,21 @@ def label_model(votes: np.ndarray, base: float, rounds: int = 25) -> np.ndarray:
     """How likely each text is toxic, from its votes alone.
 
     Expectation maximisation for a hidden label that holds for a share ``base``
-    of the texts: each voter has a rate of
-    votes among toxic and among other texts. Voters that agree beyond what the
-    label explains share their weight on texts where they vote together, so
-    repeats do not count twice and a lone vote keeps its full weight.
+    of the texts: each voter has a rate of votes among toxic and among other
+    texts. Voters have been vetted, so half of what is believed of each is
+    that ``TRUST`` of its votes are right; voters that never meet could not be
+    told from noise otherwise. Voters that agree beyond what the label
+    explains share their weight on texts where they vote together, so repeats
+    do not count twice and a lone vote keeps its full weight.
     """
     base = min(max(base, 0.001), 0.5)
+    count = votes.sum(axis=0)
+    rate = (count + 0.5) / (len(votes) + 1)
     likely = np.where(votes.any(axis=1), 0.9, base / 10)
     for _ in range(rounds):
-        bad, good = likely.sum(), (1 - likely).sum()
-        hit = (likely @ votes + 1) / (bad + 2)
-        slip = ((1 - likely) @ votes + 0.01) / (good + 2)
+        right = (likely @ votes + TRUST * (count + 1)) / (2 * count + 1)
+        hit = np.minimum(right * rate / base, 0.99)
+        slip = np.maximum((1 - right) * rate / (1 - base), 1e-6)
         apart = votes - (np.outer(likely, hit) + np.outer(1 - likely, slip))
         spread = np.sqrt((apart ** 2).mean(axis=0)) + 1e-9
         tied = np.maximum((apart.T @ apart) / len(votes) / np.outer(spread, spread), 0)
@@ -207,6 +213,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     signs, width = signs[:, keep], len(keep)
     groups = [signs[:, [words[w] for w in lexicon if w in words]].any(axis=1) for lexicon in LEXICONS.values()]
     single = [i for w, i in {**words, **starts}.items() if w not in listed]
+    shapes = shapes[:, shapes.T @ seen["bad"].to_numpy(np.float64) >= LEAST_PART * shapes.sum(axis=0) - 1]
     votes = np.column_stack([*groups, shapes, signs[:, single]]).astype(float)
     likely = label_model(votes, base) if len(votes) else np.zeros(0)
     # One made-up text for each sign and some without any keep unseen list words telling.
