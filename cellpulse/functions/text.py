@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by one or more decimal digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Characters from U+0000 to U+0020 at either end of a line.
 CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # Runs of spaces and tabs at either end of a line.

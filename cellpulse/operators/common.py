@@ -81,15 +81,3 @@ def sized_broadcast(df: DataFrame, max_rows: int, bound_from: DataFrame | None =
     """
     n = (bound_from if bound_from is not None else df).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def sort_by_key(df: DataFrame, keys: list, as_text: bool = False) -> DataFrame:
-    """Order a result by its key.
-
-    With ``as_text`` a composite key is compared as the tab-joined text of
-    its fields (so '10' sorts before '9'), the order of text-keyed outputs;
-    otherwise the key columns are compared by value in turn.
-    """
-    if as_text:
-        return df.orderBy(F.concat_ws("\t", *[F.col(k).cast("string") for k in keys]))
-    return df.orderBy(*keys)

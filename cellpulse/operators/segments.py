@@ -44,10 +44,11 @@ def index_items(interest: DataFrame, dictionary: DataFrame, value: str = "total_
 
 
 def missing_items(interest: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Item codes of interest rows that the dictionary lacks, with row counts."""
+    """Item codes of interest rows that the dictionary lacks, with the rows and users lost."""
     lookup = sized_broadcast(dictionary.select("item_code"), MAX_BROADCAST_ITEMS)
     return (interest.join(lookup, "item_code", "left_anti")
-            .groupBy("item_code").agg(F.count(F.lit(1)).alias("rows")))
+            .groupBy("item_code")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users")))
 
 
 def user_item_entries(interest: DataFrame, dictionary: DataFrame,
@@ -154,10 +155,6 @@ def assign_clusters(vectors: DataFrame, centers: list, features: str = "features
     return vectors.select(*cols)
 
 
-def cluster_sizes(assigned: DataFrame) -> DataFrame:
-    return assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
-
-
 def member_means(spark: SparkSession, assigned: DataFrame, features: str = "features") -> dict:
     """Mean vector and member count of each cluster (k rows to the Spark driver)."""
     vec = array_to_vector(F.col(features))
@@ -186,11 +183,10 @@ def fit_user_clusters(spark: SparkSession, vectors: DataFrame, k: int = 10, max_
     moved to those means, within the same iteration budget. Centres that
     attract no user are dropped and the rest renumbered in order, which
     keeps every assignment (ties still go to the lower id). The sizes come
-    from the same pass that checked the final centres.
+    from the same pass that checked the final centres. The saved model is the
+    table of these final centres.
     """
     model = fit_kmeans(vectors, k, max_iter, tol, seed, features)
-    if model_path:
-        model.write().save(model_path)
     centers = model_centers(model)
     iterations = model.summary.numIter if model.hasSummary else max_iter
     while True:
@@ -201,7 +197,10 @@ def fit_user_clusters(spark: SparkSession, vectors: DataFrame, k: int = 10, max_
         centers = [means[i][0] if i in means else c for i, c in enumerate(centers)]
         iterations += 1
     kept = [i for i in range(len(centers)) if i in means]
-    return [centers[i] for i in kept], [means[i][1] for i in kept], iterations
+    centers, sizes = [centers[i] for i in kept], [means[i][1] for i in kept]
+    if model_path:
+        centers_table(spark, centers, sizes).write.mode("errorifexists").parquet(model_path)
+    return centers, sizes, iterations
 
 
 def centers_table(spark: SparkSession, centers: list, sizes: list) -> DataFrame:
@@ -210,9 +209,14 @@ def centers_table(spark: SparkSession, centers: list, sizes: list) -> DataFrame:
     return spark.createDataFrame(rows, "cluster_id int, center array<double>, size bigint")
 
 
-def load_centers(model_path: str) -> list:
-    """Centres of a saved k-means model, in cluster-id order."""
-    return model_centers(KMeansModel.load(model_path))
+def load_centers(spark: SparkSession, model_path: str) -> DataFrame:
+    """The centre table of a saved model: (cluster_id, center, size)."""
+    return spark.read.parquet(model_path)
+
+
+def center_list(centers: DataFrame) -> list:
+    """The k centres of a centre table in the order of their ids."""
+    return [list(r.center) for r in centers.orderBy("cluster_id").select("center").collect()]
 
 
 def without_prefix(records: DataFrame, features: str = "features") -> DataFrame:

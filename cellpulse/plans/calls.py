@@ -69,26 +69,6 @@ def clean_call_records(spark: SparkSession, folder: str) -> DataFrame:
     return clean
 
 
-def generate_call_records(spark: SparkSession, folder: str, seed: int = 42,
-                          days: int = 30) -> DataFrame:
-    """Synthetic calls for the subscribers and cells of the warehouse.
-
-    The population is every caller in ``call_record``, the cells are the
-    site list's numeric ids, and the calls start at the table's first day.
-    """
-    from cellpulse.sources.synthetic import generate_call_records as generate
-    from cellpulse.sources.synthetic import generate_contacts
-
-    calls = _calls(spark, folder)
-    subscribers = calls.select(F.col("from_id").alias("subscriber_id"))
-    sites = (read_table(spark, folder, "cell_sites")
-             .select(F.col("site_id").try_cast("int").alias("site_id"))
-             .where(F.col("site_id").isNotNull()))
-    first = calls.agg(F.min("call_time")).first()[0] or 0
-    start_ms = (first // 86_400_000) * 86_400_000 - 86_400_000
-    return generate(generate_contacts(subscribers, sites, seed), start_ms, days, seed)
-
-
 # ------------------------------------------------------------------ SQL oracles
 
 _COMPLETE_CALLS = """

@@ -64,13 +64,6 @@ def _int(expr: str, typ: str) -> str:
     return f"(CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN TRY_CAST({expr} AS {typ}) END)"
 
 
-USER_INTEREST_SQL = """
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY user_id ASC, total_flow DESC NULLS LAST) AS BIGINT) AS pos,
-       province_id, user_id, item_code, item_name, total_flow, total_count, total_time,
-       up_flow, down_flow, client_type, busi_type
-FROM net_detail WHERE user_id IS NOT NULL
-"""
-
 INTEREST_COUNTS_SQL = """
 SELECT user_id, COUNT(total_count) AS n FROM net_detail WHERE user_id IS NOT NULL GROUP BY user_id
 """

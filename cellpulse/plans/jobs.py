@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from cellpulse.sinks.text import (
 from cellpulse.sources.lines import (
     parse_call_lines, parse_interest_lines, parse_net_lines, read_traces, warehouse_net_rows,
 )
+from cellpulse.streaming.upsert import VERSION_COL, committed_attempts, read_versions, versioned_writer
 
 
 def _count(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
@@ -46,15 +46,12 @@ def run_call_detail_job(spark: SparkSession, calls: DataFrame, out_path: str,
 def run_call_text_job(spark: SparkSession, lines: DataFrame, out_path: str,
                       quarantine_path: str) -> dict:
     """Call detail from raw lines; rejected lines kept with file, line number and reason."""
-    parsed = parse_call_lines(lines).persist()
-    try:
-        (parsed.where(F.col("reject_reason").isNotNull())
-         .select("file_name", "line_no", "line", "reject_reason")
-         .write.mode("errorifexists").parquet(quarantine_path))
-        good = parsed.where(F.col("reject_reason").isNull()).select(*call_ops.CALL_COLUMNS)
-        write_delimited(call_ops.call_detail(good), out_path)
-    finally:
-        parsed.unpersist()
+    parsed = parse_call_lines(lines)
+    (parsed.where(F.col("reject_reason").isNotNull())
+     .select("file_name", "line_no", "line", "reject_reason")
+     .write.mode("errorifexists").parquet(quarantine_path))
+    good = parsed.where(F.col("reject_reason").isNull()).select(*call_ops.CALL_COLUMNS)
+    write_delimited(call_ops.call_detail(good), out_path)
     return {"rejected": _count(spark, quarantine_path),
             "output": _count(spark, out_path, "text")}
 
@@ -79,35 +76,36 @@ def run_clean_calls_job(spark: SparkSession, calls: DataFrame, out_path: str,
 def run_usage_job(spark: SparkSession, lines: DataFrame, out_path: str,
                   quarantine_path: str) -> dict:
     """The usage job: validated lines, five sums per key, 20 bucket outputs."""
-    parsed = parse_net_lines(lines).persist()
-    try:
-        (parsed.where(F.col("status") != "ok")
-         .select("file_name", "line_no", "line", F.col("status").alias("reject_reason"))
-         .write.mode("errorifexists").parquet(quarantine_path))
-        totals = usage_ops.usage_totals(parsed.where(F.col("status") == "ok"))
-        write_usage_buckets(usage_ops.usage_report(totals), out_path)
-    finally:
-        parsed.unpersist()
+    parsed = parse_net_lines(lines)
+    (parsed.where(F.col("status") != "ok")
+     .select("file_name", "line_no", "line", F.col("status").alias("reject_reason"))
+     .write.mode("errorifexists").parquet(quarantine_path))
+    totals = usage_ops.usage_totals(parsed.where(F.col("status") == "ok"))
+    write_usage_buckets(usage_ops.usage_report(totals), out_path)
     return {"rejected": _count(spark, quarantine_path),
             "output": _count(spark, out_path, "text")}
 
 
-def load_net_detail_files(spark: SparkSession, lines: DataFrame, table_path: str) -> None:
+def load_net_detail_files(spark: SparkSession, lines: DataFrame, table_path: str,
+                          view: str = "net_detail") -> DataFrame:
     """Append raw usage files to the typed usage table, each file exactly once.
 
-    The table is partitioned by source file. Files already in the table are
-    left out before the append, so a rerun after a stop adds only the files
-    that were not loaded; an interrupted append leaves no visible rows
-    because output files appear only when the write commits.
+    Every load is written whole and then recorded as finished. Files of
+    finished loads are left out, so a rerun after a stop loads what is
+    missing, also files that a broken load had written in part. The table is
+    declared as ``view`` for SQL and returned.
     """
     rows = warehouse_net_rows(lines)
-    try:
-        loaded = spark.read.parquet(table_path).select("file_name").distinct()
-    except AnalysisException:
-        loaded = None
-    if loaded is not None:
+    done = committed_attempts(spark, table_path)
+    number = 0
+    if done is not None:
+        number = done.agg(F.max(VERSION_COL)).first()[0] + 1
+        loaded = read_versions(spark, table_path).select("file_name").distinct()
         rows = rows.join(loaded, "file_name", "left_anti")
-    rows.write.mode("append").partitionBy("file_name").parquet(table_path)
+    versioned_writer(table_path)(rows, number)
+    table = read_versions(spark, table_path).drop(VERSION_COL)
+    table.createOrReplaceTempView(view)
+    return table
 
 
 def declare_spending_view(spark: SparkSession, consume: DataFrame,
@@ -193,7 +191,7 @@ def run_segmentation(spark: SparkSession, net: DataFrame, dictionary: DataFrame,
     """The segmentation run, each stage written under a new dated folder.
 
     Stages: interest export, user vectors (read back for fitting), k-means
-    model and centres, and the per-cluster export. Returns ``(user_id,
+    centres (the model that a later run reloads), and the per-cluster export. Returns ``(user_id,
     cluster_id)`` read back from the export.
     """
     run_name = run_name or _dt.datetime.now(_dt.timezone.utc).strftime("run=%Y%m%dT%H%M%S%fZ")
@@ -204,11 +202,9 @@ def run_segmentation(spark: SparkSession, net: DataFrame, dictionary: DataFrame,
                   f"{root}/vectors")
     vectors = spark.read.parquet(f"{root}/vectors")
     centers, sizes, _ = segment_ops.fit_user_clusters(spark, vectors, k=k, max_iter=max_iter,
-                                                      tol=tol, seed=seed,
-                                                      model_path=f"{root}/model")
+                                                      tol=tol, seed=seed)
     assigned = segment_ops.assign_clusters(vectors, centers, keep_features=True)
-    segment_ops.centers_table(spark, centers, sizes).write.mode("errorifexists") \
-        .parquet(f"{root}/centers")
+    segment_ops.centers_table(spark, centers, sizes).write.mode("errorifexists").parquet(f"{root}/centers")
     write_cluster_members(assigned, f"{root}/clusters")
     return spark.read.parquet(f"{root}/clusters").select("user_id", "cluster_id")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellpulse.operators import interests
 from cellpulse.operators import segments as ops
@@ -44,9 +45,8 @@ def materialized_vectors(spark: SparkSession, folder: str) -> DataFrame:
     size = dictionary.count()
     net = read_table(spark, folder, "net_detail")
     entries = ops.user_item_entries(interests.user_interest(net), dictionary, MIN_VALUE)
-    # Spread the users over every core: each k-means pass is one job over them.
-    parallelism = spark.sparkContext.defaultParallelism
-    stored = materialize(entries.repartition(parallelism), "user-entries")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = materialize(entries.repartition(parts), "user-entries")
     return stored.select("user_id", ops.dense_from_entries("entries", size).alias("features"))
 
 
@@ -82,9 +82,8 @@ def score_with_saved_model(spark: SparkSession, folder: str, seed: int = DEFAULT
     """Fit and save a model, reload its centres and score every user with them."""
     model_path = scratch_path(spark, "kmeans-model")
     vectors = materialized_vectors(spark, folder)
-    model = ops.fit_kmeans(vectors, K, MAX_ITER, TOL, seed)
-    model.write().save(model_path)
-    centers = ops.load_centers(model_path)
+    ops.fit_user_clusters(spark, vectors, k=K, max_iter=MAX_ITER, tol=TOL, seed=seed, model_path=model_path)
+    centers = ops.center_list(ops.load_centers(spark, model_path))
     return ops.assign_clusters(vectors, centers).select("user_id", "cluster_id", "distance")
 
 
@@ -101,6 +100,25 @@ def cluster_prefixed_records(spark: SparkSession, records: DataFrame, seed: int
     return ops.assign_clusters(body, centers).select("user_id", "cluster_id", "distance")
 
 
+def missing_dictionary_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Item codes in the interest data that the dictionary lacks, with the rows and users lost."""
+    interest = interests.user_interest(read_table(spark, folder, "net_detail"))
+    return ops.missing_items(interest, _dictionary(spark, folder))
+
+
+def cluster_centers_saved(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Run the clustering job and read back its centres and what its users add up to."""
+    root = scratch_path(spark, "clustering")
+    vectors = materialized_vectors(spark, folder)
+    centers, _, iterations = ops.fit_user_clusters(spark, vectors, k=K, max_iter=MAX_ITER, tol=TOL, seed=seed,
+                                                   model_path=f"{root}/centers")
+    ops.assign_clusters(vectors, centers).write.mode("errorifexists").parquet(f"{root}/users")
+    totals = (spark.read.parquet(f"{root}/users").groupBy("cluster_id")
+              .agg(F.count(F.lit(1)).alias("users"), F.sum("distance").alias("distance_sum")))
+    return (ops.load_centers(spark, f"{root}/centers").join(totals, "cluster_id")
+            .select("cluster_id", "center", "users", "distance_sum", F.lit(iterations).alias("iterations")))
+
+
 # ------------------------------------------------------------------ SQL oracles
 
 ITEM_INDEX_MAP_SQL = "SELECT item_code, item_index, item_name FROM item_dictionary"
@@ -120,6 +138,12 @@ SELECT user_id,
 FROM users
 """
 
+MISSING_DICTIONARY_ITEMS_SQL = """
+SELECT item_code, COUNT(*) AS rows, COUNT(DISTINCT user_id) AS users FROM net_detail
+WHERE user_id IS NOT NULL AND item_code NOT IN (SELECT item_code FROM item_dictionary)
+GROUP BY item_code
+"""
+
 
 def segment_users(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The whole segmentation run written under a new folder; users and clusters."""

@@ -39,6 +39,11 @@ def subscriber_overview(spark: SparkSession, folder: str) -> DataFrame:
         mobility.trace_moves(read_table(spark, folder, "traces")))
 
 
+def text_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and distinct subscribers per cell and hour."""
+    return messages.text_hourly(read_table(spark, folder, "text_detail"))
+
+
 # ------------------------------------------------------------------ SQL oracles
 
 USER_BASE_CLEAN_SQL = """

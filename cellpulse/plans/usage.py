@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.operators import usage as ops
+from cellpulse.session import scratch_path
 from cellpulse.sources.lines import parse_net_lines, warehouse_net_rows
 from cellpulse.sources.tables import read_feed, read_table
 
@@ -36,6 +37,16 @@ def usage_report(spark: SparkSession, folder: str) -> DataFrame:
     return ops.usage_report(usage_totals(spark, folder))
 
 
+def usage_job_text_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the usage job into a new folder and read its text files back, line by line."""
+    from cellpulse.plans.jobs import run_usage_job
+
+    root = scratch_path(spark, "usage-job")
+    run_usage_job(spark, read_feed(spark, folder, "netdata"), f"{root}/totals", f"{root}/rejected")
+    lines = spark.read.option("lineSep", "\n").text(f"{root}/totals")
+    return lines.select(F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("line"))
+
+
 def _net(spark, folder):
     return read_table(spark, folder, "net_detail")
 

@@ -48,11 +48,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t",
 def write_usage_buckets(report: DataFrame, path: str) -> None:
     """Usage report lines in one output folder per bucket (``bucket=N``).
 
-    Rows are shuffled by bucket first so each bucket's folder holds one file
-    per task that owned it rather than one per upstream task.
+    Rows are gathered by bucket to keep files few; a large bucket is split
+    over several tasks, which write into its one folder.
     """
     lines = report.select("bucket", F.col("line").alias("value"))
-    write_lines(lines.repartition("bucket"), path, partition_by=("bucket",))
+    write_lines(lines.hint("rebalance", "bucket"), path, partition_by=("bucket",))
 
 
 def write_vectors(vectors: DataFrame, path: str) -> None:
@@ -60,12 +60,11 @@ def write_vectors(vectors: DataFrame, path: str) -> None:
     vectors.write.mode("errorifexists").parquet(path)
 
 
-def read_vectors(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def write_cluster_members(assigned: DataFrame, path: str) -> None:
-    """Each user with cluster and vector, one output folder per cluster."""
+    """Each user with cluster and vector, one output folder per cluster.
+
+    A large cluster is split over several tasks, which write into its folder.
+    """
     (assigned.select("cluster_id", "user_id", "features")
-     .repartition("cluster_id")
+     .hint("rebalance", "cluster_id")
      .write.mode("errorifexists").partitionBy("cluster_id").parquet(path))

@@ -237,12 +237,18 @@ def read_item_dictionary(spark: SparkSession, path: str) -> DataFrame:
                     F.get(parts, 1).alias("item_name")))
 
 
+def _text(parts: Column, index: int) -> Column:
+    """A text field; ``\\N`` reads as NULL."""
+    field = F.get(parts, index)
+    return F.when(field != "\\N", field)
+
+
 def read_user_base(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated subscriber profiles: user_id, pack, vip_level, ol_days."""
     parts = split_keep(F.col("line"), "\t")
     return _read_lines(spark, path).select(
-        parse_long(F.get(parts, 0)).alias("user_id"), F.get(parts, 1).alias("pack"),
-        F.get(parts, 2).alias("vip_level"), parse_int(F.get(parts, 3)).alias("ol_days"))
+        parse_long(F.get(parts, 0)).alias("user_id"), _text(parts, 1).alias("pack"),
+        _text(parts, 2).alias("vip_level"), parse_int(F.get(parts, 3)).alias("ol_days"))
 
 
 def _flag(text: Column) -> Column:
@@ -256,7 +262,7 @@ def read_user_call_detail(spark: SparkSession, path: str) -> DataFrame:
     return _read_lines(spark, path).select(
         parse_long(F.get(parts, 0)).alias("user_id"), parse_long(F.get(parts, 1)).alias("peer_id"),
         parse_long(F.get(parts, 2)).alias("call_time"), _flag(F.get(parts, 3)).alias("is_out"),
-        parse_int(F.get(parts, 4)).alias("duration"), F.get(parts, 5).alias("location"))
+        parse_int(F.get(parts, 4)).alias("duration"), _text(parts, 5).alias("location"))
 
 
 def read_user_text_detail(spark: SparkSession, path: str) -> DataFrame:
@@ -264,8 +270,8 @@ def read_user_text_detail(spark: SparkSession, path: str) -> DataFrame:
     parts = F.split(F.col("line"), "\t", 5)
     return _read_lines(spark, path).select(
         parse_long(F.get(parts, 0)).alias("user_id"), parse_long(F.get(parts, 1)).alias("text_time"),
-        _flag(F.get(parts, 2)).alias("is_out"), F.get(parts, 3).alias("location"),
-        F.get(parts, 4).alias("content"))
+        _flag(F.get(parts, 2)).alias("is_out"), _text(parts, 3).alias("location"),
+        _text(parts, 4).alias("content"))
 
 
 def read_user_consume_detail(spark: SparkSession, path: str) -> DataFrame:
@@ -273,7 +279,7 @@ def read_user_consume_detail(spark: SparkSession, path: str) -> DataFrame:
     parts = split_keep(F.col("line"), "\t")
     return _read_lines(spark, path).select(
         parse_long(F.get(parts, 0)).alias("user_id"),
-        parse_long(F.get(parts, 1)).alias("consume_time"), F.get(parts, 2).alias("consume"))
+        parse_long(F.get(parts, 1)).alias("consume_time"), _text(parts, 2).alias("consume"))
 
 
 USER_INTEREST_FIELDS = [("province_id", "int"), ("user_id", "bigint"), ("item_code", "string"),
@@ -288,7 +294,5 @@ def read_user_interest(spark: SparkSession, path: str) -> DataFrame:
     parts = split_keep(F.col("line"), "\t")
     cols = []
     for i, (name, t) in enumerate(USER_INTEREST_FIELDS):
-        raw = F.get(parts, i)
-        raw = F.when(raw != "\\N", raw)
-        cols.append(_lenient(raw, t).alias(name))
+        cols.append(_lenient(_text(parts, i), t).alias(name))
     return _read_lines(spark, path).select(*cols)

@@ -1,16 +1,16 @@
-"""A versioned upsert table written from ``foreachBatch``.
+"""Tables that grow by whole batches and count only finished writes.
 
-Each micro-batch writes its rows into ``batch_id=N/attempt=<id>`` and never
-touches existing files. A batch replayed after a restart writes a second,
-identical attempt; readers keep one committed attempt of every batch (a replay
-writes the same rows), so nothing is counted twice and nothing is ever
-deleted.
+A batch's rows go to ``rows/batch_id=N/attempt=<id>``; once they are written, a
+one-row record under ``commits`` names the attempt. Readers take one recorded
+attempt of every batch, so a write that broke off is never seen, a batch
+replayed after a restart counts once, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -24,26 +24,40 @@ def versioned_writer(table_path: str):
     root = table_path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{root}/{VERSION_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(path)
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(
+            f"{root}/rows/{VERSION_COL}={batch_id}/{ATTEMPT_COL}={attempt}")
+        record = batch.sparkSession.range(1).select(
+            F.lit(batch_id).cast("int").alias(VERSION_COL), F.lit(attempt).alias(ATTEMPT_COL))
+        record.coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
     return write
 
 
-def read_versions(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
-    """All versions of a table, one committed attempt per batch, with ``batch_id``.
+def committed_attempts(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """One finished attempt of every batch, or None before the first."""
+    try:
+        records = spark.read.parquet(f"{table_path.rstrip('/')}/commits")
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    return records.groupBy(VERSION_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
 
-    Attempts of one batch hold the same rows, so the smallest attempt id is
-    as good as any.
-    """
-    reader = spark.read.option("basePath", table_path)
+
+def read_versions(spark: SparkSession, table_path: str, schema: StructType | None = None) -> DataFrame:
+    """All versions of a table, one finished attempt per batch, with ``batch_id``."""
+    rows = f"{table_path.rstrip('/')}/rows"
+    reader = spark.read.option("basePath", rows)
     if schema is not None:
         fields = [f for f in schema.fields if f.name != VERSION_COL]
         reader = reader.schema(StructType(fields + [StructField(VERSION_COL, IntegerType()),
                                                     StructField(ATTEMPT_COL, StringType())]))
-    versions = reader.parquet(table_path)
-    first = versions.groupBy(VERSION_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
-    return versions.join(first, [VERSION_COL, ATTEMPT_COL]).drop(ATTEMPT_COL)
+    versions = reader.parquet(rows)
+    done = committed_attempts(spark, table_path)
+    if done is None:
+        return versions.where("false").drop(ATTEMPT_COL)
+    return versions.join(done, [VERSION_COL, ATTEMPT_COL]).drop(ATTEMPT_COL)
 
 
 def _newest(rows: DataFrame, keys: list, values: list) -> DataFrame:

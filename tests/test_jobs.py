@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellpulse.plans import jobs
+from cellpulse.sinks.text import write_cluster_members
+from cellpulse.sources.lines import warehouse_net_rows
 from cellpulse.sinks.text import write_delimited
 from cellpulse.sources import lines as readers
 
@@ -57,10 +59,38 @@ def test_usage_job_writes_twenty_bucket_folders(spark, sf001, scratch):
 def test_net_table_loads_each_file_once(spark, odd, scratch):
     lines = spark.read.parquet(f"{odd}/feed_lines.parquet").where(F.col("feed") == "netdata")
     table = f"{scratch}/net_table"
-    jobs.load_net_detail_files(spark, lines, table)
-    first = spark.read.parquet(table).count()
-    jobs.load_net_detail_files(spark, lines, table)
-    assert spark.read.parquet(table).count() == first == lines.count()
+    first = jobs.load_net_detail_files(spark, lines, table).count()
+    assert jobs.load_net_detail_files(spark, lines, table).count() == first == lines.count()
+    assert spark.sql("select count(*) from net_detail").first()[0] == first
+
+
+def test_broken_load_is_not_seen_and_its_files_are_loaded_again(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/feed_lines.parquet").where(F.col("feed") == "netdata")
+    table = f"{scratch}/net_table"
+    part = warehouse_net_rows(lines).limit(5)
+    part.write.parquet(f"{table}/rows/batch_id=0/attempt=0")  # rows of a load that never finished
+    assert jobs.load_net_detail_files(spark, lines, table).count() == lines.count()
+
+
+def test_call_text_job_splits_lines_into_output_and_rejects(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/feed_lines.parquet").where(F.col("feed") == "callrec")
+    counts = jobs.run_call_text_job(spark, lines, f"{scratch}/calls", f"{scratch}/rejected")
+    rejected = spark.read.parquet(f"{scratch}/rejected")
+    assert 0 < counts["rejected"] == rejected.count() < lines.count()
+    assert rejected.where("reject_reason is null").isEmpty()
+    assert len(_read_text(f"{scratch}/calls")) == counts["output"] > 0
+
+
+def test_large_cluster_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(40_000).selectExpr("0 as cluster_id", "id as user_id", "array(rand(1), rand(2)) as features")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        write_cluster_members(rows.union(rows.limit(3).selectExpr("1", "user_id", "features")), f"{scratch}/out")
+    finally:
+        spark.conf.unset(size)
+    assert len(glob.glob(f"{scratch}/out/cluster_id=0/part-*")) > 1
+    assert spark.read.parquet(f"{scratch}/out").count() == 40_003
 
 
 def test_interest_export_is_in_position_order(spark, odd, scratch):

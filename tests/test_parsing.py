@@ -113,3 +113,21 @@ def test_packed_moves_need_the_time_at_the_start(spark):
     moves = df.select(packed_moves("payload").alias("m")).first().m
     assert [(None if m.move_time is None else str(m.move_time), m.from_site, m.to_site)
             for m in moves] == [(None, "A", "B"), ("2026-03-05 07:05:09", "A", "B")]
+
+
+def test_numbers_end_with_the_text(spark):
+    from cellpulse.functions.text import parse_int
+
+    rows = spark.createDataFrame([("7",), ("7\r",), ("7\n",)], "t string")
+    assert [r[0] for r in rows.select(parse_int("t")).collect()] == [7, None, None]
+
+
+def test_written_nulls_read_back_as_null(spark, scratch):
+    from cellpulse.sinks.text import write_delimited
+    from cellpulse.sources.lines import read_user_base, read_user_consume_detail
+
+    write_delimited(spark.createDataFrame([(1, None, "V1", 3)], "a long, b string, c string, d int"),
+                    f"{scratch}/base")
+    assert tuple(read_user_base(spark, f"{scratch}/base").first()) == (1, None, "V1", 3)
+    write_delimited(spark.createDataFrame([(1, 2, None)], "a long, b long, c string"), f"{scratch}/spend")
+    assert read_user_consume_detail(spark, f"{scratch}/spend").first()["consume"] is None

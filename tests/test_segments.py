@@ -70,16 +70,14 @@ def test_assignment_ties_go_to_lower_id(spark):
     assert rows == {1: (0, 1.0), 2: (2, 0.0)}
 
 
-def test_saved_model_scores_like_the_fitted_one(spark, scratch):
-    vectors, _ = _blobs(spark)
-    model = ops.fit_kmeans(vectors, k=3, seed=3)
-    path = f"{scratch}/model"
-    model.write().save(path)
-    reloaded = ops.load_centers(path)
-    assert reloaded == ops.model_centers(model)
-    a = ops.assign_clusters(vectors, ops.model_centers(model))
-    b = ops.assign_clusters(vectors, reloaded)
-    assert a.exceptAll(b).count() == 0
+def test_saved_model_holds_the_centres_that_were_returned(spark, scratch):
+    # Two places for five centres: some clusters stay empty and are dropped.
+    vectors = spark.createDataFrame([(i, [float(i % 2), 0.0]) for i in range(40)],
+                                    "user_id long, features array<double>")
+    centers, sizes, _ = ops.fit_user_clusters(spark, vectors, k=5, seed=2, model_path=f"{scratch}/model")
+    saved = ops.load_centers(spark, f"{scratch}/model")
+    assert ops.center_list(saved) == centers and len(centers) == 2
+    assert sorted(r["size"] for r in saved.collect()) == sorted(sizes) == [20, 20]
 
 
 def test_prefix_is_ignored(spark):

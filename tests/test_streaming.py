@@ -89,3 +89,15 @@ def test_snapshot_reads_like_the_full_history(spark, scratch):
     snap = sorted(tuple(r) for r in read_current(spark, table, ["k"], ["v"],
                                                  snapshot_path=f"{scratch}/snap").collect())
     assert full == snap == [(1, 11), (2, 22), (3, 30)]
+
+
+def test_unfinished_attempt_is_never_read(spark, scratch):
+    from cellpulse.streaming.upsert import read_current, versioned_writer
+
+    table = f"{scratch}/table"
+    full = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    full.limit(1).write.parquet(f"{table}/rows/batch_id=0/attempt=0")  # a write that broke off
+    versioned_writer(table)(full, 0)
+    versioned_writer(table)(full, 0)  # and the batch replayed twice
+    rows = read_current(spark, table, ["k"], ["v"]).collect()
+    assert sorted(map(tuple, rows)) == [("a", 1), ("b", 2)]
