@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 
 from cellpulse.llm.batches import ragged
 
-# Distinct words kept between slices of text; beyond it the memo starts anew.
-MEMO_WORDS = 600_000
+# Distinct words remembered between slices of text. Frequent words come early,
+# so a full memo stays as it is and later words are only kept for their slice.
+MEMO_WORDS = 250_000
 # A space that follows other white space may belong to a run that the
 # tokenizer reads together; texts with such runs are encoded in one piece.
 SPACE_RUN = (r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}"
@@ -78,7 +79,10 @@ class CorpusEncoder:
             if all(self._plain_ids(w) == self._library_ids([w])[0] for w in words):
                 self.plain = True
                 break
-        self._forget()
+        self.memo: dict[str, int] = {}
+        self.starts = np.zeros(0, np.int64)
+        self.lengths = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def _library_ids(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -114,26 +118,24 @@ class CorpusEncoder:
             found[i] = ids
         return found
 
-    def _forget(self) -> None:
-        self.memo: dict[str, int] = {}
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _lookup(self, words: list[str]) -> np.ndarray:
-        """Positions of words in the memo, after adding those it lacks."""
-        if len(self.memo) > MEMO_WORDS:
-            self._forget()
-        fresh = [w for w in words if w not in self.memo]
+    def _lookup(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """Where the words' ids are: positions, and the starts, lengths and ids they point to."""
+        starts, lengths, ids, places = self.starts, self.lengths, self.ids, self.memo
+        fresh = [w for w in words if w not in places]
         if fresh:
             found = self._encode_words(fresh)
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-            self.memo.update(zip(fresh, range(len(self.memo), len(self.memo) + len(fresh))))
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
-            self.lengths = np.append(self.lengths, lengths)
-            self.ids = np.append(self.ids, flat)
-        return np.fromiter(map(self.memo.__getitem__, words), np.int64, len(words))
+            more = np.fromiter(map(len, found), np.int64, len(found))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(more.sum()))
+            new = dict(zip(fresh, range(len(starts), len(starts) + len(fresh))))
+            starts = np.append(starts, len(ids) + np.cumsum(more) - more)
+            lengths, ids = np.append(lengths, more), np.append(ids, flat)
+            if len(places) + len(new) <= MEMO_WORDS:
+                places.update(new)
+                self.starts, self.lengths, self.ids = starts, lengths, ids
+            else:
+                at = [new[w] if w in new else places[w] for w in words]
+                return np.array(at, np.int64), starts, lengths, ids
+        return np.fromiter(map(places.__getitem__, words), np.int64, len(words)), starts, lengths, ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, ends): all ids in a row and where each text's ids end. Null counts as empty."""
@@ -157,7 +159,8 @@ class CorpusEncoder:
             codes = 2 * codes + later
             used, codes = np.unique(codes, return_inverse=True)
             names = [" " + names[c >> 1] if c & 1 else names[c >> 1] for c in used.tolist()]
-        at = self._lookup(names)[codes]
-        lengths = self.lengths[at]
-        ids = self.ids[ragged(self.starts[at], lengths)]
+        at, starts, lengths, ids = self._lookup(names)
+        at = at[codes]
+        lengths = lengths[at]
+        ids = ids[ragged(starts[at], lengths)]
         return ids, np.append(0, np.cumsum(lengths))[np.cumsum(counts)]
