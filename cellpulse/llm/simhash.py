@@ -28,6 +28,9 @@ HASH_SEED = 42
 # relative to comparing one candidate pair.
 MAX_PROBES = 600
 PROBE_COST = 3.0
+# Smaller corpora are planned like one of this many fingerprints, so that the
+# probes for each fingerprint stay the same while a corpus grows up to it.
+PLANNED_ROWS = 1 << 20
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -126,7 +129,7 @@ def plan_probes(marks: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
     programming then spreads ``max_bits + 1`` over the groups as distance
     plus one. A group may get nothing and is then not searched.
     """
-    rows = marks.count()
+    rows = max(marks.count(), PLANNED_ROWS)
     tied = bit_correlations(marks)
     plans = {n: correlated_groups(tied, n) for n in range(2, max_bits + 2)}
     masks = {(n, g): np.uint64(_mask(bits)) for n, groups in plans.items()
