@@ -104,7 +104,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
         for batch in batches:
             found = [encode_span(_tokenizer(tokenizer), t, 0, len(t)).tokens.ravel()
                      for t in batch.column("text").to_pylist()]
-            yield with_columns(batch, drop=(), tokens=pa.array(found, pa.list_(pa.int64())))
+            yield with_columns(batch, drop=(), tokens=pa.array(found, pa.list_(pa.int32())))
 
     def whole(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("piece")
@@ -124,7 +124,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
                F.sequence(F.lit(1), F.length("text"), F.col("step")),
                lambda at: F.substring(F.col("text"), at, F.col("step")))).alias("piece", "text"))
            .repartition("row", "piece"))
-    encoded = cut.mapInArrow(pieces, f"`{key}` {kind}, row long, piece int, text string, tokens array<long>")
+    encoded = cut.mapInArrow(pieces, f"`{key}` {kind}, row long, piece int, text string, tokens array<int>")
     joined = encoded.groupBy("row").applyInPandas(whole, f"`{key}` {kind}, ids array<int>")
     return docs.where(size <= piece_chars).mapInArrow(short, f"`{key}` {kind}, ids array<int>").union(joined)
 
