@@ -15,12 +15,14 @@ SLICE_BYTES = 4 << 20
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``limit`` bytes of text each.
+    """Cut batches into runs of rows with about ``limit`` bytes of text, or list elements, each.
 
     A single longer text comes alone; no text is cut.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        held = batch.column(column)
+        size = pc.list_value_length if pa.types.is_list(held.type) else pc.binary_length
+        sizes = pc.fill_null(size(held), 0)
         total = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:

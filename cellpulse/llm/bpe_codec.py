@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
-from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -26,6 +25,8 @@ PIECE_CHARS = 32_768
 WINDOW_CHARS = 64
 # Tokens in a row that a window and a side must share to count as agreeing.
 AGREEMENT = 4
+# Ids decoded at once, which bounds the memory that they take as Python numbers.
+DECODE_IDS = 1 << 18
 
 
 @lru_cache(maxsize=2)
@@ -35,17 +36,24 @@ def _tokenizer(path: str):
 
 @dataclass
 class Span:
-    """Tokens of ``text[begin:end]``: rows of (first character, last character, id)."""
+    """Token ids of ``text[begin:end]``."""
 
     begin: int
     end: int
-    tokens: np.ndarray
+    ids: np.ndarray
 
 
-def encode_span(tokenizer, text: str, begin: int, end: int) -> Span:
+def placed_tokens(tokenizer, text: str, begin: int, end: int) -> np.ndarray:
+    """Tokens of ``text[begin:end]``: rows of (first character, last character, id)."""
     found = tokenizer.encode(text[begin:end], add_special_tokens=False)
     places = np.array(found.offsets, np.int64).reshape(-1, 2) + begin
-    return Span(begin, end, np.column_stack([places, np.array(found.ids, np.int64)]))
+    return np.column_stack([places, np.array(found.ids, np.int64)])
+
+
+def _common_start(one: np.ndarray, other: np.ndarray) -> int:
+    size = min(len(one), len(other))
+    differ = np.flatnonzero(one[:size] != other[:size])
+    return int(differ[0]) if len(differ) else size
 
 
 def _shared_runs(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
@@ -59,20 +67,30 @@ def _shared_runs(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int]]:
 
 
 def join_spans(tokenizer, text: str, left: Span, right: Span) -> Span:
-    """The tokens of two neighbouring spans as if encoded in one piece."""
+    """The tokens of two neighbouring spans as if encoded in one piece.
+
+    Spans carry no places. Those of the tokens next to the cut come from
+    encoding each side's part of the window alone: as far as its ids equal
+    the side's, counted from the cut, they stand for the same characters.
+    """
     cut, reach = left.end, WINDOW_CHARS
     while True:
-        window = encode_span(tokenizer, text, max(left.begin, cut - reach), min(right.end, cut + reach))
-        first = int(np.searchsorted(left.tokens[:, 0], window.begin))
-        last = int(np.searchsorted(right.tokens[:, 0], window.end))
+        begin, end = max(left.begin, cut - reach), min(right.end, cut + reach)
+        window = placed_tokens(tokenizer, text, begin, end)
         # Where the window spans a whole side, it takes that side's place.
-        before = (0, 0) if window.begin == left.begin else next(
-            ((first + i, k) for i, k in _shared_runs(left.tokens[first:], window.tokens)), None)
-        after = (len(right.tokens), len(window.tokens)) if window.end == right.end else next(
-            reversed([(i, k) for i, k in _shared_runs(right.tokens[:last], window.tokens)]), None)
+        before, after = (0, 0), (len(right.ids), len(window))
+        if begin > left.begin:
+            near = placed_tokens(tokenizer, text, begin, cut)
+            same = _common_start(near[::-1, 2], left.ids[::-1])
+            before = next(((len(left.ids) - same + i, k) for i, k in
+                           _shared_runs(near[len(near) - same:], window)), None)
+        if end < right.end:
+            near = placed_tokens(tokenizer, text, cut, end)
+            same = _common_start(near[:, 2], right.ids)
+            after = next(reversed(_shared_runs(near[:same], window)), None)
         if before and after and before[1] <= after[1]:
             return Span(left.begin, right.end, np.concatenate(
-                [left.tokens[:before[0]], window.tokens[before[1]:after[1]], right.tokens[after[0]:]]))
+                [left.ids[:before[0]], window[before[1]:after[1], 2], right.ids[after[0]:]]))
         reach *= 2
 
 
@@ -81,7 +99,7 @@ def join_all(tokenizer, text: str, spans: list[Span]) -> np.ndarray:
     while len(spans) > 1:
         spans = [join_spans(tokenizer, text, *pair) if len(pair) == 2 else pair[0]
                  for pair in (spans[i:i + 2] for i in range(0, len(spans), 2))]
-    return spans[0].tokens[:, 2]
+    return spans[0].ids
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
@@ -96,23 +114,18 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     docs = docs.select(F.col(key), F.coalesce(text, F.lit("")).alias("text"))
     size = F.length("text")
 
-    def short(batches):
+    def encode(batches):
         for rows in text_slices(batches):
-            yield with_columns(rows, ids=encoded_lists(rows.column("text"), tokenizer, None))
+            yield with_columns(rows, drop=(), ids=encoded_lists(rows.column("text"), tokenizer, None))
 
-    def pieces(batches):
-        for batch in batches:
-            found = [encode_span(_tokenizer(tokenizer), t, 0, len(t)).tokens.ravel()
-                     for t in batch.column("text").to_pylist()]
-            yield with_columns(batch, drop=(), tokens=pa.array(found, pa.list_(pa.int32())))
+    def short(batches):
+        for rows in encode(batches):
+            yield with_columns(rows)
 
     def whole(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("piece")
-        spans, begin = [], 0
-        for t, tokens in zip(rows["text"], rows["tokens"]):
-            tokens = np.array(tokens, np.int64).reshape(-1, 3)
-            spans.append(Span(begin, begin + len(t), tokens + np.array([begin, begin, 0])))
-            begin += len(t)
+        ends = rows["text"].str.len().cumsum().tolist()
+        spans = [Span(*place) for place in zip([0, *ends], ends, rows["ids"])]
         ids = join_all(_tokenizer(tokenizer), "".join(rows["text"]), spans)
         return pd.DataFrame({key: rows[key].iloc[:1].astype(object), "ids": [ids.astype(np.int32)]})
 
@@ -124,7 +137,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
                F.sequence(F.lit(1), F.length("text"), F.col("step")),
                lambda at: F.substring(F.col("text"), at, F.col("step")))).alias("piece", "text"))
            .repartition("row", "piece"))
-    encoded = cut.mapInArrow(pieces, f"`{key}` {kind}, row long, piece int, text string, tokens array<int>")
+    encoded = cut.mapInArrow(encode, f"`{key}` {kind}, row long, piece int, text string, ids array<int>")
     joined = encoded.groupBy("row").applyInPandas(whole, f"`{key}` {kind}, ids array<int>")
     return docs.where(size <= piece_chars).mapInArrow(short, f"`{key}` {kind}, ids array<int>").union(joined)
 
@@ -132,12 +145,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``text``, the text that the ids stand for, special tokens included."""
     def run(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                rows = batch.slice(at, 512)
-                texts = _tokenizer(tokenizer).decode_batch(rows.column("ids").to_pylist(),
-                                                           skip_special_tokens=False)
-                yield with_columns(rows, drop=(), text=pa.array(texts, pa.string()))
+        for rows in text_slices(batches, "ids", DECODE_IDS):
+            texts = _tokenizer(tokenizer).decode_batch(rows.column("ids").to_pylist(),
+                                                       skip_special_tokens=False)
+            yield with_columns(rows, drop=(), text=pa.array(texts, pa.string()))
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{kept}, text string")
@@ -150,15 +161,6 @@ def token_round_trip(spark, folder: str) -> DataFrame:
     decoded = decode_documents(encode_documents(
         spark.read.parquet(f"{folder}/documents.parquet"), path), path)
 
-    def digests(batches):
-        names = [str(i) for i in range(_tokenizer(path).get_vocab_size(with_added_tokens=True))]
-        for batch in batches:
-            sums = [sha256(" ".join([names[i] for i in ids]).encode()).hexdigest()
-                    for ids in (row.as_py() for row in batch.column("ids"))]
-            yield with_columns(batch, drop=("ids",), ids_sha256=pa.array(sums, pa.string()))
-
-    counted = decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                             F.sha2("text", 256).alias("decoded_sha256"))
-    return counted.mapInArrow(
-        digests, "doc_id long, n_tokens long, decoded_sha256 string, ids_sha256 string"
-    ).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
