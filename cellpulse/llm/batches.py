@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 # Text handled at once inside a task. It bounds the memory that word lists
 # and n-gram arrays take, however many rows an Arrow batch holds.
@@ -39,6 +41,12 @@ def with_columns(batch: pa.RecordBatch, drop: tuple = ("text",), **columns) -> p
     return pa.RecordBatch.from_arrays([*arrays, *columns.values()], [*names, *columns])
 
 
+def schema_with(frame: DataFrame, added: str, drop: tuple = ("text",)) -> StructType:
+    """The schema of ``frame`` without ``drop`` and with the ``added`` columns behind."""
+    kept = [StructField(f.name, f.dataType) for f in frame.schema if f.name not in drop]
+    return StructType([*kept, *StructType.fromDDL(added)])
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of all elements of the runs ``[start, start + length)``, in order."""
     ends = np.cumsum(lengths)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.llm.batches import text_slices, with_columns
+from cellpulse.llm.batches import schema_with, text_slices, with_columns
 
 UNKNOWN = "und"
 TABLE_BITS = 20
@@ -78,6 +78,8 @@ class LanguageFilters:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text and its part of all languages' claims (0 to 1)."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         grams, owner = ngrams(texts)
         masks = np.bitwise_and(*(self.table[at] for at in _positions(grams)))
         total = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
@@ -98,12 +100,14 @@ def fit_language_filters(labelled: DataFrame, text: str = "text", language: str
     """Fit filters on labelled texts, about ``documents`` of each language.
 
     Which texts take part depends on their hash, so a rerun picks the same.
-    The n-grams kept are at most one over ``LEAST_SHARE`` a language.
+    The n-grams kept are at most one over ``LEAST_SHARE`` a language. Rows
+    without text or language are left out; if none remain, every text's
+    language is unknown.
     """
     labelled = labelled.select(text, language).dropna()
     sizes = {r[0]: r[1] for r in labelled.groupBy(language).count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageFilters.build({})
     part = F.pmod(F.xxhash64(text), F.lit(1_000_000)) / 1_000_000
     wanted = [(F.col(language) == name) & (part < documents / n) if n > documents else F.col(language) == name
               for name, n in sizes.items()]
@@ -134,9 +138,11 @@ def fit_language_filters(labelled: DataFrame, text: str = "text", language: str
 def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
     """Replace the text by ``lang_pred`` and ``score``.
 
-    Null texts and texts without a letter get ``und`` and score 0. Other
-    columns and repeated rows stay as they are.
+    Null texts and texts without a letter get ``und`` and score 0. Columns
+    that had the names of the new ones are replaced; other columns and
+    repeated rows stay as they are.
     """
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches):
@@ -145,8 +151,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "t
             yield with_columns(rows, drop=(text,), lang_pred=pa.array(names, pa.string()),
                                score=pa.array(score))
 
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text]
-    return docs.mapInArrow(run, ", ".join([*kept, "lang_pred string", "score double"]))
+    return docs.mapInArrow(run, schema_with(docs, "lang_pred string, score double", drop=(text,)))
 
 
 def document_languages(spark, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.llm.batches import text_slices, with_columns
+from cellpulse.llm.batches import schema_with, text_slices, with_columns
 
 # Labelled texts that the model is fitted on, at most about this many.
 FIT_DOCUMENTS = 20_000
@@ -222,29 +222,28 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     return ToxicityModel(words, starts, weights[:-1], float(weights[-1]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
-                   keep_text: bool = False) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) to every row.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """Replace the text by ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
-    Null and empty texts are scored like texts without any sign. Other
-    columns and repeated rows stay as they are.
+    Null and empty texts are scored like texts without any sign. Columns that
+    had the names of the new ones are replaced; other columns and repeated
+    rows stay as they are.
     """
+    docs = docs.drop("score", "predicted")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    drop = () if keep_text else (text,)
 
     def run(batches):
         for rows in text_slices(batches, text):
             score = shared.value.score(rows.column(text).to_pylist()).astype(np.float64)
-            yield with_columns(rows, drop=drop, score=pa.array(score),
+            yield with_columns(rows, drop=(text,), score=pa.array(score),
                                predicted=pa.array((score >= 0.5).astype(np.int32)))
 
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in drop]
-    return docs.mapInArrow(run, ", ".join([*kept, "score double", "predicted int"]))
+    return docs.mapInArrow(run, schema_with(docs, "score double, predicted int", drop=(text,)))
 
 
 def document_toxicity(spark, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labels."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = fit_toxicity(docs.join(labels.where(~held_out), "doc_id").select("text", "toxic"))

@@ -17,31 +17,41 @@ from cellpulse.llm.toxicity import fit_toxicity, score_toxicity
 from cellpulse.session import materialize
 
 
+def with_row(docs):
+    """(doc, text): whole rows as one column, so that no column of theirs meets an operator's."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
+
+
 def known_language(spark, docs, folder):
-    """Drop documents without any letter, which no language can be told from."""
-    rows = docs.withColumn("original", F.col("text"))
-    found = identify_languages(rows, fit_language_filters(docs))
-    kept = found.where(F.col("lang_pred") != UNKNOWN).withColumnRenamed("original", "text")
-    return kept.select(*docs.columns)
+    """Drop documents without any letter, which no language can be told from.
+
+    If no document names its language, none is known and all are dropped.
+    """
+    found = identify_languages(with_row(docs), fit_language_filters(docs))
+    return found.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
 
 
 def not_toxic(spark, docs, folder):
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not; those without text stay."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels, "doc_id").select("text", "toxic"))
-    return score_toxicity(docs, model, keep_text=True).where("predicted = 0").select(*docs.columns)
+    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    return score_toxicity(with_row(docs), model).where("predicted = 0").select("doc.*")
 
 
 def one_of_each(spark, docs, folder):
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return keep_first(docs).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows that repeat this id stay, and so do rows without an id.
+    """
+    return keep_first(docs).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def without_secrets(spark, docs, folder):
-    """Replace secrets in the texts by what kind of secret stood there."""
-    found = with_findings(docs, materialize(scan_unseen(docs), "secret-ledger"))
-    clean = found.withColumn("text", redacted(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Replace secrets in the texts by what kind of secret stood there; ``n_chars`` follows."""
+    found = with_findings(with_row(docs), materialize(scan_unseen(docs), "secret-ledger"))
+    clean = found.select("doc.*", redacted(F.col("text"), F.col("spans")).alias("clean text"))
+    changed = {"text": F.col("clean text"), "n_chars": F.length("clean text").cast("long")}
+    return clean.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
 def packed(spark, docs, folder):
