@@ -196,9 +196,18 @@ def read_net_detail(spark: SparkSession, path: str, exact_fields: bool = False,
     return warehouse_net_rows(lines)
 
 
-def read_interest_rows(spark: SparkSession, path: str, on_error: str = "drop") -> DataFrame:
-    """User-first, tab-separated interest lines."""
-    return _finish(parse_interest_lines(_read_lines(spark, path)), INTEREST_FIELDS, on_error)
+def read_interest_rows(spark: SparkSession, path: str, on_error: str = "drop",
+                       any_item: bool = False) -> DataFrame:
+    """User-first, tab-separated interest lines.
+
+    With ``any_item`` a line whose item code is no integer is not a bad line;
+    merging tags needs those too, since it only reads the user and the tag.
+    """
+    parsed = parse_interest_lines(_read_lines(spark, path))
+    if any_item:
+        parsed = parsed.withColumn(
+            "reject_reason", F.when(F.col("user_id").isNull(), F.col("reject_reason")))
+    return _finish(parsed, INTEREST_FIELDS, on_error)
 
 
 def read_traces(spark: SparkSession, path: str) -> DataFrame:

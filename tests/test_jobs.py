@@ -44,6 +44,18 @@ def test_delimited_round_trip(spark, scratch):
     assert sorted(_read_text(f"{scratch}/t")) == ["1\t\\N\t1\ta b", "2\t5\t0\t中文"]
 
 
+def test_dedupe_job_orders_users_and_items(spark, scratch):
+    fields = "\t5\t6\t7\tC\tB"
+    texts = [f"{user}\t{item}\ttool{fields}" for user, item in
+             [(20, "0300"), (3, "0204"), (20, "0204"), (3, "204"), ("x", "0204"), (3, "none"), (20, "0300")]]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)],
+                                  "file_name string, line_no long, line string").repartition(3)
+    counts = jobs.run_dedupe_job(spark, lines, f"{scratch}/items", f"{scratch}/bad")
+    written = [tuple(line.split("\t")[:2]) for line in _read_text(f"{scratch}/items")]
+    assert written == [("3", "0204"), ("20", "0204"), ("20", "0300")]
+    assert counts == {"rejected": 2, "output": 3}
+
+
 def test_usage_job_writes_twenty_bucket_folders(spark, sf001, scratch):
     lines = spark.read.parquet(f"{sf001}/feed_lines.parquet").where(F.col("feed") == "netdata")
     counts = jobs.run_usage_job(spark, lines, f"{scratch}/usage", f"{scratch}/rejected")
@@ -203,9 +215,11 @@ def test_tab_separated_readers(spark, scratch):
 
     lines = f"{scratch}/interest.txt"
     with open(lines, "w", encoding="utf-8") as fh:
-        fh.write("1\t0204\t工具\t5\t6\t7\tC\tB\nx\t0204\t工具\n")
+        fh.write("1\t0204\t工具\t5\t6\t7\tC\tB\nx\t0204\t工具\n1\tnone\t视频\n")
     got = [(r.user_id, r.item_code, r.item_name) for r in readers.read_interest_rows(spark, lines).collect()]
     assert got == [(1, "0204", "工具")]
+    tagged = readers.read_interest_rows(spark, lines, any_item=True).collect()
+    assert [(r.user_id, r.item_name) for r in tagged] == [(1, "工具"), (1, "视频")]
 
     net = f"{scratch}/net.txt"
     with open(net, "w", encoding="utf-8") as fh:
