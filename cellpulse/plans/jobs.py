@@ -17,6 +17,7 @@ from cellpulse.operators import interests as interest_ops
 from cellpulse.operators import mobility as mobility_ops
 from cellpulse.operators import segments as segment_ops
 from cellpulse.operators import usage as usage_ops
+from cellpulse.session import materialize
 from cellpulse.sinks.text import (
     delimited_lines, write_cluster_members, write_delimited, write_lines,
     write_usage_buckets, write_vectors,
@@ -167,9 +168,9 @@ def run_incremental_merge(spark: SparkSession, state_path: str, new_traces: Data
     is complete once that folder exists. Returns the new state as a table.
     """
     state = read_traces(spark, state_path).select("user_id", F.col("payload").alias("text"))
-    merged = mobility_ops.incremental_merge(state, new_traces)
+    merged = materialize(mobility_ops.incremental_merge(state, new_traces), "trajectories")
     write_trajectory_state(merged, out_path)
-    return mobility_ops.merge_trajectories(read_traces(spark, out_path))
+    return merged
 
 
 def run_trajectory_job(spark: SparkSession, traces: DataFrame, cell_sites: DataFrame,
