@@ -28,16 +28,29 @@ CAPACITY = 2048
 SEARCH_STEPS = 2000
 
 
+def best_fit(room: int, sizes: list[int], counts: dict[int, int]) -> tuple[int, list[int]]:
+    """The room that is left and the pieces taken if each time the largest that fits is taken."""
+    taken: list[int] = []
+    top = bisect_right(sizes, room)
+    while top:
+        size = sizes[top - 1]
+        n = min(counts[size], room // size)
+        taken += [size] * n
+        room -= n * size
+        top = min(top - 1, bisect_right(sizes, room))
+    return room, taken
+
+
 def complete_bin(room: int, sizes: list[int], counts: dict[int, int]) -> list[int]:
     """Pieces that fill ``room`` best: branch and bound over undominated fillings.
 
-    ``sizes`` are the lengths at hand in ascending order. The first branch
-    always takes the largest piece that fits (best fit), which gives the
-    incumbent. A branch is cut when it cannot waste less than the incumbent.
+    ``sizes`` are the lengths at hand in ascending order. The incumbent is the
+    best-fit filling, which is complete however many pieces it takes. A branch
+    is cut when it cannot waste less than the incumbent.
     Only fillings to which no further piece could be added are compared, so
     dominated ones never are.
     """
-    best: tuple[int, list[int]] = (room + 1, [])
+    best = best_fit(room, sizes, counts)
     steps = 0
     # (room left, index of the largest length still allowed, pieces taken)
     stack: list = [(room, bisect_right(sizes, room) - 1, ())]

@@ -80,6 +80,11 @@ def test_fewest_sequences():
     assert all(sum(filling) <= 10 for filling, _ in patterns)
 
 
+def test_many_short_pieces_share_sequences():
+    assert sum(times for _, times in packing.pack_lengths({1: 10000})) == 5
+    assert sum(times for _, times in packing.pack_lengths({1: 5000, 30: 10})) == 3
+
+
 def test_token_files_keep_order_and_positions(spark, docs, scratch):
     path = tokenizer_path("word_bpe_49k.json")
     token_files.write_token_files(docs, f"{scratch}/tokens", path, end_id=2)
