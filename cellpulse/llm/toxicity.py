@@ -47,15 +47,17 @@ PATTERNS = {
 
 @dataclass
 class ToxicityModel:
-    """A linear model over which signs a text has; signs are words and word beginnings."""
+    """A linear model over which signs a text has: words, word beginnings and patterns."""
 
     words: dict[str, int]
     stems: dict[str, int]
+    patterns: dict[str, int]
     weights: np.ndarray
     intercept: float
 
     def signs(self, texts: list[str | None]) -> np.ndarray:
-        return find_signs(texts, tuple(self.words.items()), tuple(self.stems.items()), len(self.weights))
+        return find_signs(texts, tuple(self.words.items()), tuple(self.stems.items()), self.patterns,
+                          len(self.weights))
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.signs(texts) @ self.weights + self.intercept)))
@@ -75,13 +77,18 @@ def _automaton(words: tuple, stems: tuple):
     return found
 
 
-def find_signs(texts: list[str | None], words: tuple, stems: tuple, width: int) -> np.ndarray:
-    """Which signs each text has: a word stands alone, a stem begins a word."""
+def find_signs(texts: list[str | None], words: tuple, stems: tuple, patterns: dict[str, int],
+               width: int) -> np.ndarray:
+    """Which signs each text has: a word stands alone, a stem begins a word, a pattern matches anywhere."""
     rows = np.zeros((len(texts), width), np.float32)
     automaton = _automaton(words, stems)
-    for row, text in enumerate(texts if len(automaton) else ()):
+    shapes = [(re.compile(pattern), column) for pattern, column in patterns.items()]
+    for row, text in enumerate(texts):
         text = (text or "").lower()
-        for end, (size, word, stem) in automaton.iter(text):
+        for shape, column in shapes:
+            if shape.search(text):
+                rows[row, column] = 1
+        for end, (size, word, stem) in automaton.iter(text) if len(automaton) else ():
             start = end - size + 1
             if start and text[start - 1].isalpha():
                 continue
@@ -172,7 +179,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
 
     Labels only tell which words may vote. Rows without text or label
     are left out and copies of a text count once. Without toxic examples the
-    word lists alone decide.
+    word lists and patterns alone decide.
     """
     labelled = labelled.select(text, F.col(label).cast("int").alias(label)).dropna()
     part = documents / max(labelled.count(), 1)
@@ -185,41 +192,40 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     stems = sorted({w[:n] for w in learned for n in STEM_LETTERS if len(w) > n})
     words = {w: i for i, w in enumerate([*listed, *learned])}
     starts = {s: len(words) + i for i, s in enumerate(stems)}
-    width = len(words) + len(stems)
-    patterns = [re.compile(p) for p in PATTERNS.values()]
+    patterns = {p: len(words) + len(stems) + i for i, p in enumerate(PATTERNS.values())}
+    width = len(words) + len(stems) + len(patterns)
 
     def look(batches):
         for rows in text_slices(batches, text):
             texts = rows.column(text).to_pylist()
-            found = find_signs(texts, tuple(words.items()), tuple(starts.items()), width).astype(np.uint8)
-            shapes = np.array([[bool(p.search(t.lower())) for p in patterns] for t in texts], np.uint8)
-            packed = np.packbits(np.column_stack([shapes, found]), axis=1)
+            found = find_signs(texts, tuple(words.items()), tuple(starts.items()), patterns, width)
+            packed = np.packbits(found.astype(np.uint8), axis=1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r.tobytes() for r in packed], pa.binary()), rows.column(label)], ["signs", "bad"])
 
     seen = sample.select(text, label).mapInArrow(look, "signs binary, bad int").toPandas()
-    bits = np.frombuffer(b"".join(seen["signs"]), np.uint8).reshape(len(seen), -(-(width + len(patterns)) // 8))
-    bits = np.unpackbits(bits, axis=1)[:, :width + len(patterns)].astype(np.float64)
-    shapes, signs = bits[:, :len(patterns)], bits[:, len(patterns):]
-    # A sign votes only if the texts that have it are toxic too; listed words that are
-    # rare in the sample may stay, those that clean texts use may not.
+    bits = np.frombuffer(b"".join(seen["signs"]), np.uint8).reshape(len(seen), -(-width // 8))
+    signs = np.unpackbits(bits, axis=1)[:, :width].astype(np.float64)
+    # A sign votes only if the texts that have it are toxic too; listed words and patterns
+    # that are rare in the sample may stay, those that clean texts use may not.
     bad, n = signs.T @ seen["bad"].to_numpy(np.float64), signs.sum(axis=0)
     telling = (bad >= LEAST_PART * n) & (surprise(bad, n, base, np.log) > least)
-    telling[:len(listed)] |= bad[:len(listed)] >= LEAST_PART * n[:len(listed)] - 1
+    given = [*range(len(listed)), *patterns.values()]
+    telling[given] |= bad[given] >= LEAST_PART * n[given] - 1
     keep = np.flatnonzero(telling)
     place = {int(i): at for at, i in enumerate(keep)}
     words = {w: place[i] for w, i in words.items() if i in place}
     starts = {s: place[i] for s, i in starts.items() if i in place}
+    patterns = {p: place[i] for p, i in patterns.items() if i in place}
     signs, width = signs[:, keep], len(keep)
     groups = [signs[:, [words[w] for w in lexicon if w in words]].any(axis=1) for lexicon in LEXICONS.values()]
-    single = [i for w, i in {**words, **starts}.items() if w not in listed]
-    shapes = shapes[:, shapes.T @ seen["bad"].to_numpy(np.float64) >= LEAST_PART * shapes.sum(axis=0) - 1]
-    votes = np.column_stack([*groups, shapes, signs[:, single]]).astype(float)
+    single = [i for w, i in [*words.items(), *starts.items(), *patterns.items()] if w not in listed]
+    votes = np.column_stack([*groups, signs[:, single]]).astype(float)
     likely = label_model(votes, base) if len(votes) else np.zeros(0)
     # One made-up text for each sign and some without any keep unseen list words telling.
     extra = np.vstack([np.eye(width), np.zeros((20, width))])
     weights = fit_linear(np.vstack([signs, extra]), np.concatenate([likely, np.full(width, 0.9), np.zeros(20)]))
-    return ToxicityModel(words, starts, weights[:-1], float(weights[-1]))
+    return ToxicityModel(words, starts, patterns, weights[:-1], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

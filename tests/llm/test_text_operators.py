@@ -166,3 +166,13 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_patterns_match_made_up_threats():
     assert re.search(toxicity.PATTERNS["threat"], "i will hurt you")
+
+
+def test_a_pattern_alone_makes_a_text_toxic(spark):
+    # Made-up texts; "zorgle" is an insult that only the labels reveal.
+    rows = [(" ".join(Random(i).choices(WORDS, k=30)) + " zorgle" * (i % 4 == 0), int(i % 4 == 0)) for i in range(300)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    odd = spark.createDataFrame([("I will hurt you",), ("Shut up",), ("f**k",), ("a fox",), (None,)], "text string")
+    for known in (labelled, labelled.where("false")):
+        scored = toxicity.score_toxicity(odd, toxicity.fit_toxicity(known))
+        assert [r.predicted for r in scored.collect()] == [1, 1, 1, 0, 0]
