@@ -80,6 +80,14 @@ def test_fewest_sequences():
     assert all(sum(filling) <= 10 for filling, _ in patterns)
 
 
+def test_other_fillings_are_tried_for_fewer_sequences():
+    counts = {1200: 1, 1100: 1, 1000: 1, 700: 1, 500: 1, 400: 3, 300: 1}
+    assert packing.sequences(packing.pack_lengths(counts)) == 3
+    many = packing.pack_lengths({size: 1000 * n for size, n in counts.items()})
+    assert packing.sequences(many) == 3000
+    assert {size: sum(f.count(size) * n for f, n in many) for size in counts} == {s: 1000 * n for s, n in counts.items()}
+
+
 def test_many_short_pieces_share_sequences():
     assert sum(times for _, times in packing.pack_lengths({1: 10000})) == 5
     assert sum(times for _, times in packing.pack_lengths({1: 5000, 30: 10})) == 3
