@@ -2,7 +2,8 @@
 
 Each language has a Bloom filter of its frequent n-grams. The filters are
 bit-sliced: one table holds, for every hash position, a mask with one bit for
-each language, so two reads tell all languages that contain an n-gram. The
+each language, so two reads tell all languages that contain an n-gram. Beyond 64
+languages a mask has several words. The
 language with the largest share of the text's n-grams, less the share that its
 filter would claim by chance, is the answer.
 """
@@ -57,7 +58,10 @@ def _positions(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """Bit-sliced filters; ``chance`` is each filter's share of false answers."""
+    """Bit-sliced filters; ``chance`` is each filter's share of false answers.
+
+    ``table`` has one row for each word of the masks.
+    """
 
     languages: list[str]
     table: np.ndarray
@@ -66,14 +70,14 @@ class LanguageFilters:
     @classmethod
     def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilters:
         languages = sorted(grams)
-        if len(languages) > 64:
-            raise ValueError("at most 64 languages fit in one mask")
         kind = np.uint8 if len(languages) <= 8 else np.uint64
-        table = np.zeros(1 << TABLE_BITS, kind)
-        for bit, language in enumerate(languages):
+        table = np.zeros((-(-len(languages) // 64), 1 << TABLE_BITS), kind)
+        filled = []
+        for i, language in enumerate(languages):
+            word, bit = table[i // 64], kind(1 << i % 64)
             for at in _positions(grams[language]):
-                table[at] |= kind(1 << bit)
-        filled = [np.count_nonzero(table & kind(1 << bit)) / len(table) for bit in range(len(languages))]
+                word[at] |= bit
+            filled.append(np.count_nonzero(word & bit) / len(word))
         return cls(languages, table, np.array(filled) ** len(HASHES))
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -81,12 +85,14 @@ class LanguageFilters:
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         grams, owner = ngrams(texts)
-        masks = np.bitwise_and(*(self.table[at] for at in _positions(grams)))
+        places = _positions(grams)
         total = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
         shares = np.empty((len(texts), len(self.languages)))
-        for bit in range(len(self.languages)):
-            hits = np.bincount(owner, masks >> masks.dtype.type(bit) & masks.dtype.type(1), len(texts))
-            shares[:, bit] = (hits / total - self.chance[bit]) / (1 - self.chance[bit])
+        for i in range(len(self.languages)):
+            if i % 64 == 0:
+                masks = np.bitwise_and(*(self.table[i // 64][at] for at in places))
+            hits = np.bincount(owner, masks >> masks.dtype.type(i % 64) & masks.dtype.type(1), len(texts))
+            shares[:, i] = (hits / total - self.chance[i]) / (1 - self.chance[i])
         shares = np.maximum(shares, 0)
         best = shares.argmax(axis=1)
         score = shares[np.arange(len(texts)), best] / np.maximum(shares.sum(axis=1), 1e-12)

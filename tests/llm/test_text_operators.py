@@ -159,6 +159,16 @@ def test_language_of_unseen_texts(spark):
     assert {(r.lang_pred, r.score) for r in language.identify_languages(odd, filters).collect()} == {("und", 0.0)}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # Made-up languages, each with words of its own.
+    said = {f"l{i:02}": [" ".join("".join(Random(f"{i} {w}").choices("abcdefghijklmnop", k=6))
+                                  for w in Random(d).choices(range(20), k=30)) for d in range(4)] for i in range(70)}
+    rows = [(text, name) for name, texts in said.items() for text in texts]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    found = language.identify_languages(labelled, language.fit_language_filters(labelled)).collect()
+    assert len(found) == 280 and all(r.lang == r.lang_pred for r in found)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts; "zorgle" is an insult that only the labels reveal.
     ends = {0: " you zorgle", 1: " idiot!"}
