@@ -31,6 +31,10 @@ FIT_DOCUMENTS = 3000
 # and not much less than in the language where it is most frequent.
 LEAST_SHARE = 2e-5
 LEAST_OF_MOST = 0.3
+# A text with at least this many n-grams is in none of the languages if each of
+# them claims less than this share. Texts in one of them have far more than a tenth.
+ENOUGH_NGRAMS = 20
+LEAST_CLAIM = 0.02
 
 # ASCII bytes other than letters read as a space; all other bytes are letters.
 _FOLD = np.array([b if chr(b).isalpha() or b > 127 else 32 for b in range(256)], np.uint8)
@@ -52,6 +56,10 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside], owner[1:-2][inside]
 
 
+def has_letters(texts: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+
+
 def _positions(grams: np.ndarray) -> list[np.ndarray]:
     return [(grams * np.uint32(h)) >> np.uint32(32 - TABLE_BITS) for h in HASHES]
 
@@ -80,26 +88,38 @@ class LanguageFilters:
             filled.append(np.count_nonzero(word & bit) / len(word))
         return cls(languages, table, np.array(filled) ** len(HASHES))
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text and its part of all languages' claims (0 to 1)."""
-        if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+    def claims(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The share of each text's n-grams that each language claims, and how many there are."""
         grams, owner = ngrams(texts)
         places = _positions(grams)
-        total = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
+        number = np.bincount(owner, minlength=len(texts))
+        total = np.maximum(number, 1)
         shares = np.empty((len(texts), len(self.languages)))
         for i in range(len(self.languages)):
             if i % 64 == 0:
                 masks = np.bitwise_and(*(self.table[i // 64][at] for at in places))
             hits = np.bincount(owner, masks >> masks.dtype.type(i % 64) & masks.dtype.type(1), len(texts))
             shares[:, i] = (hits / total - self.chance[i]) / (1 - self.chance[i])
-        shares = np.maximum(shares, 0)
+        return np.maximum(shares, 0), number
+
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The language of each text and its part of all languages' claims (0 to 1)."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        shares, _ = self.claims(texts)
         best = shares.argmax(axis=1)
         score = shares[np.arange(len(texts)), best] / np.maximum(shares.sum(axis=1), 1e-12)
-        letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        letters = has_letters(texts)
         names = [self.languages[b] if known else UNKNOWN for b, known in zip(best.tolist(), letters)]
         return names, np.where(letters, score, 0.0)
 
+    def recognise(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text has letters and may be in one of the languages, if there are any."""
+        if not self.languages:
+            return has_letters(texts)
+        shares, number = self.claims(texts)
+        return has_letters(texts) & ((number < ENOUGH_NGRAMS) | (shares.max(axis=1) >= LEAST_CLAIM))
+
 
 def fit_language_filters(labelled: DataFrame, text: str = "text", language: str = "lang",
                          documents: int = FIT_DOCUMENTS) -> LanguageFilters:
@@ -160,6 +180,22 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "t
     return docs.mapInArrow(run, schema_with(docs, "lang_pred string, score double", drop=(text,)))
 
 
+def recognise_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
+    """Replace the text by ``recognised``: whether it may be in one of the filters' languages.
+
+    Texts without a letter are not. Short texts with letters are, and so are all
+    texts with letters if the filters know no language.
+    """
+    docs = docs.drop("recognised")
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+
+    def run(batches):
+        for rows in text_slices(batches, text):
+            yield with_columns(rows, drop=(text,), recognised=pa.array(shared.value.recognise(rows.column(text))))
+
+    return docs.mapInArrow(run, schema_with(docs, "recognised boolean", drop=(text,)))
+
+
 def document_languages(spark, folder: str) -> DataFrame:
     """The predicted language of every document, learned from three quarters of the labels."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

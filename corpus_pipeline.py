@@ -8,7 +8,7 @@ and what remains is packed into sequences of 2048 tokens.
 
 from pyspark.sql import functions as F
 
-from cellpulse.llm.language import UNKNOWN, fit_language_filters, identify_languages
+from cellpulse.llm.language import fit_language_filters, recognise_languages
 from cellpulse.llm.packing import pack_documents
 from cellpulse.llm.secrets import redacted, scan_unseen, with_findings
 from cellpulse.llm.simhash import keep_first
@@ -23,12 +23,12 @@ def with_row(docs):
 
 
 def known_language(spark, docs, folder):
-    """Drop documents without any letter, which no language can be told from.
+    """Drop documents without any letter and those in none of the languages that documents name.
 
-    If no document names its language, none is known and all are dropped.
+    If no document names its language, all with letters stay.
     """
-    found = identify_languages(with_row(docs), fit_language_filters(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    found = recognise_languages(with_row(docs), fit_language_filters(docs))
+    return found.where("recognised").select("doc.*")
 
 
 def not_toxic(spark, docs, folder):

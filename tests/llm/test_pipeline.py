@@ -47,3 +47,17 @@ def test_stages_keep_columns_and_clean_documents(spark, folder):
 
 def test_empty_table(spark, folder):
     assert corpus_pipeline.run(spark, folder([])).count() == 0
+
+
+def test_language_stage_without_named_languages(spark, folder):
+    path = folder([_row(1, _text(1), None), _row(2, "12 34 !!", None), _row(3, None, None)])
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, path).collect()] == [1]
+
+
+def test_language_stage_drops_texts_in_no_named_language(spark, folder):
+    # Made-up texts; the second is Chinese, which no document names.
+    chinese = "\u4eca\u5929\u5929\u6c14\u5f88\u597d"
+    path = folder([_row(1, _text(1)), _row(2, chinese * 9, None), _row(3, chinese[-1], None)])
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, path).collect()) == [1, 3]
