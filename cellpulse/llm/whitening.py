@@ -25,6 +25,8 @@ DIRECTIONS = 16
 # A deviation below this part of the largest one counts as none.
 NO_DEVIATION = 1e-7
 CONVERGED = 1e-13
+# Tasks that add up the matrices of all others.
+SUMS = 8
 
 
 @dataclass
@@ -62,20 +64,28 @@ def matrix(vectors: pa.Array, dims: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
 
 
-def summed(rows: DataFrame, column: str, part, shape: tuple, kind: str = "double") -> np.ndarray:
-    """``part`` of all vectors, added up over batches and tasks on the cluster."""
-    dims = shape[0]
+def summed(rows: DataFrame, column: str, part, shape: tuple, kind: type = np.float64) -> np.ndarray:
+    """``part`` of all vectors, added up on the cluster.
 
-    def run(batches):
-        total = np.zeros(shape, np.int64 if kind == "long" else np.float64)
+    Each task hands on one matrix. A few more tasks add those up, so that the
+    driver gets ``SUMS`` matrices at most, however many tasks there were.
+    """
+    def add(batches):
+        total = np.zeros(shape, kind)
         for batch in batches:
             if batch.num_rows:
-                total += part(matrix(batch.column(0), dims))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "value"])
+                total += part(matrix(batch.column(0), shape[0]))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    def together(batches):
+        total = np.zeros(shape, kind)
+        for batch in batches:
+            for held in batch.column(0).to_pylist():
+                total += np.frombuffer(held, kind).reshape(shape)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
-    added = rows.select(column).mapInArrow(run, f"at long, value {kind}").groupBy("at").agg(F.sum("value"))
-    values = sorted(added.collect())
-    return np.array([v for _, v in values]).reshape(shape) if values else np.zeros(shape)
+    parts = rows.select(column).mapInArrow(add, "total binary").repartition(SUMS).mapInArrow(together, "total binary")
+    return sum((np.frombuffer(r.total, kind).reshape(shape) for r in parts.collect()), np.zeros(shape, kind))
 
 
 def products(rows: DataFrame, column: str, centred, known: np.ndarray, new: np.ndarray):
@@ -166,8 +176,8 @@ def fit_whitening(vectors: DataFrame, column: str = "embedding", components: int
     rows = materialize(good.where(F.size("vector") == dims).distinct(), "vectors")
     n = rows.count()
     whole = rows.schema["vector"].dataType.elementType.typeName() in ("byte", "short", "integer", "long")
-    sums = summed(rows, "vector", lambda x: x.sum(axis=0, dtype=np.int64 if whole else np.float64), (dims,),
-                  "long" if whole else "double")
+    kind = np.int64 if whole else np.float64
+    sums = summed(rows, "vector", lambda x: x.sum(axis=0, dtype=kind), (dims,), kind)
     base = sums // n if whole else sums / n
     rest = (sums - base * n) / n
     model = Whitening(n, sums, base, rest, np.zeros((dims, 0)), np.zeros(0), np.zeros(0))
