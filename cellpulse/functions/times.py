@@ -36,6 +36,15 @@ def utc_hour(ms) -> Column:
                                 F.lit(0), F.lit(0))
 
 
+def ntz_from_ms(ms) -> Column:
+    """The UTC second of an epoch-millisecond stamp, as TIMESTAMP_NTZ."""
+    ms = _col(ms)
+    day = utc_day(ms)
+    second = F.pmod(F.floor(ms / F.lit(1000)), F.lit(86400)).cast("int")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), F.floor(second / 3600).cast("int"),
+                                F.floor(second % 3600 / 60).cast("int"), second % 60)
+
+
 def ntz_hour(ts) -> Column:
     """A TIMESTAMP_NTZ truncated to its hour, without any time-zone step."""
     ts = _col(ts)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import great_circle_km, round_half_up_4, travel_mode
-from cellpulse.functions.times import format_ntz, ntz_hour, ntz_seconds, packed_moves
+from cellpulse.functions.times import format_ntz, ntz_from_ms, ntz_hour, ntz_seconds, packed_moves
 from cellpulse.operators.common import sized_broadcast
 
 MOVE_COLUMNS = ["user_id", "move_time", "from_site", "to_site"]
@@ -128,16 +128,16 @@ def with_next_move(moves: DataFrame, carry: list) -> DataFrame:
             .drop("_next_bucket"))
 
 
-def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = True,
-                     sites: DataFrame | None = None,
-                     bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Travel modes from typed moves (before the one-per-second rule is applied).
+def annotated_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = True,
+                    sites: DataFrame | None = None, bucket_seconds: int = DAY_SECONDS,
+                    carry: tuple = ("distance_km",)) -> DataFrame:
+    """Typed moves with distance, dwell, speed and mode, their ``_bucket`` and ``_next`` move.
 
     Moves are shuffled once, by (user, time bucket); the de-duplication, the
     window and the hand-over to the next bucket all reuse that partitioning.
     Narrower buckets spread a very active user over more tasks at the cost
     of a larger hand-over table. ``sites`` may pass an already built
-    :func:`site_lookup` table.
+    :func:`site_lookup` table. ``_next`` holds the ``carry`` columns, the distance among them.
     """
     raw = (moves.select(*MOVE_COLUMNS).withColumn("_bucket", _bucket(bucket_seconds))
            .where(F.col("user_id").isNotNull() & F.col("_bucket").isNotNull()))
@@ -146,13 +146,19 @@ def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = T
     if sites is None:
         sites = site_lookup(cell_sites)
     with_dist = move_distance(kept, sites, whole_km=whole_km, bound_from=cell_sites)
-    with_next = with_next_move(with_dist, ["distance_km"])
+    with_next = with_next_move(with_dist, list(carry))
     stay = ntz_seconds(F.col("_next.t")) - ntz_seconds(F.col("move_time"))
     speed = F.col("_next.distance_km") * 3600 / F.col("stay_sec")
     return (with_next.withColumn("stay_sec", stay.cast("bigint"))
             .withColumn("speed_kmh", speed.cast("double"))
-            .withColumn("travel_mode", travel_mode(F.col("speed_kmh")))
-            .select(*MODE_COLUMNS))
+            .withColumn("travel_mode", travel_mode(F.col("speed_kmh"))))
+
+
+def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = True,
+                     sites: DataFrame | None = None,
+                     bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Travel modes from typed moves (before the one-per-second rule is applied)."""
+    return annotated_moves(moves, cell_sites, whole_km, sites, bucket_seconds).select(*MODE_COLUMNS)
 
 
 def travel_modes(traces: DataFrame, cell_sites: DataFrame, whole_km: bool = True,
@@ -267,3 +273,81 @@ def incremental_merge(state: DataFrame, new_traces: DataFrame) -> DataFrame:
     """
     return merge_trajectories(state_as_traces(state).unionByName(
         new_traces.select("user_id", "payload")))
+
+
+def user_trips(traces: DataFrame, cell_sites: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Trips: unbroken runs of legs on which the user did not stay.
+
+    A leg leads from one kept move to the next and has the mode that
+    :func:`travel_modes` gives to the first of them. Runs are gathered within
+    each (user, time bucket). Legs with equally many stays before them, counted
+    over the user's whole history, are one trip, which joins the runs that touch
+    at the border of two buckets.
+    """
+    moves = annotated_moves(valid_moves(explode_moves(traces)), cell_sites, bucket_seconds=bucket_seconds,
+                            carry=("from_site", "to_site", "distance_km"))
+    stay = (F.col("mode") == "stay").cast("bigint")
+    legs = moves.where(F.col("_next").isNotNull()).select(
+        "user_id", "_bucket", F.col("move_time").alias("start_time"), F.col("_next.t").alias("end_time"),
+        F.col("_next.from_site").alias("from_site"), F.col("_next.to_site").alias("to_site"),
+        F.col("_next.distance_km").alias("distance_km"), F.col("travel_mode").alias("mode"))
+    order = Window.partitionBy("user_id", "_bucket").orderBy("start_time")
+    legs = legs.withColumn("_stays", F.sum(stay).over(order))
+    runs = legs.groupBy("user_id", "_bucket", "_stays").agg(
+        F.min(F.when(stay == 0, F.struct("start_time", "from_site"))).alias("first"),
+        F.max(F.when(stay == 0, F.struct("end_time", "to_site"))).alias("last"),
+        F.count_if(stay == 0).alias("legs"), F.sum(F.when(stay == 0, F.col("distance_km"))).alias("distance_km"),
+        F.array_sort(F.collect_list(F.when(stay == 0, F.struct("start_time", "mode")))).alias("modes"))
+    stays = runs.groupBy("user_id", "_bucket").agg(F.max("_stays").alias("_n"))
+    earlier = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    stays = stays.select("user_id", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
+    trips = (runs.where("legs > 0").join(stays, ["user_id", "_bucket"])
+             .groupBy("user_id", (F.col("_earlier") + F.col("_stays")).alias("_trip"))
+             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("legs").alias("legs"),
+                  F.sum("distance_km").alias("distance_km"),
+                  F.flatten(F.array_sort(F.collect_list("modes"))).alias("modes")))
+    return trips.select("user_id", "first.start_time", "last.end_time", "first.from_site", "last.to_site",
+                        "legs", "distance_km", F.transform("modes", lambda m: m["mode"]).alias("modes"))
+
+
+def phone_sightings(calls: DataFrame, texts: DataFrame) -> DataFrame:
+    """(user_id, move_time, cell): who was seen where, to the second, by calls and messages.
+
+    A call is seen from both ends. A sighting without user, cell or time is
+    left out; the other end of its call stays.
+    """
+    ends = F.array(
+        F.struct(F.col("from_id").alias("user_id"), F.col("call_time").alias("ms"),
+                 F.col("send_location").cast("string").alias("cell")),
+        F.struct(F.col("to_id").alias("user_id"), F.col("call_time").alias("ms"),
+                 F.col("receive_location").cast("string").alias("cell")))
+    seen = calls.select(F.inline(ends)).union(
+        texts.select("user_id", F.col("text_time").alias("ms"), F.col("location").alias("cell")))
+    return (seen.where("user_id is not null and ms is not null and cell is not null")
+            .select("user_id", ntz_from_ms("ms").alias("move_time"), "cell"))
+
+
+def phone_traces(calls: DataFrame, texts: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Moves between the cells at which calls and messages saw each user.
+
+    Of a user's sightings in one second the smallest cell counts. Each one but
+    the first is a move from the cell of the one before, however long ago that
+    was. Sightings are shuffled once, by (user, time bucket).
+    """
+    seen = phone_sightings(calls, texts).withColumn("_bucket", _bucket(bucket_seconds))
+    kept = (seen.repartition("user_id", "_bucket").groupBy("user_id", "_bucket", "move_time")
+            .agg(F.min("cell").alias("cell")))
+    moves = with_next_move(kept, ["cell"]).where(F.col("_next").isNotNull())
+    return moves.select("user_id", F.col("_next.t").alias("move_time"), F.col("cell").alias("from_site"),
+                        F.col("_next.cell").alias("to_site"))
+
+
+def trace_lines(moves: DataFrame) -> DataFrame:
+    """(user_id, payload): moves packed into trace lines, one for each user and day.
+
+    Site ids must not hold commas, tabs or line breaks, which trace lines use between fields.
+    """
+    packed = F.struct("move_time", move_text().alias("text"))
+    lines = moves.groupBy("user_id", F.to_date("move_time").alias("day")).agg(
+        F.array_sort(F.collect_list(packed)).alias("moves"))
+    return lines.select("user_id", F.array_join(F.transform("moves", lambda m: m["text"]), ",").alias("payload"))

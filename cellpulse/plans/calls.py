@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.operators import calls as ops
+from cellpulse.operators import network
 from cellpulse.sources.lines import parse_call_lines
 from cellpulse.sources.tables import read_feed, read_table
 
@@ -69,6 +70,11 @@ def clean_call_records(spark: SparkSession, folder: str) -> DataFrame:
     return clean
 
 
+def caller_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How central each number is in the call network."""
+    return network.caller_influence(_calls(spark, folder))
+
+
 # ------------------------------------------------------------------ SQL oracles
 
 _COMPLETE_CALLS = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpulse.operators import affinity
 from cellpulse.operators import interests as ops
 from cellpulse.sources.lines import parse_interest_lines
 from cellpulse.sources.tables import read_feed, read_table
@@ -58,6 +59,11 @@ def merge_interest_tags_substring(spark: SparkSession, folder: str) -> DataFrame
     return ops.merge_interest_tags_substring(_tag_rows(spark, folder))
 
 
+def item_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of content items and the users they share."""
+    return affinity.item_affinity(_net(spark, folder))
+
+
 # ------------------------------------------------------------------ SQL oracles
 
 def _int(expr: str, typ: str) -> str:
@@ -119,3 +125,17 @@ SELECT user_id,
        AS tags
 FROM g
 """
+
+_USER_ITEMS = f"""
+SELECT DISTINCT user_id, {_int('item_code', 'INTEGER')} AS item FROM net_detail
+WHERE user_id IS NOT NULL AND {_int('item_code', 'INTEGER')} IS NOT NULL"""
+
+ITEM_AFFINITY_SQL = f"""
+WITH u AS ({_USER_ITEMS}),
+n AS (SELECT item, COUNT(*) AS users FROM u GROUP BY item),
+p AS (SELECT a.item AS item_a, b.item AS item_b, COUNT(*) AS users_both
+      FROM u a JOIN u b ON a.user_id = b.user_id AND a.item < b.item GROUP BY 1, 2)
+SELECT item_a, item_b, a.users AS users_a, b.users AS users_b, users_both,
+       users_both / (a.users + b.users - users_both) AS overlap
+FROM p JOIN n a ON a.item = item_a JOIN n b ON b.item = item_b
+"""

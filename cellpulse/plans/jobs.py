@@ -184,6 +184,16 @@ def run_trajectory_job(spark: SparkSession, traces: DataFrame, cell_sites: DataF
     return _count(spark, out_path, "text")
 
 
+def run_phone_trace_job(calls: DataFrame, texts: DataFrame, out_path: str) -> DataFrame:
+    """Moves seen by calls and messages, written as trace lines that the trace jobs read.
+
+    Returns the moves as a table.
+    """
+    moves = materialize(mobility_ops.phone_traces(calls, texts), "phone-moves")
+    write_delimited(mobility_ops.trace_lines(moves), out_path, null_text=None)
+    return moves
+
+
 # ------------------------------------------------------------------- segments
 
 def run_segmentation(spark: SparkSession, net: DataFrame, dictionary: DataFrame, out_root: str,
@@ -213,4 +223,4 @@ def run_segmentation(spark: SparkSession, net: DataFrame, dictionary: DataFrame,
 __all__ = ["run_call_detail_job", "run_call_text_job", "run_clean_calls_job", "run_usage_job",
            "load_net_detail_files", "declare_spending_view", "export_user_interest", "run_dedupe_job",
            "write_interest_tags", "write_trajectory_state", "run_incremental_merge",
-           "run_trajectory_job", "run_segmentation", "delimited_lines", "write_lines"]
+           "run_trajectory_job", "run_phone_trace_job", "run_segmentation", "delimited_lines", "write_lines"]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellpulse.operators import mobility as ops
+from cellpulse.plans.jobs import run_phone_trace_job
+from cellpulse.session import scratch_path
 from cellpulse.sources.tables import read_table
 
 
@@ -60,6 +62,17 @@ def mode_share_daily(spark: SparkSession, folder: str) -> DataFrame:
     return ops.mode_share_daily(travel_modes(spark, folder))
 
 
+def user_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's trips: when, from where to where, how far and by which modes."""
+    return ops.user_trips(_traces(spark, folder), _sites(spark, folder))
+
+
+def phone_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves of all subscribers that calls and messages saw, also written as trace lines."""
+    return run_phone_trace_job(read_table(spark, folder, "call_record"), read_table(spark, folder, "text_detail"),
+                               scratch_path(spark, "phone-traces"))
+
+
 # ------------------------------------------------------------------ SQL oracles
 
 # Moves: payload split on ',', pieces on tabs; the time must be
@@ -196,3 +209,29 @@ SELECT CAST(move_time AS DATE) AS day, travel_mode, COUNT(*) AS moves,
        COUNT(DISTINCT user_id) AS users
 FROM ({TRAVEL_MODES_SQL}) m WHERE travel_mode IS NOT NULL GROUP BY 1, 2
 """
+
+USER_TRIPS_SQL = f"""
+WITH m AS ({TRAVEL_MODES_SQL}),
+l AS (SELECT user_id, move_time AS end_time, from_site, to_site, distance_km,
+             LAG(move_time) OVER w AS start_time, LAG(travel_mode) OVER w AS mode
+      FROM m WINDOW w AS (PARTITION BY user_id ORDER BY move_time)),
+g AS (SELECT *, COUNT(*) FILTER (WHERE mode = 'stay') OVER (PARTITION BY user_id ORDER BY end_time) AS trip
+      FROM l WHERE start_time IS NOT NULL)
+SELECT user_id, MIN(start_time) AS start_time, MAX(end_time) AS end_time,
+       arg_min(from_site, start_time) AS from_site, arg_max(to_site, end_time) AS to_site,
+       COUNT(*) AS legs, SUM(distance_km) AS distance_km, list(mode ORDER BY start_time) AS modes
+FROM g WHERE mode <> 'stay' GROUP BY user_id, trip
+"""
+
+PHONE_TRACES_SQL = """
+WITH s AS (
+  SELECT from_id AS user_id, call_time AS ms, CAST(send_location AS VARCHAR) AS cell FROM call_record
+  UNION ALL SELECT to_id, call_time, CAST(receive_location AS VARCHAR) FROM call_record
+  UNION ALL SELECT user_id, text_time, location FROM text_detail),
+t AS (SELECT user_id, make_timestamp(CAST(floor(ms / 1000) AS BIGINT) * 1000000) AS move_time,
+             MIN(cell COLLATE "C") AS cell
+      FROM s WHERE user_id IS NOT NULL AND ms IS NOT NULL AND cell IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT user_id, move_time, LAG(cell) OVER (PARTITION BY user_id ORDER BY move_time) AS from_site,
+             cell AS to_site FROM t)
+SELECT * FROM p WHERE from_site IS NOT NULL
+"""

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellpulse.operators import mobility as ops
+from cellpulse.plans.jobs import run_phone_trace_job
+from cellpulse.sources.lines import read_traces
 
 SITES = [("A", 116.0, 40.0, 0), ("B", 116.0, 40.1, 1), ("C", 116.0, 40.105, 2),
          ("D", 116.0, 41.0, 3), ("A", 0.0, 0.0, -1)]
@@ -137,3 +139,30 @@ def test_bucket_width_does_not_change_the_result(spark, odd, bucket_seconds):
     a = ops.travel_modes(traces, sites)
     b = ops.travel_modes(traces, sites, bucket_seconds=bucket_seconds)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_trips_over_midnight_are_whole(spark):
+    sites = [("A", 0.0, 0.0, 0), ("B", 0.5, 0.0, 1), ("C", 1.0, 0.0, 2)]
+    moves = ["2026-03-01 22:00:00\tA\tA", "2026-03-01 23:30:00\tA\tB", "2026-03-02 00:30:00\tB\tC",
+             "2026-03-04 00:30:00\tC\tC", "2026-03-04 02:00:00\tC\tB"]
+    traces = spark.createDataFrame([(1, ",".join(moves)), (2, "2026-03-01 22:00:00\tA\tA")], "user_id long, payload string")
+    cells = spark.createDataFrame(sites, "site_id string, lng double, lat double, line_no int")
+    for seconds in (600, 86_400, 10 ** 7):
+        trips = sorted(ops.user_trips(traces, cells, bucket_seconds=seconds).collect())
+        assert [(r.user_id, str(r.start_time), str(r.end_time), r.from_site, r.to_site, r.legs) for r in trips] == [
+            (1, "2026-03-01 22:00:00", "2026-03-02 00:30:00", "A", "C", 2),
+            (1, "2026-03-04 00:30:00", "2026-03-04 02:00:00", "C", "B", 1)]
+
+
+def test_leg_totals_match_the_travel_modes(spark, sf001):
+    traces, sites = spark.read.parquet(f"{sf001}/traces.parquet"), spark.read.parquet(f"{sf001}/cell_sites.parquet")
+    legs = ops.user_trips(traces, sites).agg(F.sum("legs")).first()[0]
+    assert legs == ops.travel_modes(traces, sites).where("travel_mode <> 'stay'").count()
+
+
+def test_phone_traces_are_read_back_by_the_trace_jobs(spark, odd, scratch):
+    moves = run_phone_trace_job(spark.read.parquet(f"{odd}/call_record.parquet"),
+                                spark.read.parquet(f"{odd}/text_detail.parquet"), f"{scratch}/traces")
+    back = ops.trace_moves(read_traces(spark, f"{scratch}/traces"))
+    assert moves.count() > 0
+    assert moves.exceptAll(back).count() == back.exceptAll(moves).count() == 0
