@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellpulse.functions.text import parse_int
 from cellpulse.operators.common import smallest_by, unpack_smallest, with_position
 
 # The catch-all interest tag ("other"), removed from tag lists.
@@ -102,3 +103,20 @@ def merge_interest_tags_substring(rows: DataFrame, exclude=(CATCH_ALL_TAG,)) ->
         .when(F.instr(acc, t) > 0, acc)
         .otherwise(F.concat(acc, F.lit(","), t)))
     return rows.groupBy("user_id").agg(F.coalesce(folded, F.lit("")).alias("tags"))
+
+
+def one_row_per_item(usage: DataFrame) -> DataFrame:
+    """(user_id, item, item_code, item_name): the smallest code and name that a user has for an item.
+
+    Items are compared as numbers; rows without a user or such a number are left out.
+    """
+    rows = usage.select("user_id", parse_int("item_code").alias("item"), "item_code", "item_name")
+    rows = rows.where("user_id is not null and item is not null")
+    return (rows.groupBy("user_id", "item").agg(F.min(F.struct("item_code", "item_name")).alias("_m"))
+            .select("user_id", "item", "_m.item_code", "_m.item_name"))
+
+
+def interest_library(rows: DataFrame, exclude=(CATCH_ALL_TAG,)) -> DataFrame:
+    """Per user: the number of items and the distinct tags, sorted and joined with ','."""
+    tags = F.array_join(F.array_sort(F.collect_set(_kept_tag(exclude))), ",")
+    return rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("items"), tags.alias("tags"))

@@ -126,3 +126,22 @@ def vip_usage_summary(net: DataFrame, profiles: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("users"),
                  F.sum("rows").cast("bigint").alias("rows"),
                  F.coalesce(F.sum("flow"), F.lit(0)).cast("bigint").alias("total_flow")))
+
+
+DAY_FOLDER = r"(?:^|/)day=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+
+
+def usage_by_day(usage: DataFrame) -> DataFrame:
+    """Per day folder of the loaded files: lines, users, users without an earlier line, and traffic.
+
+    Lines outside a day folder count as a last day of their own, null. Lines are
+    summed per day and user first, so neither a long day nor a heavy user is one task.
+    """
+    day = F.regexp_extract("file_name", DAY_FOLDER, 1).try_cast("date")
+    seen = usage.groupBy(day.alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_flow").alias("flow"))
+    first = F.row_number().over(Window.partitionBy("user_id").orderBy(F.asc_nulls_last("day"))) == 1
+    return seen.withColumn("first", first).groupBy("day").agg(
+        F.sum("rows").alias("rows"), F.count("user_id").alias("users"),
+        F.count_if(F.col("first") & F.col("user_id").isNotNull()).alias("new_users"),
+        F.coalesce(F.sum("flow"), F.lit(0)).cast("bigint").alias("total_flow"))

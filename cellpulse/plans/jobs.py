@@ -23,9 +23,8 @@ from cellpulse.sinks.text import (
     write_usage_buckets, write_vectors,
 )
 from cellpulse.sources.lines import (
-    parse_call_lines, parse_interest_lines, parse_net_lines, read_traces, warehouse_net_rows,
+    parse_call_lines, parse_interest_lines, parse_net_lines, read_traces,
 )
-from cellpulse.streaming.upsert import VERSION_COL, committed_attempts, read_versions, versioned_writer
 
 
 def _count(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
@@ -87,28 +86,6 @@ def run_usage_job(spark: SparkSession, lines: DataFrame, out_path: str,
             "output": _count(spark, out_path, "text")}
 
 
-def load_net_detail_files(spark: SparkSession, lines: DataFrame, table_path: str,
-                          view: str = "net_detail") -> DataFrame:
-    """Append raw usage files to the typed usage table, each file exactly once.
-
-    Every load is written whole and then recorded as finished. Files of
-    finished loads are left out, so a rerun after a stop loads what is
-    missing, also files that a broken load had written in part. The table is
-    declared as ``view`` for SQL and returned.
-    """
-    rows = warehouse_net_rows(lines)
-    done = committed_attempts(spark, table_path)
-    number = 0
-    if done is not None:
-        number = done.agg(F.max(VERSION_COL)).first()[0] + 1
-        loaded = read_versions(spark, table_path).select("file_name").distinct()
-        rows = rows.join(loaded, "file_name", "left_anti")
-    versioned_writer(table_path)(rows, number)
-    table = read_versions(spark, table_path).drop(VERSION_COL)
-    table.createOrReplaceTempView(view)
-    return table
-
-
 def declare_spending_view(spark: SparkSession, consume: DataFrame,
                           name: str = "user_consume_detail") -> DataFrame:
     """Declare the decoded spending table as a view over the raw text rows.
@@ -221,6 +198,6 @@ def run_segmentation(spark: SparkSession, net: DataFrame, dictionary: DataFrame,
 
 
 __all__ = ["run_call_detail_job", "run_call_text_job", "run_clean_calls_job", "run_usage_job",
-           "load_net_detail_files", "declare_spending_view", "export_user_interest", "run_dedupe_job",
+           "declare_spending_view", "export_user_interest", "run_dedupe_job",
            "write_interest_tags", "write_trajectory_state", "run_incremental_merge",
            "run_trajectory_job", "run_phone_trace_job", "run_segmentation", "delimited_lines", "write_lines"]

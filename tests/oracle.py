@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["call_record", "net_detail", "feed_lines", "text_detail", "consume_detail",
-          "user_base", "traces", "cell_sites", "item_dictionary"]
+          "user_base", "traces", "cell_sites", "item_dictionary", "usage_files"]
 
 
 def duckdb_rows(folder: str, sql: str):

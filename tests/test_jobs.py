@@ -9,7 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cellpulse.operators.usage import usage_by_day
 from cellpulse.plans import jobs
+from cellpulse.plans.warehouse import load_usage_files
 from cellpulse.sinks.text import write_cluster_members
 from cellpulse.sources.lines import warehouse_net_rows
 from cellpulse.sinks.text import write_delimited
@@ -71,17 +73,34 @@ def test_usage_job_writes_twenty_bucket_folders(spark, sf001, scratch):
 def test_net_table_loads_each_file_once(spark, odd, scratch):
     lines = spark.read.parquet(f"{odd}/feed_lines.parquet").where(F.col("feed") == "netdata")
     table = f"{scratch}/net_table"
-    first = jobs.load_net_detail_files(spark, lines, table).count()
-    assert jobs.load_net_detail_files(spark, lines, table).count() == first == lines.count()
-    assert spark.sql("select count(*) from net_detail").first()[0] == first
+    first = load_usage_files(spark, lines, table).count()
+    assert load_usage_files(spark, lines, table).count() == first == lines.count()
+    assert spark.newSession().sql("select count(*) from net_detail").first()[0] == first
 
 
 def test_broken_load_is_not_seen_and_its_files_are_loaded_again(spark, odd, scratch):
     lines = spark.read.parquet(f"{odd}/feed_lines.parquet").where(F.col("feed") == "netdata")
     table = f"{scratch}/net_table"
-    part = warehouse_net_rows(lines).limit(5)
-    part.write.parquet(f"{table}/rows/batch_id=0/attempt=0")  # rows of a load that never finished
-    assert jobs.load_net_detail_files(spark, lines, table).count() == lines.count()
+    part = warehouse_net_rows(lines.selectExpr("file_name", "0L as delivery_no", "line_no", "line")).limit(5)
+    part.write.parquet(f"{table}/rows/load=unfinished")  # rows of a load that never finished
+    assert load_usage_files(spark, lines, table).count() == lines.count()
+
+
+def test_files_that_come_again_replace_their_lines(spark, scratch):
+    # Usage lines made up for the test.
+    rows = [(1, "day=2026-03-01/a", 1, "1,x,A,1,1,5,1,1,1,7,b"), (1, "day=2026-03-01/a", 2, "1,x,A,1,1,6,1,1,1,8,b"),
+            (2, "day=2026-03-02/b", 1, "2,x,A,1,1,7,1,1,1,7,b"), (3, "day=2026-03-01/a", 1, "1,x,A,1,1,9,1,1,1,9,b"),
+            (4, "day=2026-02-30/c", 1, "")]
+    lines = spark.createDataFrame(rows, "delivery_no long, file_name string, line_no long, line string")
+    reports = []
+    for name, order in [("ahead", [(1, 2), (3, 4)]), ("late", [(3, 4), (1, 2), (1, 2)])]:
+        for some in order:
+            load_usage_files(spark, lines.where(F.col("delivery_no").isin(*some)), f"{scratch}/{name}", name)
+        seen = spark.newSession().table(name)
+        reports.append(sorted(usage_by_day(seen).collect(), key=str))
+    assert reports[0] == reports[1]
+    assert [(str(r.day), *r[1:]) for r in reports[0]] == [
+        ("None", 1, 0, 0, 0), ("2026-03-01", 1, 1, 1, 9), ("2026-03-02", 1, 1, 1, 7)]
 
 
 def test_call_text_job_splits_lines_into_output_and_rejects(spark, odd, scratch):

@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-MODULES = ["calls", "usage", "interests", "subscribers", "mobility", "segments"]
+MODULES = ["calls", "usage", "interests", "subscribers", "mobility", "segments", "warehouse"]
 # Queries whose result has more than one right form are checked in their own tests.
 NOT_UNIQUE = {"user_interest"}
 
