@@ -13,11 +13,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from cellpulse.plans import calls, interests, mobility, segments, subscribers, usage
+from cellpulse.plans import calls, interests, mobility, segments, subscribers, usage, warehouse
 
-MODULES = (calls, usage, interests, subscribers, mobility, segments)
+MODULES = (calls, usage, interests, subscribers, mobility, segments, warehouse)
 # Helpers of the plans that are not queries of (spark, folder).
-SKIP = {"clustered", "cluster_prefixed_records"}
+SKIP = {"clustered", "cluster_prefixed_records", "loaded_files", "declare_usage_table", "load_usage_files",
+        "run_interest_library"}
 
 
 def available() -> dict:

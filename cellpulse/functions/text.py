@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 # An optional sign followed by one or more decimal digits, nothing else.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Characters from U+0000 to U+0020 at either end of a line.
-CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
-# Runs of spaces and tabs at either end of a line.
-BLANK_EDGES = r"^[ \t]+|[ \t]+$"
+CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# White space between the tokens of a line: space, tab, line feed, carriage return, form feed.
+WHITE_SPACE = r"[ \t\n\r\f]+"
 
 
 def _col(c) -> Column:
@@ -42,7 +42,7 @@ def trim_control(c) -> Column:
 
 def strip_trailing_empty(c, sep: str) -> Column:
     """Drop trailing separators so that a split has no trailing empty fields."""
-    return F.regexp_replace(_col(c), "(" + _escape(sep) + ")+$", "")
+    return F.regexp_replace(_col(c), "(" + _escape(sep) + r")+\z", "")
 
 
 def split_keep(c, sep: str) -> Column:
@@ -64,8 +64,8 @@ def java_field_count(c, sep: str) -> Column:
 
 
 def split_blanks(c) -> Column:
-    """Tokens of a line split on runs of spaces and tabs, edges ignored."""
-    return F.split(F.regexp_replace(_col(c), BLANK_EDGES, ""), r"[ \t]+", -1)
+    """Tokens of a line split on runs of white space, edges ignored."""
+    return F.split(F.regexp_replace(_col(c), rf"^{WHITE_SPACE}|{WHITE_SPACE}\z", ""), WHITE_SPACE, -1)
 
 
 def _escape(sep: str) -> str:

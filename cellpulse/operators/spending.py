@@ -10,7 +10,7 @@ from cellpulse.functions.times import utc_day
 # A plain decimal number: optional sign, digits with an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Spaces and tabs at either end of a piece of text.
-BLANK_EDGES = r"^[ \t]+|[ \t]+$"
+BLANK_EDGES = r"^[ \t]+|[ \t]+\z"
 
 
 def _trim_blanks(c):

@@ -166,7 +166,7 @@ FROM ({_COMPLETE_CALLS}) c
 
 CALL_DETAIL_FROM_TEXT_SQL = f"""
 WITH l AS (
-  SELECT regexp_split_to_array(regexp_replace(line, '^[ \\t]+|[ \\t]+$', '', 'g'), '[ \\t]+') AS t
+  SELECT regexp_split_to_array(regexp_replace(line, '^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$', '', 'g'), '[ \\t\\n\\r\\f]+') AS t
   FROM feed_lines WHERE feed = 'callrec'),
 p AS (
   SELECT CASE WHEN regexp_full_match(t[1], '[+-]?[0-9]+') THEN TRY_CAST(t[1] AS BIGINT) END AS from_id,

@@ -29,6 +29,8 @@ INTEREST_FIELDS = [("user_id", "bigint"), ("item_code", "string"), ("item_name",
                    ("total_count", "bigint"), ("total_flow", "bigint"), ("total_time", "bigint"),
                    ("client_type", "string"), ("busi_type", "string")]
 
+TRACE_FIELDS = [("user_id", "bigint"), ("payload", "string")]
+
 
 def _typed(text: Column, type_name: str) -> Column:
     if type_name == "bigint":
@@ -210,13 +212,16 @@ def read_interest_rows(spark: SparkSession, path: str, on_error: str = "drop",
     return _finish(parsed, INTEREST_FIELDS, on_error)
 
 
-def read_traces(spark: SparkSession, path: str) -> DataFrame:
-    """Trace lines: user id, a tab, then the packed moves."""
+def read_traces(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
+    """Trace lines: user id, a tab, then the packed moves.
+
+    A line without a tab, or whose user is not a 64-bit integer, is a bad line.
+    """
     lines = _read_lines(spark, path)
     parts = F.split(F.col("line"), "\t", 2)
-    return lines.select(parse_long(F.get(parts, 0)).alias("user_id"),
-                        F.get(parts, 1).alias("payload")) \
-        .where(F.col("user_id").isNotNull() & F.col("payload").isNotNull())
+    parsed = lines.select("line", parse_long(F.get(parts, 0)).alias("user_id"), F.get(parts, 1).alias("payload"))
+    reason = F.when(F.col("payload").isNull(), "no_moves").when(F.col("user_id").isNull(), "bad_user")
+    return _finish(parsed.withColumn("reject_reason", reason), TRACE_FIELDS, on_error)
 
 
 def read_site_list(spark: SparkSession, path: str) -> DataFrame:

@@ -3,11 +3,12 @@
 # The raw lines, ids, phone numbers, tags and amounts built in this file are made up
 # for the test; the malformed ones are malformed on purpose.
 
+import pytest
 
 from cellpulse.functions.text import java_field_count, parse_int, parse_long
 from cellpulse.functions.times import parse_move_time, utc_day, utc_hour
 from cellpulse.sources.lines import (
-    parse_call_lines, parse_interest_lines, parse_net_lines, warehouse_net_rows,
+    parse_call_lines, parse_interest_lines, parse_net_lines, read_traces, warehouse_net_rows,
 )
 
 
@@ -131,3 +132,25 @@ def test_written_nulls_read_back_as_null(spark, scratch):
     assert tuple(read_user_base(spark, f"{scratch}/base").first()) == (1, None, "V1", 3)
     write_delimited(spark.createDataFrame([(1, 2, None)], "a long, b long, c string"), f"{scratch}/spend")
     assert read_user_consume_detail(spark, f"{scratch}/spend").first()["consume"] is None
+
+
+def test_trailing_white_space_does_not_reject_a_call_line(spark):
+    lines = ["1 2 3 4 5 6\r", "\f1\t2 3\r4 5 6\n", "1 2 3 4 5 6x", "1 2 3 4 5"]
+    found = parse_call_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [r.reject_reason for r in found] == [None, None, "bad_number", "too_few_fields"]
+
+
+def test_fields_before_a_line_separator_all_count(spark):
+    # U+2028 ends a line for "$" in patterns, but is text like any other here.
+    line = "1,x,A,1,1,1,1,1,1,7,b"
+    found = parse_net_lines(spark.createDataFrame([(line + ",,\u2028",), (line + ",,",)], "line string")).collect()
+    assert [(r.fields, r.status) for r in found] == [(13, "field_count"), (11, "ok")]
+
+
+def test_bad_trace_lines_follow_the_error_policy(spark, scratch):
+    path = f"{scratch}/traces"
+    spark.createDataFrame([("7\t2026-03-01 10:00:00\tA\tB",), ("x\tmoves",), ("8",)], "value string").write.text(path)
+    assert read_traces(spark, path, on_error="drop").count() == 1
+    assert read_traces(spark, path, on_error="null").where("user_id is null").count() == 2
+    with pytest.raises(Exception, match="malformed line"):
+        read_traces(spark, path).collect()
