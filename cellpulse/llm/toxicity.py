@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.llm.batches import schema_with, text_slices, with_columns
+from cellpulse.session import materialize
 
 # Labelled texts that the model is fitted on, at most about this many.
 FIT_DOCUMENTS = 20_000
-# Telling words that may become voters, and the letters of the word beginnings
-# that are tried along with them.
-MAX_WORDS = 150
+# Letters of the word beginnings that are tried along with whole words.
 STEM_LETTERS = (4, 5, 6)
 # Part of a sign's texts that must be toxic for it to vote.
 LEAST_PART = 0.95
@@ -105,21 +104,36 @@ def surprise(bad, n, base: float, log):
     return bad * log(share / base) + (n - bad) * log((1 - share) / (1 - base))
 
 
-def telling_words(sample: DataFrame, text: str, label: str) -> tuple[list[str], float, float]:
-    """Words far more common in toxic texts than chance allows, with the share of toxic
-    texts and the surprise that was asked for."""
+def telling_signs(sample: DataFrame, text: str, label: str) -> tuple[list[str], list[str], float, float]:
+    """Words and word beginnings far more common in toxic texts than chance allows.
+
+    Also the share of toxic texts and the surprise that was asked for. A word or
+    beginning that starts with a shorter telling one adds nothing and is left out.
+    """
     total, toxic = sample.agg(F.count(F.lit(1)), F.sum(label)).first()
     if not toxic or toxic == total:
-        return [], 0.05, np.inf
+        return [], [], 0.05, np.inf
     base = toxic / total
-    words = (sample.select(label, F.explode(F.array_distinct(F.split(F.lower(text), r"\P{L}+"))).alias("word"))
-             .groupBy("word").agg(F.sum(label).alias("bad"), F.count(F.lit(1)).alias("n")))
-    # The threshold allows for the many words that are tried.
-    least = 10 + np.log(total) / 2
-    telling = words.where((F.length("word") > 2) & (F.col("bad") >= LEAST_PART * F.col("n"))
-                          & (surprise(F.col("bad"), F.col("n"), base, F.log) > least))
-    found = telling.orderBy(F.desc("bad"), "word").limit(MAX_WORDS).collect()
-    return [r.word for r in found], base, least
+    words = F.filter(F.array_distinct(F.split(F.lower(text), r"\P{L}+")), lambda w: F.length(w) > 2)
+
+    def beginnings(n):
+        long = F.filter("words", lambda w: F.length(w) >= n)
+        return F.array_distinct(F.transform(long, lambda w: F.concat(F.substring(w, 1, n), F.lit("*"))))
+
+    signs = F.explode(F.concat("words", *[beginnings(n) for n in STEM_LETTERS])).alias("sign")
+    counts = (sample.select(label, words.alias("words")).select(label, signs)
+              .groupBy("sign").agg(F.sum(label).alias("bad"), F.count(F.lit(1)).alias("n")))
+    # The threshold allows for the many signs that are tried.
+    least = 2 + np.log(total)
+    telling = counts.where((F.col("bad") >= LEAST_PART * F.col("n"))
+                           & (surprise(F.col("bad"), F.col("n"), base, F.log) > least))
+    found = [r.sign for r in telling.select("sign").collect()]
+    stems: set[str] = set()
+    for stem in sorted((f[:-1] for f in found if f.endswith("*")), key=len):
+        if not any(stem[:n] in stems for n in STEM_LETTERS):
+            stems.add(stem)
+    words = [f for f in found if not f.endswith("*") and not any(f[:n] in stems for n in STEM_LETTERS)]
+    return sorted(words), sorted(stems), base, least
 
 
 def label_model(votes: np.ndarray, base: float, rounds: int = 25) -> np.ndarray:
@@ -181,15 +195,18 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     are left out and copies of a text count once. Without toxic examples the
     word lists and patterns alone decide.
     """
-    labelled = labelled.select(text, F.col(label).cast("int").alias(label)).dropna()
+    # One condition for each column: where the texts come from a join, each side is
+    # filtered before it, so the join only carries the texts of the sample.
+    labelled = labelled.select(text, F.col(label).cast("int").alias(label))
+    labelled = labelled.where(F.col(text).isNotNull()).where(F.col(label).isNotNull())
     part = documents / max(labelled.count(), 1)
     mark = F.xxhash64(text)
-    sample = (labelled.where(F.pmod(mark, F.lit(1_000_000)) < part * 1_000_000)
-              .groupBy(mark.alias("mark")).agg(F.first(text).alias(text), F.max(label).alias(label)))
-    found, base, least = telling_words(sample, text, label)
+    sample = materialize(
+        labelled.where(F.pmod(mark, F.lit(1_000_000)) < part * 1_000_000)
+        .groupBy(mark.alias("mark")).agg(F.first(text).alias(text), F.max(label).alias(label)), "labelled")
+    found, stems, base, least = telling_signs(sample, text, label)
     listed = [w for words in LEXICONS.values() for w in words]
     learned = [w for w in found if w not in listed]
-    stems = sorted({w[:n] for w in learned for n in STEM_LETTERS if len(w) > n})
     words = {w: i for i, w in enumerate([*listed, *learned])}
     starts = {s: len(words) + i for i, s in enumerate(stems)}
     patterns = {p: len(words) + len(stems) + i for i, p in enumerate(PATTERNS.values())}
