@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 
 from cellpulse.llm.batches import ragged
 
-# Distinct words remembered between slices of text. Frequent words come early,
-# so a full memo stays as it is and later words are only kept for their slice.
-MEMO_WORDS = 250_000
+# Distinct words remembered between slices of text, about 40 bytes each. Frequent words come
+# early, so a full memo stays as it is and later words are only kept for their slice.
+MEMO_WORDS = 1_000_000
+# Longer words, in bytes, are not remembered.
+MEMO_WORD_BYTES = 63
 # A space that follows other white space may belong to a run that the
 # tokenizer reads together; texts with such runs are encoded in one piece.
 SPACE_RUN = (r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200f}"
@@ -59,6 +61,73 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class Words:
+    """Words as runs of bytes in one buffer, with a 64-bit mark of each."""
+
+    # Odd factors, one for each place in a word.
+    FACTORS = np.cumprod(np.full(MEMO_WORD_BYTES + 1, 0x9E3779B97F4A7C15, np.uint64))
+
+    def __init__(self, entries: pa.Array, index: np.ndarray, spaced: np.ndarray):
+        _, offsets, data = entries.buffers()
+        self.data = np.frombuffer(data if data is not None else b"", np.uint8)
+        ends = np.frombuffer(offsets, np.int64)[entries.offset:entries.offset + len(entries) + 1]
+        sizes = np.diff(ends)
+        short = np.minimum(sizes, MEMO_WORD_BYTES)
+        part = self.data[ragged(ends[:-1], short)].astype(np.uint64) + np.uint64(1)
+        part *= self.FACTORS[ragged(np.zeros(len(short), np.int64), short)]
+        total = np.append(np.uint64(0), np.cumsum(part))
+        upto = np.cumsum(short)
+        marks = total[upto] - total[upto - short]
+        marks ^= marks >> np.uint64(29)
+        self.starts, self.sizes, self.spaced = ends[:-1][index], sizes[index], spaced
+        self.marks = marks[index] * np.uint64(2) + spaced
+
+
+class WordMemo:
+    """Known words and their ids in a few arrays, sorted by mark.
+
+    A mark only says where to look: a word counts as known if its bytes are the same.
+    """
+
+    def __init__(self):
+        self.marks = np.zeros(0, np.uint64)
+        self.places, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.uint8)
+        self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.uint8)
+        self.data, self.ids = np.zeros(0, np.uint8), np.zeros(0, np.uint32)
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """(places, known): where each word would stand, and whether it does."""
+        if not len(self.marks):
+            return np.zeros(len(words.marks), np.int64), np.zeros(len(words.marks), bool)
+        places = np.minimum(np.searchsorted(self.marks, words.marks), len(self.marks) - 1)
+        known = (self.marks[places] == words.marks) & (self.sizes[places] == words.sizes)
+        like = np.flatnonzero(known)
+        sizes = words.sizes[like]
+        apart = (words.data[ragged(words.starts[like], sizes)]
+                 != self.data[ragged(self.places[places[like]].astype(np.int64), sizes)])
+        if apart.any():
+            known[np.repeat(like, sizes)[apart]] = False
+        return places, known
+
+    def add(self, words: Words, fresh: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        """Remember new words; ``ids`` are all ids so far with theirs behind."""
+        fits = (words.sizes[fresh] <= MEMO_WORD_BYTES) & (lengths < 256)
+        # Of words with the same mark, the first one stays.
+        marks, first = np.unique(words.marks[fresh][fits], return_index=True)
+        at = np.searchsorted(self.marks, marks)
+        if len(self.marks):
+            new = self.marks[np.minimum(at, len(self.marks) - 1)] != marks
+            marks, first, at = marks[new], first[new], at[new]
+        chosen = np.flatnonzero(fits)[first]
+        sizes = words.sizes[fresh[chosen]]
+        places = len(self.data) + np.cumsum(sizes) - sizes
+        self.data = np.append(self.data, words.data[ragged(words.starts[fresh[chosen]], sizes)])
+        self.marks = np.insert(self.marks, at, marks)
+        self.places, self.sizes = np.insert(self.places, at, places), np.insert(self.sizes, at, sizes)
+        self.starts, self.lengths = np.insert(self.starts, at, starts[chosen]), np.insert(self.lengths, at, lengths[chosen])
+        self.ids = ids
+
+
 @lru_cache(maxsize=1)
 def corpus_encoder(path: str) -> CorpusEncoder:
     """One encoder for each Python worker, so that its memo outlives a task."""
@@ -79,10 +148,7 @@ class CorpusEncoder:
             if all(self._plain_ids(w) == self._library_ids([w])[0] for w in words):
                 self.plain = True
                 break
-        self.memo: dict[str, int] = {}
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.memo = WordMemo()
 
     def _library_ids(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -118,24 +184,25 @@ class CorpusEncoder:
             found[i] = ids
         return found
 
-    def _lookup(self, words: list[str]) -> tuple[np.ndarray, ...]:
-        """Where the words' ids are: positions, and the starts, lengths and ids they point to."""
-        starts, lengths, ids, places = self.starts, self.lengths, self.ids, self.memo
-        fresh = [w for w in words if w not in places]
-        if fresh:
-            found = self._encode_words(fresh)
-            more = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(more.sum()))
-            new = dict(zip(fresh, range(len(starts), len(starts) + len(fresh))))
-            starts = np.append(starts, len(ids) + np.cumsum(more) - more)
-            lengths, ids = np.append(lengths, more), np.append(ids, flat)
-            if len(places) + len(new) <= MEMO_WORDS:
-                places.update(new)
-                self.starts, self.lengths, self.ids = starts, lengths, ids
-            else:
-                at = [new[w] if w in new else places[w] for w in words]
-                return np.array(at, np.int64), starts, lengths, ids
-        return np.fromiter(map(places.__getitem__, words), np.int64, len(words)), starts, lengths, ids
+    def _lookup(self, entries: pa.Array, index: np.ndarray, spaced: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(starts, lengths, ids): where the ids are of each entry in ``index``, perhaps after a space."""
+        words = Words(entries, index, spaced)
+        places, known = self.memo.find(words)
+        starts = np.zeros(len(index), np.int64)
+        lengths = np.zeros(len(index), np.int64)
+        starts[known], lengths[known] = self.memo.starts[places[known]], self.memo.lengths[places[known]]
+        fresh = np.flatnonzero(~known)
+        if not len(fresh):
+            return starts, lengths, self.memo.ids
+        texts = entries.take(pa.array(index[fresh])).to_pylist()
+        found = self._encode_words([" " + t if s else t for t, s in zip(texts, spaced[fresh].tolist())])
+        more = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(more.sum()))
+        starts[fresh], lengths[fresh] = len(self.memo.ids) + np.cumsum(more) - more, more
+        ids = np.append(self.memo.ids, flat)
+        if len(self.memo.marks) + len(fresh) <= MEMO_WORDS:
+            self.memo.add(words, fresh, starts[fresh], more, ids)
+        return starts, lengths, ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, ends): all ids in a row and where each text's ids end. Null counts as empty."""
@@ -150,7 +217,7 @@ class CorpusEncoder:
         counts = pc.list_value_length(words).to_numpy().astype(np.int64)
         coded = words.flatten().dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        names = coded.dictionary.to_pylist()
+        index, spaced = np.arange(len(coded.dictionary)), np.zeros(len(coded.dictionary), bool)
         if self.keeps_spaces:
             # All words but a text's first bring the space before them.
             first = np.cumsum(counts) - counts
@@ -158,9 +225,8 @@ class CorpusEncoder:
             later[first] = False
             codes = 2 * codes + later
             used, codes = np.unique(codes, return_inverse=True)
-            names = [" " + names[c >> 1] if c & 1 else names[c >> 1] for c in used.tolist()]
-        at, starts, lengths, ids = self._lookup(names)
-        at = at[codes]
-        lengths = lengths[at]
-        ids = ids[ragged(starts[at], lengths)]
+            index, spaced = used >> 1, (used & 1).astype(bool)
+        starts, lengths, ids = self._lookup(coded.dictionary, index, spaced)
+        lengths = lengths[codes]
+        ids = ids[ragged(starts[codes], lengths)]
         return ids, np.append(0, np.cumsum(lengths))[np.cumsum(counts)]
