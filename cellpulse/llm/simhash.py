@@ -28,9 +28,9 @@ HASH_SEED = 42
 # relative to comparing one candidate pair.
 MAX_PROBES = 600
 PROBE_COST = 3.0
-# Smaller corpora are planned like one of this many fingerprints, so that the
-# probes for each fingerprint stay the same while a corpus grows up to it.
-PLANNED_ROWS = 1 << 20
+# A value that more than this part of all rows share is joined by broadcast;
+# there can't be more than 1 / HOT_PART such values.
+HOT_PART = 0.001
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -129,7 +129,7 @@ def plan_probes(marks: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
     programming then spreads ``max_bits + 1`` over the groups as distance
     plus one. A group may get nothing and is then not searched.
     """
-    rows = max(marks.count(), PLANNED_ROWS)
+    rows = marks.count()
     tied = bit_correlations(marks)
     plans = {n: correlated_groups(tied, n) for n in range(2, max_bits + 2)}
     masks = {(n, g): np.uint64(_mask(bits)) for n, groups in plans.items()
@@ -200,6 +200,18 @@ def link_fingerprints(marks: DataFrame, max_bits: int) -> DataFrame:
     ).select("a", "b")
 
 
+def join_uneven(rows: DataFrame, lookup: DataFrame, on: str, used: str) -> DataFrame:
+    """Join each row with its one row in ``lookup``, which says in ``used`` how many rows will ask for it.
+
+    The few values that many rows share are broadcast, so those rows stay where
+    they are; only the others are shuffled.
+    """
+    least = HOT_PART * (lookup.agg(F.sum(used)).first()[0] or 0)
+    hot = F.broadcast(lookup.where(F.col(used) > least).drop(used))
+    rest = lookup.where(F.col(used) <= least).drop(used)
+    return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(rest, on))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """(key, bits, component_id): groups of documents linked by close fingerprints.
@@ -208,18 +220,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``max_bits`` differing bits. Equal fingerprints are compared once however
     many documents share them. A null or blank text has fingerprint 0 and is
     linked like any other; rows with a null key get the group's smallest key
-    (null if it has none); repeated rows stay. An empty table gives an empty
-    result.
+    (null if it has none); repeated rows stay. Keys are whole numbers or text
+    that reads as such. An empty table gives an empty result.
     """
     prints = materialize(with_fingerprint(docs, key, text, shingle_words), "fingerprints")
-    marks = materialize(prints.groupBy("bits").agg(F.min(key).alias("first")), "distinct")
+    marks = materialize(prints.groupBy("bits").agg(F.min(key).alias("first"), F.count(F.lit(1)).alias("copies")),
+                        "distinct")
     links = link_fingerprints(marks.select("bits"), max_bits)
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "bits")
     named = marks.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     named = materialize(named, "groups")
-    first = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return (prints.join(named.select("bits", "component"), "bits").join(first, "component")
-            .select(key, "bits", "component_id"))
+    # Groups are named by their fingerprints first; the documents join once, by fingerprint.
+    first = materialize(named.groupBy("component").agg(
+        F.min("first").alias("component_id"), F.count(F.lit(1)).alias("members")), "group-names")
+    labelled = join_uneven(named.select("bits", "copies", "component"), first, "component", "members")
+    labelled = materialize(labelled.select("bits", "copies", "component_id"), "labelled")
+    return join_uneven(prints, labelled, "bits", "copies").select(key, "bits", "component_id")
 
 
 def duplicate_groups(spark, folder: str) -> DataFrame:
