@@ -1,14 +1,12 @@
 """Structured Streaming versions of the keyed jobs.
 
 Sources are streaming DataFrames (typically ``spark.readStream`` over a
-landing folder). Keyed totals live in Spark's state store and every
-micro-batch upserts the keys it changed into a versioned table: each batch
-writes its changed rows as a new attempt under ``batch_id=N``; readers keep
-one committed attempt of each batch and the newest version of each
-key, so a batch replayed after a failure is never counted twice and no
-file is ever rewritten or deleted.
+landing folder). Every micro-batch adds what it found as a new attempt under
+``batch_id=N``, and readers take one committed attempt of each batch: a batch
+replayed after a failure is never counted twice and no file is ever rewritten
+or deleted.
 """
 
-from cellpulse.streaming.upsert import read_current, versioned_writer, write_snapshot
+from cellpulse.streaming.upsert import fold_parts, partial_writer, read_parts, versioned_writer
 
-__all__ = ["read_current", "versioned_writer", "write_snapshot"]
+__all__ = ["fold_parts", "partial_writer", "read_parts", "versioned_writer"]

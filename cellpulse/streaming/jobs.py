@@ -1,10 +1,14 @@
 """Streaming jobs: call detail, usage totals, interest tags, hourly texts, travel modes.
 
 Every job takes a streaming source, an output table path and a checkpoint
-path, and returns the started ``StreamingQuery``. Progress (source offsets)
-and operator state live in the checkpoint, so stopping a job and starting
-it again with the same paths resumes where it stopped. Late rows are never
-dropped: there is no watermark on these keyed totals.
+path, and returns the started ``StreamingQuery``. The checkpoint holds the
+source's progress, so stopping a job and starting it again with the same
+paths resumes where it stopped. Late rows are never dropped.
+
+The keyed totals hold no state between batches: each batch stores its own
+partial results, which are merged when the table is read and folded together
+every ``FOLD_EVERY`` batches. A batch costs what its own rows cost, however
+many keys the table has.
 """
 
 from __future__ import annotations
@@ -21,57 +25,61 @@ from cellpulse.operators import mobility as mobility_ops
 from cellpulse.operators import usage as usage_ops
 from cellpulse.operators.interests import CATCH_ALL_TAG
 from cellpulse.sources.lines import parse_interest_lines, parse_net_lines
-from cellpulse.streaming.upsert import VERSION_COL, read_current, read_versions, versioned_writer
+from cellpulse.streaming.upsert import VERSION_COL, partial_writer, read_parts, read_versions, versioned_writer
 
-
-def _start(df: DataFrame, name: str, checkpoint: str, sink, trigger: dict) -> StreamingQuery:
-    writer = (df.writeStream.queryName(name).outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(sink))
-    return writer.trigger(**trigger).start()
+FOLD_EVERY = 32
 
 
 def _trigger(trigger: dict | None) -> dict:
     return trigger or {"availableNow": True}
 
 
+def _start(source: DataFrame, name: str, checkpoint: str, sink, trigger: dict | None) -> StreamingQuery:
+    writer = source.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return writer.trigger(**_trigger(trigger)).start()
+
+
+def _sums(keys: list, values: list):
+    """Merge partial sums: one row for each key."""
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+    return merge
+
+
 # ---------------------------------------------------------------- call detail
 
-DETAIL_VALUES = ["total_duration", "call_count"]
+merge_call_detail = _sums(call_ops.DETAIL_KEY, ["total_duration", "call_count"])
 
 
 def start_call_detail(calls: DataFrame, table_path: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Call detail kept current in a versioned table as call records arrive."""
-    clean, _ = call_ops.complete_calls(calls.select(*call_ops.CALL_COLUMNS))
-    totals = (call_ops.call_legs(clean).groupBy(*call_ops.DETAIL_KEY)
-              .agg(F.sum("duration").cast("bigint").alias("total_duration"),
-                   F.count(F.lit(1)).alias("call_count")))
-    return _start(totals, "call_detail", checkpoint, versioned_writer(table_path),
-                  _trigger(trigger))
+                      trigger: dict | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
+    """Call detail kept current as call records arrive."""
+    sink = partial_writer(table_path, call_ops.call_detail, merge_call_detail, fold_every)
+    return _start(calls.select(*call_ops.CALL_COLUMNS), "call_detail", checkpoint, sink, trigger)
 
 
 def read_call_detail(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_current(spark, table_path, call_ops.DETAIL_KEY, DETAIL_VALUES)
+    return merge_call_detail(read_parts(spark, table_path))
 
 
 # --------------------------------------------------------------- usage totals
 
+merge_usage_totals = _sums(usage_ops.USAGE_KEY, usage_ops.MEASURES)
+
+
 def start_usage_totals(lines: DataFrame, table_path: str, quarantine_path: str,
-                       checkpoint: str, trigger: dict | None = None) -> list:
+                       checkpoint: str, trigger: dict | None = None, fold_every: int = FOLD_EVERY) -> list:
     """The usage job over arriving lines; rejected lines go to a quarantine table.
 
-    Two queries share the source: the keyed totals (state store, upserted
-    versions) and an append-only file sink of rejected lines, each with its
-    own checkpoint folder.
+    Two queries share the source: the keyed totals and an append-only file
+    sink of rejected lines, each with its own checkpoint folder.
     """
     parsed = parse_net_lines(lines)
-    totals = (parsed.where(F.col("status") == "ok")
-              .select(F.col("item_code_int").alias("item_code"),
-                      *[c for c in usage_ops.USAGE_KEY if c != "item_code"], *usage_ops.MEASURES)
-              .groupBy(*usage_ops.USAGE_KEY)
-              .agg(*[F.sum(m).cast("bigint").alias(m) for m in usage_ops.MEASURES]))
-    q1 = _start(totals, "usage_totals", f"{checkpoint.rstrip('/')}/totals",
-                versioned_writer(table_path), _trigger(trigger))
+    good = (parsed.where(F.col("status") == "ok")
+            .select(F.col("item_code_int").alias("item_code"),
+                    *[c for c in usage_ops.USAGE_KEY if c != "item_code"], *usage_ops.MEASURES))
+    q1 = _start(good, "usage_totals", f"{checkpoint.rstrip('/')}/totals",
+                partial_writer(table_path, merge_usage_totals, merge_usage_totals, fold_every), trigger)
     rejected = (parsed.where(F.col("status") != "ok")
                 .select("file_name", "line_no", "line", F.col("status").alias("reject_reason")))
     q2 = (rejected.writeStream.queryName("usage_quarantine").outputMode("append")
@@ -82,7 +90,7 @@ def start_usage_totals(lines: DataFrame, table_path: str, quarantine_path: str,
 
 
 def read_usage_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    current = read_current(spark, table_path, usage_ops.USAGE_KEY, usage_ops.MEASURES)
+    current = merge_usage_totals(read_parts(spark, table_path))
     return current.withColumn("bucket", F.pmod(F.col("item_code"), F.lit(usage_ops.BUCKETS))
                               .cast("int"))
 
@@ -90,35 +98,36 @@ def read_usage_totals(spark: SparkSession, table_path: str) -> DataFrame:
 # -------------------------------------------------------------- interest tags
 
 def start_interest_tags(lines: DataFrame, table_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Per-user tag sets in the state store; each batch upserts the users it touched."""
-    parsed = parse_interest_lines(lines).where(F.col("user_id").isNotNull())
+                        trigger: dict | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
+    """Per-user tags: each batch stores its distinct users and tags."""
     tag = F.when(F.col("item_name") != F.lit(CATCH_ALL_TAG), F.col("item_name"))
-    tags = (parsed.groupBy("user_id")
-            .agg(F.array_join(F.array_sort(F.collect_set(tag)), ",").alias("tags")))
-    return _start(tags, "interest_tags", checkpoint, versioned_writer(table_path),
-                  _trigger(trigger))
+    tags = parse_interest_lines(lines).where(F.col("user_id").isNotNull()).select("user_id", tag.alias("tag"))
+    return _start(tags, "interest_tags", checkpoint,
+                  partial_writer(table_path, DataFrame.distinct, DataFrame.distinct, fold_every), trigger)
 
 
 def read_interest_tags(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_current(spark, table_path, ["user_id"], ["tags"])
+    return read_parts(spark, table_path).groupBy("user_id").agg(
+        F.array_join(F.array_sort(F.collect_set("tag")), ",").alias("tags"))
 
 
 # ------------------------------------------------------------ hourly messages
 
+merge_text_hourly = _sums(["hour", "location", "user_id"], ["messages"])
+
+
 def start_text_hourly(texts: DataFrame, table_path: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
     """Messages and distinct users per UTC hour and cell; late rows update their hour."""
-    rows = texts.where(F.col("location").isNotNull())
-    hourly = (rows.groupBy(utc_hour("text_time").alias("hour"), "location")
-              .agg(F.count(F.lit(1)).alias("messages"),
-                   F.collect_set("user_id").alias("_users")))
-    out = hourly.select("hour", "location", "messages", F.size("_users").cast("bigint").alias("users"))
-    return _start(out, "text_hourly", checkpoint, versioned_writer(table_path), _trigger(trigger))
+    rows = texts.where(F.col("location").isNotNull()).select(
+        utc_hour("text_time").alias("hour"), "location", "user_id", F.lit(1).cast("bigint").alias("messages"))
+    return _start(rows, "text_hourly", checkpoint,
+                  partial_writer(table_path, merge_text_hourly, merge_text_hourly, fold_every), trigger)
 
 
 def read_text_hourly(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_current(spark, table_path, ["hour", "location"], ["messages", "users"])
+    return read_parts(spark, table_path).groupBy("hour", "location").agg(
+        F.sum("messages").cast("bigint").alias("messages"), F.count_distinct("user_id").alias("users"))
 
 
 # --------------------------------------------------------------- travel modes

@@ -4,6 +4,10 @@ A batch's rows go to ``rows/batch_id=N/attempt=<id>``; once they are written, a
 one-row record under ``commits`` names the attempt. Readers take one recorded
 attempt of every batch, so a write that broke off is never seen, a batch
 replayed after a restart counts once, and nothing is ever deleted.
+
+Totals are kept as each batch's own partial results, which readers merge. From
+time to time all of them are folded into one part, so that readers scan that
+part and the few batches after it.
 """
 
 from __future__ import annotations
@@ -60,43 +64,45 @@ def read_versions(spark: SparkSession, table_path: str, schema: StructType | Non
     return versions.join(done, [VERSION_COL, ATTEMPT_COL]).drop(ATTEMPT_COL)
 
 
-def _newest(rows: DataFrame, keys: list, values: list) -> DataFrame:
-    newest = F.max_by(F.struct(*values, VERSION_COL), VERSION_COL).alias("_v")
-    return (rows.groupBy(*keys).agg(newest)
-            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values],
-                    F.col(f"_v.{VERSION_COL}").alias(VERSION_COL)))
+def _newest_fold(spark: SparkSession, table_path: str):
+    """(upto, attempt) of the finished fold that covers most batches, or None."""
+    try:
+        records = spark.read.parquet(f"{table_path.rstrip('/')}/folds")
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+    return records.orderBy(F.desc("upto"), ATTEMPT_COL).first()
 
 
-def read_current(spark: SparkSession, table_path: str, keys: list, values: list,
-                 snapshot_path: str | None = None) -> DataFrame:
-    """The newest version of every key in a versioned table.
+def read_parts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Partial results of all finished batches: the newest fold and the batches after it."""
+    batches = read_versions(spark, table_path)
+    fold = _newest_fold(spark, table_path)
+    if fold is None:
+        return batches.drop(VERSION_COL)
+    folded = spark.read.parquet(f"{table_path.rstrip('/')}/folded/{fold.attempt}")
+    return folded.unionByName(batches.where(F.col(VERSION_COL) > fold.upto).drop(VERSION_COL))
 
-    With ``snapshot_path`` (written by :func:`write_snapshot`) only the
-    versions after the snapshot are scanned; the batch filter prunes the
-    older ``batch_id`` folders.
-    """
-    versions = read_versions(spark, table_path)
-    if snapshot_path is not None:
-        snap = spark.read.parquet(snapshot_path)
-        upto = snap.select("snapshot_upto").first()
-        if upto is not None:
-            later = versions.where(F.col(VERSION_COL) > F.lit(upto[0]))
-            versions = snap.select(*keys, *values, VERSION_COL).unionByName(
-                later.select(*keys, *values, VERSION_COL))
-    return _newest(versions, keys, values).drop(VERSION_COL)
-
-
-def write_snapshot(spark: SparkSession, table_path: str, keys: list, values: list,
-                   snapshot_path: str) -> None:
-    """Write the newest row of every key, as of now, to a new snapshot folder.
-
-    Readers given the snapshot skip every version it covers. Old versions
-    are left in place; the snapshot folder must not exist yet.
+
+def fold_parts(spark: SparkSession, table_path: str, merge, upto: int) -> None:
+    """Merge the partial results of all batches up to ``upto``, the newest one, into one part.
+
+    Like a batch it counts once it is recorded, so a fold that broke off changes nothing.
     """
-    versions = read_versions(spark, table_path)
-    upto = versions.agg(F.max(VERSION_COL)).first()[0]
-    if upto is None:
-        return
-    current = _newest(versions.where(F.col(VERSION_COL) <= F.lit(upto)), keys, values)
-    (current.withColumn("snapshot_upto", F.lit(upto))
-     .write.mode("errorifexists").parquet(snapshot_path))
+    root, attempt = table_path.rstrip("/"), f"fold-{uuid.uuid4().hex}"
+    merge(read_parts(spark, table_path)).write.parquet(f"{root}/folded/{attempt}")
+    record = spark.range(1).select(F.lit(upto).cast("int").alias("upto"), F.lit(attempt).alias(ATTEMPT_COL))
+    record.coalesce(1).write.mode("append").parquet(f"{root}/folds")
+
+
+def partial_writer(table_path: str, partial, merge, fold_every: int):
+    """A ``foreachBatch`` function that stores ``partial`` of each batch and folds now and then."""
+    write = versioned_writer(table_path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write(partial(batch), batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            fold_parts(batch.sparkSession, table_path, merge, batch_id)
+
+    return store
