@@ -9,15 +9,17 @@ travels from the Spark driver to the tasks).
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellpulse.operators.common import sized_broadcast
 
@@ -155,6 +157,74 @@ def assign_clusters(vectors: DataFrame, centers: list, features: str = "features
     return vectors.select(*cols)
 
 
+# Cells of the vectors that are widened at once to settle close calls.
+CELLS_AT_ONCE = 1 << 22
+
+
+def score_entries(entries: pa.Array, centers: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(cluster, distance) of vectors given by their (item_index, v) entries.
+
+    |x - c|² is |x|² + |c|² - 2 x·c, where only x's entries count; ``lengths`` holds
+    the |c|². Where rounding could decide, between almost equal distances or next to a
+    centre, the few vectors concerned are widened and compared exactly.
+    """
+    counts = pc.fill_null(pc.list_value_length(entries), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    flat = entries.flatten()
+    index = pc.struct_field(flat, "item_index").to_numpy(zero_copy_only=False)
+    values = pc.struct_field(flat, "v").to_numpy(zero_copy_only=False)
+    rows, n = np.repeat(np.arange(len(counts)), counts), len(counts)
+    own = np.bincount(rows, values ** 2, n)
+    apart = np.stack([own + length - 2 * np.bincount(rows, values * center[index], n)
+                      for center, length in zip(centers, lengths)], axis=1)
+    best = apart.argmin(axis=1)
+    least, size = apart[np.arange(n), best], own + lengths.max()
+    near = (apart <= (least + 1e-9 * size)[:, None]).sum(axis=1) > 1
+    distance = np.sqrt(np.maximum(least, 0))
+    unsure = np.flatnonzero(near | (least <= 1e-6 * size))
+    step = max(1, CELLS_AT_ONCE // max(centers.shape[1], 1))
+    for at in range(0, len(unsure), step):
+        some = unsure[at:at + step]
+        place = np.full(n, -1)
+        place[some] = np.arange(len(some))
+        held = place[rows] >= 0
+        wide = np.zeros((len(some), centers.shape[1]))
+        wide[place[rows[held]], index[held]] = values[held]
+        exact = np.stack([np.sqrt(((wide - center) ** 2).sum(axis=1)) for center in centers], axis=1)
+        best[some] = exact.argmin(axis=1)
+        distance[some] = exact.min(axis=1)
+    return best, distance
+
+
+def assign_entries(vectors: DataFrame, centers: list, entries: str = "entries") -> DataFrame:
+    """:func:`assign_clusters` for vectors in compact form, which stays in the result.
+
+    The memory of a task depends on the items that its users have, not on the dictionary.
+    """
+    places = np.asarray(centers, dtype="float64")
+    lengths = (places ** 2).sum(axis=1)
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                best, distance = score_entries(batch.column(1), places, lengths)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(best.astype(np.int32)), pa.array(distance)],
+                    [*batch.schema.names, "cluster_id", "distance"])
+
+    rows = vectors.select("user_id", entries)
+    return rows.mapInArrow(run, StructType([*rows.schema, *StructType.fromDDL("cluster_id int, distance double")]))
+
+
+def entry_means(assigned: DataFrame, size: int, entries: str = "entries") -> dict:
+    """:func:`member_means` for vectors in compact form: only entries are summed."""
+    counts = {r.cluster_id: r["count"] for r in assigned.groupBy("cluster_id").count().collect()}
+    sums = {c: np.zeros(size) for c in counts}
+    cells = assigned.select("cluster_id", F.inline(entries)).groupBy("cluster_id", "item_index").agg(F.sum("v").alias("v"))
+    for r in cells.collect():
+        sums[r.cluster_id][r.item_index] = r.v
+    return {c: ((sums[c] / n).tolist(), n) for c, n in counts.items()}
+
+
 def member_means(spark: SparkSession, assigned: DataFrame, features: str = "features") -> dict:
     """Mean vector and member count of each cluster (k rows to the Spark driver)."""
     vec = array_to_vector(F.col(features))
@@ -175,7 +245,7 @@ def _max_shift(centers: list, means: dict) -> float:
 
 def fit_user_clusters(spark: SparkSession, vectors: DataFrame, k: int = 10, max_iter: int = 20,
                       tol: float = 0.01, seed: int = 42, features: str = "features",
-                      model_path: str | None = None) -> tuple[list, list, int]:
+                      model_path: str | None = None, entries: str | None = None) -> tuple[list, list, int]:
     """Fit centres; return ``(centres, sizes, iterations)`` with empty clusters dropped.
 
     After MLlib stops early, each centre is checked against the mean of the
@@ -184,14 +254,17 @@ def fit_user_clusters(spark: SparkSession, vectors: DataFrame, k: int = 10, max_
     attract no user are dropped and the rest renumbered in order, which
     keeps every assignment (ties still go to the lower id). The sizes come
     from the same pass that checked the final centres. The saved model is the
-    table of these final centres.
+    table of these final centres. ``entries`` may name a column with the same
+    vectors in compact form, which the checks then read instead.
     """
     model = fit_kmeans(vectors, k, max_iter, tol, seed, features)
     centers = model_centers(model)
     iterations = model.summary.numIter if model.hasSummary else max_iter
     while True:
-        assigned = assign_clusters(vectors, centers, features, keep_features=True)
-        means = member_means(spark, assigned, features)
+        if entries:
+            means = entry_means(assign_entries(vectors, centers, entries), len(centers[0]), entries)
+        else:
+            means = member_means(spark, assign_clusters(vectors, centers, features, keep_features=True), features)
         if iterations >= max_iter or _max_shift(centers, means) <= tol:
             break
         centers = [means[i][0] if i in means else c for i, c in enumerate(centers)]

@@ -186,14 +186,13 @@ def run_segmentation(spark: SparkSession, net: DataFrame, dictionary: DataFrame,
     root = f"{out_root.rstrip('/')}/{run_name}"
     export_user_interest(spark, net, f"{root}/interest_table", f"{root}/interest_text")
     interest = spark.read.parquet(f"{root}/interest_table").drop("pos")
-    write_vectors(segment_ops.user_item_vectors(interest, dictionary, min_value=min_value),
-                  f"{root}/vectors")
-    vectors = spark.read.parquet(f"{root}/vectors")
-    centers, sizes, _ = segment_ops.fit_user_clusters(spark, vectors, k=k, max_iter=max_iter,
-                                                      tol=tol, seed=seed)
-    assigned = segment_ops.assign_clusters(vectors, centers, keep_features=True)
-    segment_ops.centers_table(spark, centers, sizes).write.mode("errorifexists").parquet(f"{root}/centers")
-    write_cluster_members(assigned, f"{root}/clusters")
+    write_vectors(segment_ops.user_item_entries(interest, dictionary, min_value), f"{root}/vectors")
+    features = segment_ops.dense_from_entries("entries", dictionary.count()).alias("features")
+    vectors = spark.read.parquet(f"{root}/vectors").select("user_id", "entries", features)
+    centers, _, _ = segment_ops.fit_user_clusters(spark, vectors, k=k, max_iter=max_iter, tol=tol, seed=seed,
+                                                  model_path=f"{root}/centers", entries="entries")
+    assigned = segment_ops.assign_entries(vectors, centers)
+    write_cluster_members(assigned.select("user_id", "cluster_id", features), f"{root}/clusters")
     return spark.read.parquet(f"{root}/clusters").select("user_id", "cluster_id")
 
 

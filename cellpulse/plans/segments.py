@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellpulse.operators import interests
 from cellpulse.operators import segments as ops
 from cellpulse.session import materialize, scratch_path
+from cellpulse.sinks.text import write_cluster_members
 from cellpulse.sources.tables import read_table
 
 # The clustering settings of the segmentation run.
@@ -34,12 +35,12 @@ def user_item_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialized_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """User vectors backed by a table written once under the checkpoint folder.
+    """User vectors, written once in compact form: (user_id, entries, features).
 
     k-means passes over the vectors many times; the written table cuts the
     lineage back to the usage table, so a lost executor re-reads it instead
-    of recomputing it. The table keeps the compact per-user entries, which
-    are widened to dense vectors as they are read.
+    of recomputing it. ``features`` is widened from the entries as it is read,
+    and only where a query uses it.
     """
     dictionary = _dictionary(spark, folder)
     size = dictionary.count()
@@ -47,50 +48,67 @@ def materialized_vectors(spark: SparkSession, folder: str) -> DataFrame:
     entries = ops.user_item_entries(interests.user_interest(net), dictionary, MIN_VALUE)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = materialize(entries.repartition(parts), "user-entries")
-    return stored.select("user_id", ops.dense_from_entries("entries", size).alias("features"))
+    return stored.select("user_id", "entries", ops.dense_from_entries("entries", size).alias("features"))
 
 
-def clustered(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
-              model_path: str | None = None):
-    """Fit the run's centres and assign every user: ``(vectors, centres, assigned)``."""
+def clustered(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> tuple[str, int]:
+    """Run the clustering job into a new folder: ``(folder, iterations)``.
+
+    It holds the fitted model as a table of centres (``centers``) and every user with
+    their vector, cluster and distance, in one folder for each cluster (``users``).
+    """
+    root = scratch_path(spark, "clustering")
     vectors = materialized_vectors(spark, folder)
-    centers, sizes, _ = ops.fit_user_clusters(spark, vectors, k=K, max_iter=MAX_ITER, tol=TOL,
-                                              seed=seed, model_path=model_path)
-    assigned = ops.assign_clusters(vectors, centers, keep_features=True)
-    return vectors, (centers, sizes), assigned
+    centers, _, iterations = ops.fit_user_clusters(spark, vectors, k=K, max_iter=MAX_ITER, tol=TOL, seed=seed,
+                                                   model_path=f"{root}/centers", entries="entries")
+    assigned = ops.assign_entries(vectors, centers).hint("rebalance", "cluster_id")
+    assigned.write.mode("errorifexists").partitionBy("cluster_id").parquet(f"{root}/users")
+    return root, iterations
+
+
+def _clustered_users(spark: SparkSession, root: str) -> DataFrame:
+    """The written users, with their vectors widened to the length of the centres."""
+    size = len(ops.load_centers(spark, f"{root}/centers").first().center)
+    return spark.read.parquet(f"{root}/users").select(
+        "user_id", F.col("cluster_id").cast("int").alias("cluster_id"), "distance",
+        ops.dense_from_entries("entries", size).alias("features"))
 
 
 def fit_user_clusters(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Centres of the run with their sizes."""
-    _, (centers, sizes), _ = clustered(spark, folder, seed)
-    return ops.centers_table(spark, centers, sizes)
+    """Centres of the run with their sizes, as the saved model holds them."""
+    root, _ = clustered(spark, folder, seed)
+    return ops.load_centers(spark, f"{root}/centers").select("cluster_id", "center", "size")
 
 
 def cluster_users(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Every user with a vector, their cluster and distance to its centre."""
-    _, _, assigned = clustered(spark, folder, seed)
-    return assigned.select("user_id", "cluster_id", "distance")
+    """Every user with a vector, their cluster and distance to its centre, read back from the run."""
+    root, _ = clustered(spark, folder, seed)
+    return _clustered_users(spark, root).select("user_id", "cluster_id", "distance")
 
 
 def cluster_members_export(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each clustered user with their vector, keyed by cluster."""
-    _, _, assigned = clustered(spark, folder, seed)
-    return assigned.select("cluster_id", "user_id", "features")
+    """Each clustered user with their vector, read back from one folder for each cluster."""
+    root, _ = clustered(spark, folder, seed)
+    members = _clustered_users(spark, root)
+    write_cluster_members(members, f"{root}/members")
+    return spark.read.parquet(f"{root}/members").select(
+        F.col("cluster_id").cast("int").alias("cluster_id"), "user_id", "features")
 
 
 def score_with_saved_model(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit and save a model, reload its centres and score every user with them."""
     model_path = scratch_path(spark, "kmeans-model")
     vectors = materialized_vectors(spark, folder)
-    ops.fit_user_clusters(spark, vectors, k=K, max_iter=MAX_ITER, tol=TOL, seed=seed, model_path=model_path)
+    ops.fit_user_clusters(spark, vectors, k=K, max_iter=MAX_ITER, tol=TOL, seed=seed, model_path=model_path,
+                          entries="entries")
     centers = ops.center_list(ops.load_centers(spark, model_path))
-    return ops.assign_clusters(vectors, centers).select("user_id", "cluster_id", "distance")
+    return ops.assign_entries(vectors, centers).select("user_id", "cluster_id", "distance")
 
 
 def segment_profiles(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Size, three top items and mean non-zero count of each segment."""
-    _, _, assigned = clustered(spark, folder, seed)
-    return ops.segment_profiles(assigned, _dictionary(spark, folder))
+    root, _ = clustered(spark, folder, seed)
+    return ops.segment_profiles(_clustered_users(spark, root), _dictionary(spark, folder))
 
 
 def cluster_prefixed_records(spark: SparkSession, records: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -108,11 +126,7 @@ def missing_dictionary_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_centers_saved(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Run the clustering job and read back its centres and what its users add up to."""
-    root = scratch_path(spark, "clustering")
-    vectors = materialized_vectors(spark, folder)
-    centers, _, iterations = ops.fit_user_clusters(spark, vectors, k=K, max_iter=MAX_ITER, tol=TOL, seed=seed,
-                                                   model_path=f"{root}/centers")
-    ops.assign_clusters(vectors, centers).write.mode("errorifexists").parquet(f"{root}/users")
+    root, iterations = clustered(spark, folder, seed)
     totals = (spark.read.parquet(f"{root}/users").groupBy("cluster_id")
               .agg(F.count(F.lit(1)).alias("users"), F.sum("distance").alias("distance_sum")))
     return (ops.load_centers(spark, f"{root}/centers").join(totals, "cluster_id")

@@ -5,9 +5,11 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cellpulse.operators import segments as ops
+from cellpulse.plans import segments as plans
 
 NET_SCHEMA = "user_id long, item_code string, total_count long"
 DICT_SCHEMA = "item_index int, item_code string, item_name string"
@@ -98,3 +100,31 @@ def test_profiles(spark):
     assert rows[0].users == 2 and rows[0].top_items == ["b", "c", "d"]
     assert rows[0].mean_nonzero == 2.5
     assert rows[1].top_items == ["a", "b", "c"]
+
+
+def test_compact_vectors_score_like_dense_ones(spark, odd):
+    vectors = plans.materialized_vectors(spark, odd)
+    size = vectors.selectExpr("size(features) as n").first().n
+    some = [r.features for r in vectors.where("exists(features, x -> x > 0)").orderBy("user_id").limit(6).collect()]
+    # Users stand on some centres, and two centres are alike.
+    centers = [*some, some[0], [0.5] * size, [0.0] * size]
+    dense = {r.user_id: (r.cluster_id, r.distance) for r in ops.assign_clusters(vectors, centers).collect()}
+    compact = {r.user_id: (r.cluster_id, r.distance) for r in ops.assign_entries(vectors, centers).collect()}
+    assert {u: c for u, (c, _) in compact.items()} == {u: c for u, (c, _) in dense.items()}
+    assert all(abs(compact[u][1] - d) <= 1e-9 * (1 + d) for u, (_, d) in dense.items())
+    means = ops.entry_means(ops.assign_entries(vectors, centers), size)
+    other = ops.member_means(spark, ops.assign_clusters(vectors, centers, keep_features=True))
+    assert means.keys() == other.keys()
+    assert all(means[c][1] == other[c][1] and np.allclose(means[c][0], other[c][0]) for c in means)
+
+
+def test_written_centres_explain_every_assignment(spark, odd):
+    root, iterations = plans.clustered(spark, odd)
+    centers = np.array(ops.center_list(ops.load_centers(spark, f"{root}/centers")))
+    rows = plans.materialized_vectors(spark, odd).join(
+        spark.read.parquet(f"{root}/users").select("user_id", "cluster_id", "distance"), "user_id").collect()
+    assert len(rows) == spark.read.parquet(f"{root}/users").count() > 0
+    apart = np.array([np.linalg.norm(centers - r.features, axis=1) for r in rows])
+    assert [r.cluster_id for r in rows] == apart.argmin(axis=1).tolist()
+    assert np.allclose([r.distance for r in rows], apart.min(axis=1))
+    assert iterations <= plans.MAX_ITER
