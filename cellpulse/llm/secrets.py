@@ -67,9 +67,9 @@ def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     return F.sort_array(F.concat(*[_matches(text, rule, i) for i, rule in enumerate(rules)]))
 
 
-def address(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``blob``, the digest of the text; a null text has that of an empty one."""
-    return docs.withColumn("blob", F.sha2(F.coalesce(text, F.lit("")), 256))
+def address(text: str) -> Column:
+    """The digest of a text; a null text has that of an empty one."""
+    return F.sha2(F.coalesce(F.col(f"`{text}`"), F.lit("")), 256)
 
 
 def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, text: str = "text",
@@ -79,21 +79,25 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, text: str = "t
     Append the result to the ledger. Copies of a text are scanned once; texts
     without findings get a row too, so that they are not read again.
     """
-    blobs = address(docs.select(text), text)
+    blobs = docs.select(F.col(f"`{text}`").alias("text"), address(text).alias("blob"))
     if ledger is not None:
         known = ledger.where(F.col("rules") == rules_version(rules)).select("blob")
         blobs = blobs.join(known, "blob", "left_anti")
-    once = blobs.groupBy("blob").agg(F.first(F.coalesce(text, F.lit(""))).alias(text))
+    once = blobs.groupBy("blob").agg(F.first(F.coalesce("text", F.lit(""))).alias("text"))
     return once.select("blob", F.lit(rules_version(rules)).alias("rules"),
-                       find_secrets(F.col(text), rules).alias("spans"))
+                       find_secrets(F.col("text"), rules).alias("spans"))
 
 
 def with_findings(docs: DataFrame, ledger: DataFrame, text: str = "text",
                   rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Every row of ``docs`` with the ``spans`` that the ledger has for its text."""
+    """Every row of ``docs`` with the ``spans`` that the ledger has for its text.
+
+    A column that was named ``spans`` is replaced; all others stay as they are.
+    """
     seen = ledger.where(F.col("rules") == rules_version(rules)).where(F.size("spans") > 0)
-    scanned = address(docs, text).join(seen.dropDuplicates(["blob"]).select("blob", "spans"), "blob", "left")
-    return scanned.withColumn("spans", F.coalesce("spans", F.array().cast(seen.schema["spans"].dataType))).drop("blob")
+    seen = seen.dropDuplicates(["blob"]).select(F.col("blob").alias("scanned blob"), "spans")
+    found = docs.drop("spans").join(seen, address(text) == F.col("scanned blob"), "left").drop("scanned blob")
+    return found.withColumn("spans", F.coalesce("spans", F.array().cast(seen.schema["spans"].dataType)))
 
 
 def redacted(text: Column, spans: Column) -> Column:
