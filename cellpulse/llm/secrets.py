@@ -96,7 +96,9 @@ def with_findings(docs: DataFrame, ledger: DataFrame, text: str = "text",
     """
     seen = ledger.where(F.col("rules") == rules_version(rules)).where(F.size("spans") > 0)
     seen = seen.dropDuplicates(["blob"]).select(F.col("blob").alias("scanned blob"), "spans")
-    found = docs.drop("spans").join(seen, address(text) == F.col("scanned blob"), "left").drop("scanned blob")
+    # The digest is a column of its own, so that a query without the text doesn't shuffle it.
+    found = docs.drop("spans").withColumn("scanned blob", address(text)).join(seen, "scanned blob", "left")
+    found = found.drop("scanned blob")
     return found.withColumn("spans", F.coalesce("spans", F.array().cast(seen.schema["spans"].dataType)))
 
 
