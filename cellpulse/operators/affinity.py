@@ -1,4 +1,4 @@
-"""Which content items share their users.
+"""Which content items share their users, and what that recommends to each user.
 
 Every pair of items that one user has counts once for that user. A user's
 items are held in small blocks and blocks are paired, so a user with very many
@@ -8,16 +8,20 @@ counted where they arise and only the counts are shuffled.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.functions.text import parse_int
-from cellpulse.operators.common import sized_broadcast
+from cellpulse.operators.common import sized_broadcast, top_n
 from cellpulse.session import materialize
 
 # Items of one user that are held together, on average at most.
 BLOCK_ITEMS = 256
 MAX_BROADCAST_ITEMS = 2_000_000
+# Rows of either table that a task scoring recommendations holds, on average at most.
+SCORED_ROWS = 2_000_000
 
 
 def user_items(net: DataFrame) -> DataFrame:
@@ -53,7 +57,10 @@ def item_affinity(net: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
 
     ``overlap`` is the part of all users of either item that use both.
     """
-    uses = materialize(user_items(net), "user-items")
+    return _affinity(materialize(user_items(net), "user-items"), block_items)
+
+
+def _affinity(uses: DataFrame, block_items: int) -> DataFrame:
     reach = materialize(uses.groupBy("item").agg(F.count(F.lit(1)).alias("users")), "item-users")
     both = shared_users(uses, reach.count(), block_items)
     lookup = sized_broadcast(reach, MAX_BROADCAST_ITEMS)
@@ -63,3 +70,56 @@ def item_affinity(net: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     either = F.col("users_a") + F.col("users_b") - F.col("users_both")
     return both.select("item_a", "item_b", "users_a", "users_b", "users_both",
                        (F.col("users_both") / either).alias("overlap"))
+
+
+def _best_unused(per_user: int):
+    """Scores some users on some items: the best ``per_user`` of these items for each user."""
+    def run(uses: pa.Table, near: pa.Table) -> pa.Table:
+        uses, near = uses.sort_by("user_id"), near.sort_by("item")
+        item, closeness = near["item"].to_numpy(), near["closeness"].to_numpy()
+        codes, column = np.unique(near["item_code"].to_numpy(), return_inverse=True)
+        used = uses["item"].to_numpy()
+        first, last = np.searchsorted(item, used), np.searchsorted(item, used, "right")
+        users, start = np.unique(uses["user_id"].to_numpy(), return_index=True)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64))]
+        for user, a, b in zip(users, start, np.append(start[1:], len(used))):
+            score = np.zeros(len(codes), np.int64)
+            for low, high in zip(first[a:b], last[a:b]):
+                score[column[low:high]] += closeness[low:high]
+            score[np.isin(codes, used[a:b])] = 0
+            # Everything that ties with the last place stays until the codes decide.
+            least = np.partition(score, -per_user)[-per_user] if len(score) > per_user else 1
+            best = np.flatnonzero(score >= max(least, 1))
+            best = best[np.lexsort((codes[best], -score[best]))][:per_user]
+            found.append((np.full(len(best), user), codes[best], score[best]))
+        return pa.table([np.concatenate(part) for part in zip(*found)], ["user_id", "item_code", "score"])
+    return run
+
+
+def item_recommendations(net: DataFrame, per_user: int = 10, scored_rows: int = SCORED_ROWS) -> DataFrame:
+    """(user_id, rank, item_code, score): the unused items closest to those a user has.
+
+    The closeness of two items is the part of their users that use both, in
+    millionths rounded down. An item's score is its closeness to all items of
+    the user together; equal scores rank by item code. Users and recommended
+    items are dealt into parts, so that a task scores some users on some items
+    and only passes on the best of them.
+    """
+    uses = materialize(user_items(net), "user-items")
+    pairs = (_affinity(uses, BLOCK_ITEMS).withColumn("either", F.expr("users_a + users_b - users_both"))
+             .select("item_a", "item_b", F.expr("users_both * 1000000 div either").alias("closeness"))
+             .where("closeness > 0"))
+    near = materialize(pairs.union(pairs.select("item_b", "item_a", "closeness"))
+                       .toDF("item", "item_code", "closeness"), "close-items")
+    tasks = int(net.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts, blocks = max(tasks, -(-uses.count() // scored_rows)), max(1, -(-near.count() // scored_rows))
+
+    def dealt(rows: DataFrame, own: str, key: str, n: int, other: str, others: int) -> DataFrame:
+        return (rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(n)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("part", "block"))
+
+    scores = dealt(uses, "part", "user_id", parts, "block", blocks).cogroup(
+        dealt(near, "block", "item_code", blocks, "part", parts)).applyInArrow(
+        _best_unused(per_user), "user_id long, item_code int, score long")
+    return top_n(scores, ["user_id"], [F.desc("score"), "item_code"], per_user).select(
+        "user_id", "rank", "item_code", "score")

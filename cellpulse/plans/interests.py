@@ -64,6 +64,11 @@ def item_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.item_affinity(_net(spark, folder))
 
 
+def item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten items each user doesn't have that are closest to the items they do have."""
+    return affinity.item_recommendations(_net(spark, folder))
+
+
 # ------------------------------------------------------------------ SQL oracles
 
 def _int(expr: str, typ: str) -> str:
@@ -139,3 +144,21 @@ SELECT item_a, item_b, a.users AS users_a, b.users AS users_b, users_both,
        users_both / (a.users + b.users - users_both) AS overlap
 FROM p JOIN n a ON a.item = item_a JOIN n b ON b.item = item_b
 """
+
+ITEM_RECOMMENDATIONS_SQL = f"""
+WITH uses AS ({_USER_ITEMS}),
+reach AS (SELECT item, COUNT(*) AS users FROM uses GROUP BY item),
+near AS (
+  SELECT a.item, b.item AS item_code,
+         1000000 * COUNT(*) // (ANY_VALUE(x.users) + ANY_VALUE(y.users) - COUNT(*)) AS closeness
+  FROM uses a JOIN uses b ON a.user_id = b.user_id AND a.item <> b.item
+  JOIN reach x ON x.item = a.item JOIN reach y ON y.item = b.item
+  GROUP BY a.item, b.item),
+scores AS (
+  SELECT user_id, item_code, SUM(closeness) AS score
+  FROM uses JOIN near USING (item) GROUP BY user_id, item_code HAVING SUM(closeness) > 0)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_code, CAST(score AS BIGINT) AS score
+FROM (SELECT s.*, ROW_NUMBER() OVER (PARTITION BY s.user_id ORDER BY score DESC, item_code) AS rank
+      FROM scores s ANTI JOIN uses u ON u.user_id = s.user_id AND u.item = s.item_code)
+WHERE rank <= 10
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellpulse.operators import messages, mobility, profiles, spending
+from cellpulse.operators import churn, messages, mobility, profiles, spending
 from cellpulse.sources.tables import read_table
 
 
@@ -44,6 +44,16 @@ def text_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return messages.text_hourly(read_table(spark, folder, "text_detail"))
 
 
+# 2026-03-24 00:00 UTC in epoch milliseconds.
+FORECAST_FROM = 1_774_310_400_000
+
+
+def churn_forecast(spark: SparkSession, folder: str, moment: int = FORECAST_FROM) -> DataFrame:
+    """How likely each subscriber neither calls nor texts in the seven days from ``moment``."""
+    tables = [read_table(spark, folder, t) for t in ("call_record", "text_detail", "consume_detail", "user_base")]
+    return churn.churn_forecast(*tables, moment)
+
+
 # ------------------------------------------------------------------ SQL oracles
 
 USER_BASE_CLEAN_SQL = """

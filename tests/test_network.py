@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from cellpulse.operators.affinity import item_affinity
+from cellpulse.operators.affinity import item_affinity, item_recommendations
 from cellpulse.operators.network import caller_influence
 
 
@@ -53,3 +53,22 @@ def test_shared_users_equal_brute_force(spark, block_items):
     assert {(r.item_a, r.item_b): (r.users_a, r.users_b, r.users_both) for r in found} == expected
     assert len(found) == len(expected)
     assert all(r.overlap == r.users_both / (r.users_a + r.users_b - r.users_both) for r in found)
+
+
+@pytest.mark.parametrize("scored_rows", [40, 2_000_000])
+def test_recommendations_equal_brute_force(spark, scored_rows):
+    draw = random.Random(6)
+    uses = {(draw.randint(1, 40), draw.randint(1, 30)) for _ in range(220)} | {(99, i) for i in range(1, 31)}
+    uses |= {(200, 77), (201, 5)}
+    users = {i: {u for u, j in uses if j == i} for _, i in uses}
+    expected = set()
+    for user in {u for u, _ in uses}:
+        own = {i for i in users if user in users[i]}
+        score = {j: sum(1_000_000 * len(users[i] & users[j]) // len(users[i] | users[j]) for i in own)
+                 for j in users.keys() - own}
+        best = sorted((-s, j) for j, s in score.items() if s > 0)[:10]
+        expected |= {(user, rank, j, -s) for rank, (s, j) in enumerate(best, 1)}
+    rows = [(u, str(i)) for u, i in uses] * 2 + [(None, "3"), (4, "x")]
+    found = item_recommendations(spark.createDataFrame(rows, "user_id long, item_code string"),
+                                 scored_rows=scored_rows).collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
