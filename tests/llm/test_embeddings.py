@@ -3,7 +3,7 @@
 import numpy as np
 
 from cellpulse.llm.components import connected_components
-from cellpulse.llm.embeddings import similarity_groups
+from cellpulse.llm.embeddings import possible_pairs, quantise, similarity_groups, unit_length
 
 SCHEMA = "vec_id long, embedding array<float>, node int"
 
@@ -27,6 +27,26 @@ def test_links_equal_brute_force(spark):
     assert similarity_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_codes_never_miss_a_close_pair():
+    random = np.random.default_rng(2)
+    # Near the threshold on purpose, with a few entries that dominate and some extreme lengths.
+    one = random.normal(size=(600, 24)) ** 3
+    other = one + random.normal(size=one.shape) * np.abs(one).mean() * 0.4
+    one[:5] *= 1e200
+    other[5:9] *= 1e-200
+    a, b = unit_length(one), unit_length(other)
+    near = np.vstack([block for _, block in possible_pairs(quantise(a), quantise(b), 0.95)])
+    close = a @ b.T >= 0.95
+    assert close.sum() > 50 and not (close & ~near).any() and near.sum() < 2 * close.sum() + 50
+
+
+def test_vectors_of_different_lengths_do_not_link(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.0, 0.0], 1), (3, [2.0, 0.0], 1), (4, [1.0, 0.0], 1)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in
+             similarity_groups(spark.createDataFrame(rows, SCHEMA), tile_rows=2).collect()}
+    assert found == {1: (2, 1), 2: (0, 2), 3: (2, 1), 4: (2, 1)}
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(7, i) for i in range(8, 40)]
