@@ -41,6 +41,26 @@ def rules_version(rules: tuple[Rule, ...] = RULES) -> str:
     return sha256(repr(rules).encode()).hexdigest()[:16]
 
 
+def _gather(steps: Column, nothing: Column, add) -> Column:
+    """What ``add`` finds over all steps, walked from place 0: the state is (at, found).
+
+    Long arrays are walked in runs of the square root of their length, so that
+    adding one find copies those of its run and not all found so far.
+    """
+    def walk(state, run):
+        return F.aggregate(run, F.struct(state["at"].alias("at"), nothing.alias("found")), add, lambda s: F.struct(
+            s["at"].alias("at"), F.concat(state["found"], s["found"]).alias("found")))
+
+    def walk_all(steps):
+        size = F.greatest(F.size(steps), F.lit(1))
+        width = F.ceil(F.sqrt(size)).cast("int")
+        runs = F.transform(F.sequence(F.lit(1), size, width), lambda i: F.slice(steps, i, width))
+        return F.aggregate(runs, F.struct(F.lit(0).alias("at"), nothing.alias("found")), walk)
+
+    # As the only element of an array the steps are computed once, not again for each run.
+    return F.transform(F.array(steps), walk_all)[0]
+
+
 def _matches(text: Column, rule: Rule, order: int) -> Column:
     """Places of one rule's matches, in code points: (start, order, kind, end)."""
     pattern = F.lit(rule.pattern)
@@ -58,8 +78,7 @@ def _matches(text: Column, rule: Rule, order: int) -> Column:
                         F.when(step["value"] >= rule.least, F.concat(state["found"], found))
                         .otherwise(state["found"]).alias("found"))
 
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda s: s["found"])
-    return F.when(text.rlike(rule.pattern), walked).otherwise(none)
+    return F.when(text.rlike(rule.pattern), _gather(steps, none, add)["found"]).otherwise(none)
 
 
 def find_secrets(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
@@ -106,14 +125,17 @@ def redacted(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; overlapping spans as one."""
     def cut(state, span):
         fresh = span["start"] >= state["at"]
-        kept = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]),
+        kept = F.concat(state["found"], F.substring(text, state["at"] + 1, span["start"] - state["at"]),
                         F.lit("<"), span["kind"], F.lit(">"))
-        return F.struct(F.when(fresh, kept).otherwise(state["out"]).alias("out"),
-                        F.greatest(state["at"], span["end"]).alias("at"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(fresh, kept).otherwise(state["found"]).alias("found"))
+
+    def rest(state):
+        return F.concat(state["found"], F.substring(text, state["at"] + 1, F.length(text)))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), cut,
-        lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))))
+    # One step over a single state, so that the walk isn't repeated for each of its fields.
+    whole = F.transform(F.array(_gather(spans, F.lit(""), cut)), rest)
+    return F.when(F.size(spans) == 0, text).otherwise(whole[0])
 
 
 def spans_text(spans: Column) -> Column:
@@ -130,5 +152,6 @@ def document_secrets(spark, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     ledger = materialize(scan_unseen(docs), "secret-ledger")
     found = with_findings(docs, ledger)
-    return found.select("doc_id", *[count_kind(F.col("spans"), r.kind).alias(f"n_{r.kind}") for r in RULES], F.sha2(spans_text(F.col("spans")), 256).alias("base_sha256"),
+    counts = [count_kind(F.col("spans"), r.kind).alias(f"n_{r.kind}") for r in RULES]
+    return found.select("doc_id", *counts, F.sha2(spans_text(F.col("spans")), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))

@@ -1,5 +1,8 @@
 """Secret scans of tables with odd columns and of later versions."""
 
+import re
+import time
+
 from pyspark.sql import functions as F
 
 from cellpulse.llm import secrets
@@ -24,3 +27,20 @@ def test_a_second_scan_reads_only_new_texts(spark):
     assert new.count() == 1
     found = secrets.with_findings(later, ledger.union(new))
     assert found.where(F.size("spans") > 0).count() == 2
+
+
+def test_texts_with_very_many_secrets(spark):
+    # Made-up keys, with letters outside the basic plane between them.
+    def text(n):
+        return "".join(f"😀 token={'x' * (i % 9 + 3)}{i} " for i in range(n))
+
+    docs = spark.createDataFrame([(n, text(n)) for n in (0, 1, 2, 3, 1000, 20_000)], "n int, text string")
+    started = time.monotonic()
+    found = {r.n: r.spans for r in docs.select("n", secrets.find_secrets(F.col("text")).alias("spans")).collect()}
+    assert time.monotonic() - started < 20
+    for n, spans in found.items():
+        expected = [m.span() for m in re.finditer(r"token=[a-z0-9]{6,}", text(n))]
+        assert [(s.start, s.end) for s in spans] == expected
+    clean = docs.where("n <= 1000").select("n", secrets.redacted(F.col("text"), secrets.find_secrets(F.col("text"))))
+    assert {r[0]: r[1] for r in clean.collect()} == {
+        n: re.sub(r"token=[a-z0-9]{6,}", "<assign>", text(n)) for n in (0, 1, 2, 3, 1000)}
