@@ -1,16 +1,14 @@
 """Near-duplicate documents by SimHash fingerprints of word shingles.
 
-Fingerprints within a few differing bits are found by a generalised
-pigeonhole: the 64 bits are dealt into groups of correlated bits, each group
-gets a distance of its own, and two fingerprints within the total distance
-must be within at least one group's distance there. Which distances are
-cheapest is decided from how often the corpus' own fingerprints would meet.
+Fingerprints within a few differing bits are found by the pigeonhole
+principle: with the 64 bits in two blocks more than bits may differ, two such
+fingerprints agree in at least two whole blocks. Only fingerprints that share
+two blocks are compared.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-from math import comb
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +22,6 @@ from cellpulse.session import materialize
 
 BITS = 64
 HASH_SEED = 42
-# Largest number of probes for one bit group, and what a probe costs
-# relative to comparing one candidate pair.
-MAX_PROBES = 600
-PROBE_COST = 3.0
 # A value that more than this part of all rows share is joined by broadcast;
 # there can't be more than 1 / HOT_PART such values.
 HOT_PART = 0.001
@@ -69,135 +63,32 @@ def with_fingerprint(docs: DataFrame, key: str = "doc_id", text: str = "text",
         run, f"`{key}` long, bits long")
 
 
-def _differences(batches):
-    """Fingerprints of a batch against shifted copies of themselves: bits that differ."""
-    for batch in batches:
-        bits = batch.column(0).to_numpy().view(np.uint64)
-        shifts = [s for s in (1, 7, 31) if s < len(bits)]
-        if shifts:
-            yield np.concatenate([bits ^ np.roll(bits, s) for s in shifts])
-
-
-def bit_correlations(marks: DataFrame) -> np.ndarray:
-    """How strongly each two of the 64 bits differ together between fingerprints."""
-    def together(batches):
-        total = np.zeros((BITS, BITS))
-        pairs = 0
-        for differ in _differences(batches):
-            rows = np.unpackbits(differ.view(np.uint8).reshape(-1, 8), axis=1,
-                                 bitorder="little").astype(np.float32)
-            total += rows.T @ rows
-            pairs += len(rows)
-        cells = np.append(total.ravel(), pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(cells))), pa.array(cells)],
-                                         ["cell", "n"])
-
-    sums = np.zeros(BITS * BITS + 1)
-    for cell, n in (marks.select("bits").mapInArrow(together, "cell long, n double")
-                    .groupBy("cell").agg(F.sum("n")).collect()):
-        sums[cell] = n
-    share = sums[:-1].reshape(BITS, BITS) / max(sums[-1], 1)
-    alone = np.diag(share)
-    spread = np.sqrt(np.maximum(alone * (1 - alone), 1e-9))
-    return (share - np.outer(alone, alone)) / np.outer(spread, spread)
-
-
-def correlated_groups(tied: np.ndarray, count: int) -> list[list[int]]:
-    """Deal the 64 bits into ``count`` groups whose bits tend to differ together."""
-    left, groups = set(range(BITS)), []
-    for i in range(count):
-        size = len(left) // (count - i)
-        free = sorted(left)
-        group = [free[int(np.argmax(np.abs(tied[np.ix_(free, free)]).sum(axis=1)))]]
-        while len(group) < size:
-            rest = [b for b in free if b not in group]
-            group.append(rest[int(np.argmax(tied[np.ix_(rest, group)].sum(axis=1)))])
-        left -= set(group)
-        groups.append(sorted(group))
-    return groups
-
-
-def _mask(bits) -> int:
-    return sum(1 << b for b in bits)
-
-
-def plan_probes(marks: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
-    """Bit groups and the distance to search in each, as cheap as estimated.
-
-    For every number of groups, the shares of fingerprint pairs within each
-    small distance in each group are measured over all fingerprints; dynamic
-    programming then spreads ``max_bits + 1`` over the groups as distance
-    plus one. A group may get nothing and is then not searched.
+def shared_parts(max_bits: int) -> list[int]:
+    """Masks of the bits in which close fingerprints can agree.
+
+    The 64 bits are cut into ``max_bits + 2`` blocks. ``max_bits`` differing
+    bits leave at least two blocks untouched, so each two blocks are a part.
     """
-    rows = marks.count()
-    tied = bit_correlations(marks)
-    plans = {n: correlated_groups(tied, n) for n in range(2, max_bits + 2)}
-    masks = {(n, g): np.uint64(_mask(bits)) for n, groups in plans.items()
-             for g, bits in enumerate(groups)}
-
-    def distances(batches):
-        seen = {key: np.zeros(BITS + 1) for key in masks}
-        for differ in _differences(batches):
-            for key, mask in masks.items():
-                seen[key] += np.bincount(np.bitwise_count(differ & mask), minlength=BITS + 1)
-        cells = [(n, g, d, c) for (n, g), counts in seen.items() for d, c in enumerate(counts) if c]
-        yield pa.RecordBatch.from_arrays([pa.array([c[i] for c in cells], t) for i, t in enumerate(
-            (pa.int32(), pa.int32(), pa.int32(), pa.float64()))], ["plan", "part", "bits", "n"])
-
-    near: dict = {}
-    for n, g, d, c in (marks.select("bits").mapInArrow(distances, "plan int, part int, bits int, n double")
-                       .groupBy("plan", "part", "bits").agg(F.sum("n")).collect()):
-        near.setdefault((n, g), np.zeros(BITS + 1))[d] = c
-
-    best = (float("inf"), [])
-    for n, groups in plans.items():
-        choices = {max_bits + 1: (0.0, [])}
-        for g, bits in enumerate(groups):
-            seen = near.get((n, g), np.ones(BITS + 1))
-            options = [(0, 0.0)]
-            for distance in range(max_bits + 1):
-                probes = sum(comb(len(bits), d) for d in range(distance + 1))
-                if probes <= MAX_PROBES:
-                    share = max(seen[:distance + 1].sum() / seen.sum(), probes / 2.0 ** len(bits))
-                    options.append((distance + 1, PROBE_COST * rows * probes + share * rows * rows / 2))
-            reached: dict = {}
-            for need, (cost, picked) in choices.items():
-                for gain, price in options:
-                    rest, total = max(0, need - gain), cost + price
-                    if total < reached.get(rest, (float("inf"),))[0]:
-                        reached[rest] = (total, [*picked, (bits, gain - 1)] if gain else picked)
-            choices = reached
-        if 0 in choices and choices[0][0] < best[0]:
-            best = choices[0]
-    return best[1]
+    ends = [BITS * i // (max_bits + 2) for i in range(max_bits + 3)]
+    blocks = [(1 << end) - (1 << start) for start, end in pairwise(ends)]
+    return [a | b for a, b in combinations(blocks, 2)]
 
 
 def link_fingerprints(marks: DataFrame, max_bits: int) -> DataFrame:
     """Pairs (a, b), a < b, of distinct ``bits`` within ``max_bits`` differing bits.
 
     ``marks`` holds each fingerprint once. Every pair within the distance is
-    found; a pair may come more than once.
+    found once, in the first part in which the two agree. A fingerprint is
+    looked up by the same number of parts however many there are.
     """
-    def signed(value: int):
-        return F.lit(value - (1 << BITS) if value >> (BITS - 1) else value).cast("long")
-
-    def meeting(part: int, value, mask):
-        return F.struct(F.lit(part).alias("part"), value.bitwiseAND(mask).alias("key"))
-
-    def flipped(part: int, mask, flips):
-        return F.transform(flips, lambda flip: meeting(part, F.col("bits").bitwiseXOR(flip), mask))
-
-    keys, probes = [], []
-    for part, (bits, distance) in enumerate(plan_probes(marks, max_bits)):
-        mask = signed(_mask(bits))
-        keys.append(meeting(part, F.col("bits"), mask))
-        flips = [_mask(c) for d in range(distance + 1) for c in combinations(bits, d)]
-        probes.append(flipped(part, mask, F.array(*map(signed, flips))))
-    stored = marks.select(F.col("bits").alias("b"), F.inline(F.array(*keys)))
-    asked = marks.select(F.col("bits").alias("a"), F.inline(F.concat(*probes)))
-    return asked.join(stored, ["part", "key"]).where(
-        (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    ).select("a", "b")
+    masks = [F.lit(m - (1 << BITS) if m >> (BITS - 1) else m).cast("long") for m in shared_parts(max_bits)]
+    keys = F.inline(F.array(*[F.struct(F.lit(part).alias("part"), F.col("bits").bitwiseAND(mask).alias("key"))
+                              for part, mask in enumerate(masks)]))
+    differ = F.col("a").bitwiseXOR(F.col("b"))
+    first = F.coalesce(*[F.when(differ.bitwiseAND(mask) == 0, part) for part, mask in enumerate(masks)])
+    return marks.select(F.col("bits").alias("a"), keys).join(
+        marks.select(F.col("bits").alias("b"), keys), ["part", "key"]).where(
+        (F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits) & (F.col("part") == first)).select("a", "b")
 
 
 def join_uneven(rows: DataFrame, lookup: DataFrame, on: str, used: str) -> DataFrame:

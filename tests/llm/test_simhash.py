@@ -1,10 +1,11 @@
 """Fingerprints and links against versions that compute them one by one."""
 
+import itertools
 import random
 
 import xxhash
 
-from cellpulse.llm.simhash import fingerprint, link_fingerprints, near_duplicates
+from cellpulse.llm.simhash import fingerprint, link_fingerprints, near_duplicates, shared_parts
 
 
 def plain_fingerprint(text):
@@ -41,6 +42,26 @@ def test_every_planted_link_is_found(spark):
     assert {tuple(sorted((signed[a], signed[b]))) for a, b in planted} <= {(r.a, r.b) for r in found}
 
 
+def test_links_equal_brute_force_and_come_once(spark):
+    draw = random.Random(4)
+    marks = set()
+    for _ in range(30):
+        mark = draw.getrandbits(63)
+        marks |= {mark, *(mark ^ sum(1 << b for b in draw.sample(range(63), n)) for n in (1, 1, 2, 3, 4, 5))}
+    for most in (0, 1, 4):
+        expected = [(a, b) for a, b in itertools.combinations(sorted(marks), 2) if (a ^ b).bit_count() <= most]
+        found = link_fingerprints(spark.createDataFrame([(m,) for m in marks], "bits long"), most).collect()
+        assert sorted((r.a, r.b) for r in found) == expected
+
+
+def test_close_fingerprints_share_one_of_a_fixed_number_of_parts():
+    draw = random.Random(5)
+    parts = shared_parts(4)
+    assert len(parts) == 15
+    assert all(any(not differ & part for part in parts) for differ in
+               (sum(1 << b for b in draw.sample(range(64), 4)) for _ in range(2000)))
+
+
 def test_many_copies_and_a_column_named_like_a_result(spark):
     rows = [(i, "one text that many share here", 1) for i in range(3000)] + [(i, f"other {i} " * 9, 1) for i in range(3000, 3040)]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, component_id int")).collect()
