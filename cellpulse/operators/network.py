@@ -16,8 +16,9 @@ from cellpulse.session import materialize
 
 # Edges of one caller that a task takes together.
 EDGES_PER_PART = 100_000
-# Scores up to this many rows are broadcast to the edges; more are shuffled.
-MAX_BROADCAST_SCORES = 2_000_000
+# Scores up to this many rows are broadcast to the edges; more are shuffled. A broadcast
+# passes through the Spark driver in every round, so only small ones are worth it.
+MAX_BROADCAST_SCORES = 10_000
 
 
 def call_edges(calls: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def caller_influence(calls: DataFrame, damping: float = 0.85, tolerance: float =
     while moved > tolerance * (1 - damping) / (1 + tolerance):
         given = scores.where("parts > 0").select(
             F.col("user_id").alias("caller"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "score")
-        handed = edges.join(given if spread_out else F.broadcast(given), ["caller", "part"]).select(
+        handed = edges.join(given.hint("shuffle_hash" if spread_out else "broadcast"), ["caller", "part"]).select(
             F.col("callee").alias("user_id"), F.lit(0).alias("parts"), F.lit(0.0).alias("before"),
             (F.col("share") * F.col("score")).alias("gained"))
         own = scores.select("user_id", "parts", F.col("score").alias("before"), F.lit(0.0).alias("gained"))

@@ -37,6 +37,20 @@ def test_scores_equal_the_direct_solution(spark, options):
     assert np.mean(list(found.values())) == pytest.approx(1)
 
 
+def test_scores_of_many_numbers_are_not_broadcast(spark):
+    # Everyone in a ring of calls has the score 1; no table above 1 MB may pass through the Spark driver.
+    ring = spark.range(30_000).selectExpr("id as from_id", "(id + 1) % 30000 as to_id")
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxBroadcastTableSize": "1m"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        scores = caller_influence(ring)
+        assert scores.count() == scores.where("abs(score - 1) < 0.001").count() == 30_000
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+
+
 def test_no_calls_give_no_scores(spark):
     assert caller_influence(spark.createDataFrame([(1, None), (2, 2)], "from_id long, to_id long")).count() == 0
 
