@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.operators import interests
@@ -67,11 +67,15 @@ def clustered(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> tup
 
 
 def _clustered_users(spark: SparkSession, root: str) -> DataFrame:
-    """The written users, with their vectors widened to the length of the centres."""
-    size = len(ops.load_centers(spark, f"{root}/centers").first().center)
+    """The written users, with their vectors in compact form and widened to the length of the centres."""
     return spark.read.parquet(f"{root}/users").select(
-        "user_id", F.col("cluster_id").cast("int").alias("cluster_id"), "distance",
-        ops.dense_from_entries("entries", size).alias("features"))
+        "user_id", F.col("cluster_id").cast("int").alias("cluster_id"), "distance", "entries",
+        _wide_vector(spark, root).alias("features"))
+
+
+def _wide_vector(spark: SparkSession, root: str) -> Column:
+    """``entries`` of a written user as a vector of the length of the centres."""
+    return ops.dense_from_entries("entries", len(ops.load_centers(spark, f"{root}/centers").first().center))
 
 
 def fit_user_clusters(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -89,8 +93,8 @@ def cluster_users(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
 def cluster_members_export(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each clustered user with their vector, read back from one folder for each cluster."""
     root, _ = clustered(spark, folder, seed)
-    members = _clustered_users(spark, root)
-    write_cluster_members(members, f"{root}/members")
+    members = _clustered_users(spark, root).select("cluster_id", "user_id", "entries")
+    write_cluster_members(members, f"{root}/members", _wide_vector(spark, root))
     return spark.read.parquet(f"{root}/members").select(
         F.col("cluster_id").cast("int").alias("cluster_id"), "user_id", "features")
 

@@ -60,11 +60,14 @@ def write_vectors(vectors: DataFrame, path: str) -> None:
     vectors.write.mode("errorifexists").parquet(path)
 
 
-def write_cluster_members(assigned: DataFrame, path: str) -> None:
+def write_cluster_members(assigned: DataFrame, path: str, features: str | Column = "features") -> None:
     """Each user with cluster and vector, one output folder per cluster.
 
     A large cluster is split over several tasks, which write into its folder.
+    ``features`` may be an expression that widens compact vectors: rows are moved
+    and sorted as they come, and each vector is widened as it is written.
     """
-    (assigned.select("cluster_id", "user_id", "features")
-     .hint("rebalance", "cluster_id")
+    vector = F.col(features) if isinstance(features, str) else features
+    (assigned.hint("rebalance", "cluster_id").sortWithinPartitions("cluster_id")
+     .select("cluster_id", "user_id", vector.alias("features"))
      .write.mode("errorifexists").partitionBy("cluster_id").parquet(path))

@@ -124,6 +124,21 @@ def test_large_cluster_is_written_by_several_tasks(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 40_003
 
 
+def test_vectors_are_widened_only_as_they_are_written(spark, scratch):
+    # 600 short rows fit one task; as vectors of 2,000 values they would be split over many.
+    rows = spark.range(600).selectExpr("cast(id % 2 as int) as cluster_id", "id as user_id")
+    wide = F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda i: F.xxhash64("user_id", i).cast("double"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        write_cluster_members(rows, f"{scratch}/out", wide)
+    finally:
+        spark.conf.unset(size)
+    assert [len(glob.glob(f"{scratch}/out/cluster_id={c}/part-*")) for c in (0, 1)] == [1, 1]
+    back = spark.read.parquet(f"{scratch}/out")
+    assert back.count() == back.join(rows.withColumn("features", wide), ["cluster_id", "user_id", "features"]).count() == 600
+
+
 def test_interest_export_is_in_position_order(spark, odd, scratch):
     net = spark.read.parquet(f"{odd}/net_detail.parquet")
     n = jobs.export_user_interest(spark, net, f"{scratch}/table", f"{scratch}/text")
