@@ -192,7 +192,7 @@ def run_segmentation(spark: SparkSession, net: DataFrame, dictionary: DataFrame,
     centers, _, _ = segment_ops.fit_user_clusters(spark, vectors, k=k, max_iter=max_iter, tol=tol, seed=seed,
                                                   model_path=f"{root}/centers", entries="entries")
     assigned = segment_ops.assign_entries(vectors, centers)
-    write_cluster_members(assigned.select("user_id", "cluster_id", features), f"{root}/clusters")
+    write_cluster_members(assigned, f"{root}/clusters", features)
     return spark.read.parquet(f"{root}/clusters").select("user_id", "cluster_id")
 
 
