item_recommendations: copy the close items to fewer parts of the users

Symptom: item_recommendations wrote 200 MB to shuffles and read 237 MB for 0.05 GB of usage rows.
Evidence: The table of close items was copied once for each shuffle partition, however few users a part had: 73 MB in 12 copies. Users' items travelled one row an item, and the counts of shared users were read twice to get each pair in both directions.
Fix: Users get only as many parts as have at least as many items to score as the copies add. A user's items are one row from the start, both directions of a pair come from one pass, and a user's own items are marked for all users at once when scoring.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1157 -> 597 s, shuffle 2.80 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.26 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 470 -> 239 MB; at 6 GB of input CPU 3934 -> 2910 s, shuffle 7.97 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.56 GB, longest task 51 -> 59 s, peak JVM execution memory of a task 604 -> 755 MB; with hot keys, at 1 GB of input CPU 1093 -> 714 s, shuffle 2.67 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.24 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 503 -> 239 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +26,21 @@ SCORED_ROWS = 2_000_000
 
 
 def user_items(net: DataFrame) -> DataFrame:
-    """Distinct (user_id, item): item codes as numbers; rows without a user or such a code are left out."""
+    """(user_id, items): the distinct items of each user, codes as numbers; rows without a user or code are left out."""
     rows = net.select("user_id", parse_int("item_code").alias("item"))
-    return rows.where("user_id is not null and item is not null").distinct()
+    return (rows.where("user_id is not null and item is not null")
+            .groupBy("user_id").agg(F.collect_set("item").alias("items")))
 
 
 def shared_users(uses: DataFrame, items: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """(item_a, item_b, users_both) for all pairs a < b that some user has.
 
-    ``uses`` holds distinct (user_id, item) rows and ``items`` says how many items there are.
+    ``uses`` comes from :func:`user_items` and ``items`` says how many items there are.
     """
     blocks = max(1, -(-items // block_items))
-    held = uses.groupBy("user_id", F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list("item").alias("items"))
+    held = (uses.select("user_id", F.explode("items").alias("item"))
+            .groupBy("user_id", F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"))
+            .agg(F.collect_list("item").alias("items")))
     if blocks > 1:
         other = held.select("user_id", F.col("block").alias("with_block"), F.col("items").alias("with_items"))
         held = held.join(other, "user_id").where("block <= with_block")
@@ -61,7 +64,8 @@ def item_affinity(net: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
 
 
 def _affinity(uses: DataFrame, block_items: int) -> DataFrame:
-    reach = materialize(uses.groupBy("item").agg(F.count(F.lit(1)).alias("users")), "item-users")
+    reach = uses.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("users"))
+    reach = materialize(reach, "item-users")
     both = shared_users(uses, reach.count(), block_items)
     lookup = sized_broadcast(reach, MAX_BROADCAST_ITEMS)
     for side in ("a", "b"):
@@ -75,18 +79,19 @@ def _affinity(uses: DataFrame, block_items: int) -> DataFrame:
 def _best_unused(per_user: int):
     """Scores some users on some items: the best ``per_user`` of these items for each user."""
     def run(uses: pa.Table, near: pa.Table) -> pa.Table:
-        uses, near = uses.sort_by("user_id"), near.sort_by("item")
+        near = near.sort_by("item")
         item, closeness = near["item"].to_numpy(), near["closeness"].to_numpy()
         codes, column = np.unique(near["item_code"].to_numpy(), return_inverse=True)
-        used = uses["item"].to_numpy()
+        used = pc.list_flatten(uses["items"]).to_numpy()
+        end = np.cumsum(pc.list_value_length(uses["items"]).to_numpy())
+        own, scored = np.searchsorted(codes, used), np.isin(used, codes)
         first, last = np.searchsorted(item, used), np.searchsorted(item, used, "right")
-        users, start = np.unique(uses["user_id"].to_numpy(), return_index=True)
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64))]
-        for user, a, b in zip(users, start, np.append(start[1:], len(used))):
+        for user, a, b in zip(uses["user_id"].to_numpy(), np.append(0, end[:-1]), end):
             score = np.zeros(len(codes), np.int64)
             for low, high in zip(first[a:b], last[a:b]):
                 score[column[low:high]] += closeness[low:high]
-            score[np.isin(codes, used[a:b])] = 0
+            score[own[a:b][scored[a:b]]] = 0
             # Everything that ties with the last place stays until the codes decide.
             least = np.partition(score, -per_user)[-per_user] if len(score) > per_user else 1
             best = np.flatnonzero(score >= max(least, 1))
@@ -96,6 +101,18 @@ def _best_unused(per_user: int):
     return run
 
 
+def scoring_parts(used: int, close: int, tasks: int, scored_rows: int = SCORED_ROWS) -> tuple[int, int]:
+    """Into how many parts users, and blocks recommended items, are dealt to be scored.
+
+    ``used`` counts the items of all users and ``close`` the rows of close items. Each
+    part of the users gets a copy of the close items and each block a copy of the
+    users' items, so parts are only added while the first copies are no more than the second.
+    """
+    blocks = max(1, -(-close // scored_rows))
+    parts = min(max(tasks, -(-used // scored_rows)), -(-used * blocks // max(1, close)))
+    return max(1, parts), blocks
+
+
 def item_recommendations(net: DataFrame, per_user: int = 10, scored_rows: int = SCORED_ROWS) -> DataFrame:
     """(user_id, rank, item_code, score): the unused items closest to those a user has.
 
@@ -107,12 +124,12 @@ def item_recommendations(net: DataFrame, per_user: int = 10, scored_rows: int =
     """
     uses = materialize(user_items(net), "user-items")
     pairs = (_affinity(uses, BLOCK_ITEMS).withColumn("either", F.expr("users_a + users_b - users_both"))
-             .select("item_a", "item_b", F.expr("users_both * 1000000 div either").alias("closeness"))
-             .where("closeness > 0"))
-    near = materialize(pairs.union(pairs.select("item_b", "item_a", "closeness"))
-                       .toDF("item", "item_code", "closeness"), "close-items")
+             .withColumn("closeness", F.expr("users_both * 1000000 div either")).where("closeness > 0"))
+    near = materialize(pairs.selectExpr("stack(2, item_a, item_b, closeness, item_b, item_a, closeness)"
+                                        " as (item, item_code, closeness)"), "close-items")
+    used = uses.agg(F.coalesce(F.sum(F.size("items")), F.lit(0))).first()[0]
     tasks = int(net.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts, blocks = max(tasks, -(-uses.count() // scored_rows)), max(1, -(-near.count() // scored_rows))
+    parts, blocks = scoring_parts(used, near.count(), tasks, scored_rows)
 
     def dealt(rows: DataFrame, own: str, key: str, n: int, other: str, others: int) -> DataFrame:
         return (rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(n)).cast("int"))

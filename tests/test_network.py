@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from cellpulse.operators.affinity import item_affinity, item_recommendations
+from cellpulse.operators.affinity import item_affinity, item_recommendations, scoring_parts
 from cellpulse.operators.network import caller_influence
 
 
@@ -86,3 +86,16 @@ def test_recommendations_equal_brute_force(spark, scored_rows):
     found = item_recommendations(spark.createDataFrame(rows, "user_id long, item_code string"),
                                  scored_rows=scored_rows).collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+@pytest.mark.parametrize("used, close", [(0, 0), (5, 900), (1_200_000, 400_000), (50_000_000, 30), (70_000_000, 9_000_000)])
+def test_copies_of_close_items_stay_fewer_than_the_items_they_score(used, close):
+    parts, blocks = scoring_parts(used, close, tasks=200)
+    assert (parts - 1) * close <= used * blocks
+    # No task holds more than its share of either table.
+    assert used <= parts * 2_000_000 and close <= blocks * 2_000_000
+
+
+def test_recommendations_without_close_items(spark):
+    for rows in ([], [(None, "3"), (4, "x")], [(1, "5"), (1, "05"), (2, "6")]):
+        assert item_recommendations(spark.createDataFrame(rows, "user_id long, item_code string")).count() == 0
