item_affinity: pair a user's items where they are read

Symptom: item_affinity wrote 93 MB to shuffles and read 103 MB for 0.05 GB of usage rows (81 and 91 MB once users' items were kept as one row).
Evidence: Every user's items were cut into blocks, gathered, joined with themselves and dealt out again, although few users have more items than fit one block. Gathering items as sets also sorted all raw rows: 27.6 CPU seconds on 20 million rows with many repeats, 17.0 if repeats are removed first.
Fix: Repeated rows are removed before the items of a user are gathered. Users who fit one block are paired where their row is read; only the others are cut into blocks and dealt out, in partitions that Spark sizes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 580 -> 472 s, shuffle 1.16 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1976 -> 1578 s, shuffle 4.70 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.30 GB, longest task 15 -> 31 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 562 -> 413 s, shuffle 1.05 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,9 +1,9 @@
 """Which content items share their users, and what that recommends to each user.
 
-Every pair of items that one user has counts once for that user. A user's
-items are held in small blocks and blocks are paired, so a user with very many
-items becomes many equal pieces of work that any task can take; pairs are
-counted where they arise and only the counts are shuffled.
+Every pair of items that one user has counts once for that user. Pairs are
+counted where they arise and only the counts are shuffled. The items of a user
+with very many are held in small blocks and blocks are paired, so that such a
+user becomes many equal pieces of work that any task can take.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from cellpulse.functions.text import parse_int
 from cellpulse.operators.common import sized_broadcast, top_n
 from cellpulse.session import materialize
 
-# Items of one user that are held together, on average at most.
+# Items of one user that are held together at most.
 BLOCK_ITEMS = 256
 MAX_BROADCAST_ITEMS = 2_000_000
 # Rows of either table that a task scoring recommendations holds, on average at most.
@@ -26,33 +26,30 @@ SCORED_ROWS = 2_000_000
 
 
 def user_items(net: DataFrame) -> DataFrame:
-    """(user_id, items): the distinct items of each user, codes as numbers; rows without a user or code are left out."""
+    """(user_id, items): each user's distinct items as sorted numbers; rows without a user or such a code are left out."""
     rows = net.select("user_id", parse_int("item_code").alias("item"))
-    return (rows.where("user_id is not null and item is not null")
-            .groupBy("user_id").agg(F.collect_set("item").alias("items")))
+    # Repeated rows go first: gathering them as sets would sort them all.
+    return (rows.where("user_id is not null and item is not null").distinct()
+            .groupBy("user_id").agg(F.sort_array(F.collect_list("item")).alias("items")))
 
 
-def shared_users(uses: DataFrame, items: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def shared_users(uses: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """(item_a, item_b, users_both) for all pairs a < b that some user has.
 
-    ``uses`` comes from :func:`user_items` and ``items`` says how many items there are.
+    ``uses`` comes from :func:`user_items`. Users with more than ``block_items`` items are
+    cut into blocks, whose pairs are dealt out; all others are paired where they are read.
     """
-    blocks = max(1, -(-items // block_items))
-    held = (uses.select("user_id", F.explode("items").alias("item"))
-            .groupBy("user_id", F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"))
-            .agg(F.collect_list("item").alias("items")))
-    if blocks > 1:
-        other = held.select("user_id", F.col("block").alias("with_block"), F.col("items").alias("with_items"))
-        held = held.join(other, "user_id").where("block <= with_block")
-        # Dealt out evenly: one user's blocks may be most of the work.
-        held = held.repartition(int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    else:
-        held = held.withColumns({"with_block": F.col("block"), "with_items": F.col("items")})
-    pairs = held.select("block", "with_block", "with_items", F.explode("items").alias("one")).select(
-        "block", "with_block", "one", F.explode("with_items").alias("other"))
-    return (pairs.where("block < with_block or one < other")
-            .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
-            .agg(F.count(F.lit(1)).alias("users_both")))
+    few = F.size("items") <= block_items
+    whole = uses.where(few).select("items", F.col("items").alias("with_items"))
+    cut = F.expr(f"transform(sequence(1, size(items), {block_items}), start -> slice(items, start, {block_items}))")
+    blocks = uses.where(~few).select("user_id", F.posexplode(cut).alias("block", "items"))
+    other = blocks.toDF("user_id", "with_block", "with_items")
+    # Dealt out evenly: one user's blocks may be most of the work.
+    dealt = (blocks.join(other, "user_id").where("block <= with_block")
+             .repartition("user_id", "block", "with_block").select("items", "with_items"))
+    pairs = whole.union(dealt).select("with_items", F.explode("items").alias("item_a")).select(
+        "item_a", F.explode("with_items").alias("item_b"))
+    return pairs.where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users_both"))
 
 
 def item_affinity(net: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -66,7 +63,7 @@ def item_affinity(net: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
 def _affinity(uses: DataFrame, block_items: int) -> DataFrame:
     reach = uses.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("users"))
     reach = materialize(reach, "item-users")
-    both = shared_users(uses, reach.count(), block_items)
+    both = shared_users(uses, block_items)
     lookup = sized_broadcast(reach, MAX_BROADCAST_ITEMS)
     for side in ("a", "b"):
         both = both.join(lookup.select(F.col("item").alias(f"item_{side}"), F.col("users").alias(f"users_{side}")),

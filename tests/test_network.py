@@ -69,6 +69,15 @@ def test_shared_users_equal_brute_force(spark, block_items):
     assert all(r.overlap == r.users_both / (r.users_a + r.users_b - r.users_both) for r in found)
 
 
+def test_items_of_ordinary_users_are_not_shuffled_again(spark):
+    rows = spark.range(600).selectExpr("id % 60 as user_id", "cast(id % 7 * (id % 11) as string) as item_code")
+    found = item_affinity(rows)
+    assert found.collect()
+    run = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # Only the counts of pairs are.
+    assert run.count("Exchange hashpartitioning") == 1 and "Exchange RoundRobin" not in run
+
+
 @pytest.mark.parametrize("scored_rows", [40, 2_000_000])
 def test_recommendations_equal_brute_force(spark, scored_rows):
     draw = random.Random(6)
@@ -88,7 +97,8 @@ def test_recommendations_equal_brute_force(spark, scored_rows):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
-@pytest.mark.parametrize("used, close", [(0, 0), (5, 900), (1_200_000, 400_000), (50_000_000, 30), (70_000_000, 9_000_000)])
+@pytest.mark.parametrize("used, close", [
+    (0, 0), (5, 900), (1_200_000, 400_000), (50_000_000, 30), (70_000_000, 9_000_000)])
 def test_copies_of_close_items_stay_fewer_than_the_items_they_score(used, close):
     parts, blocks = scoring_parts(used, close, tasks=200)
     assert (parts - 1) * close <= used * blocks
