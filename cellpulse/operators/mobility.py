annotated_trajectories: gather moves by user before they are annotated

Symptom: annotated_trajectories wrote 53 MB to shuffles and read 69 MB for 0.01 GB of trace lines.
Evidence: All moves were shuffled by user and day, and then once more by user, as finished text (32 MB of the 53).
Fix: Moves go to their user's task at once and are annotated and joined there. Users with more than a million characters of trace text are still spread over tasks by day first, so that none of them becomes one long task.
Effect: at 1 GB of input CPU 535 -> 530 s, shuffle 0.51 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.26 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 206 -> 139 MB; at 6 GB of input CPU 1384 -> 1200 s, shuffle 2.90 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.59 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 478 -> 202 MB; with hot keys, at 1 GB of input CPU 502 -> 572 s, shuffle 0.48 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.26 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 204 -> 143 MB.

@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from cellpulse.functions.geo import great_circle_km, round_half_up_4, travel_mode
 from cellpulse.functions.times import format_ntz, ntz_from_ms, ntz_hour, ntz_seconds, packed_moves
 from cellpulse.operators.common import sized_broadcast
+from cellpulse.session import materialize
 
 MOVE_COLUMNS = ["user_id", "move_time", "from_site", "to_site"]
 MODE_COLUMNS = MOVE_COLUMNS + ["distance_km", "stay_sec", "speed_kmh", "travel_mode"]
 # Lookup tables above this many rows are joined with a shuffle instead.
 MAX_BROADCAST_SITES = 2_000_000
+MAX_BROADCAST_USERS = 2_000_000
+# Trace text of one user, some 30,000 moves, up to which one task annotates all of it.
+ACTIVE_CHARS = 1_000_000
 
 MOVE_STRUCT = "struct<move_time:timestamp_ntz,from_site:string,to_site:string>"
 
@@ -111,12 +115,15 @@ def _bucket(bucket_seconds: int, ts="move_time"):
 def with_next_move(moves: DataFrame, carry: list) -> DataFrame:
     """Add ``_next``: the user's next move (its time and ``carry`` columns).
 
-    ``moves`` must carry a ``_bucket`` column (a time bucket). Within a
+    ``moves`` may carry a ``_bucket`` column (a time bucket). Within a
     (user, bucket) the next move comes from ``lead``; the last move of a
     bucket takes the first move of the user's next non-empty bucket from a
-    table with one row per (user, bucket).
+    table with one row per (user, bucket). Without that column a user's whole
+    history is one bucket.
     """
     nxt = F.struct(F.col("move_time").alias("t"), *[F.col(c).alias(c) for c in carry])
+    if "_bucket" not in moves.columns:
+        return moves.withColumn("_next", F.lead(nxt).over(Window.partitionBy("user_id").orderBy("move_time")))
     w = Window.partitionBy("user_id", "_bucket").orderBy("move_time")
     inside = moves.withColumn("_next", F.lead(nxt).over(w))
     firsts = inside.groupBy("user_id", "_bucket").agg(F.min(nxt).alias("_first"))
@@ -129,20 +136,23 @@ def with_next_move(moves: DataFrame, carry: list) -> DataFrame:
 
 
 def annotated_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = True,
-                    sites: DataFrame | None = None, bucket_seconds: int = DAY_SECONDS,
+                    sites: DataFrame | None = None, bucket_seconds: int | None = DAY_SECONDS,
                     carry: tuple = ("distance_km",)) -> DataFrame:
     """Typed moves with distance, dwell, speed and mode, their ``_bucket`` and ``_next`` move.
 
     Moves are shuffled once, by (user, time bucket); the de-duplication, the
     window and the hand-over to the next bucket all reuse that partitioning.
     Narrower buckets spread a very active user over more tasks at the cost
-    of a larger hand-over table. ``sites`` may pass an already built
-    :func:`site_lookup` table. ``_next`` holds the ``carry`` columns, the distance among them.
+    of a larger hand-over table. ``bucket_seconds=None`` keeps each user's moves
+    together, without a ``_bucket``, for results that need them together anyway.
+    ``sites`` may pass an already built :func:`site_lookup` table. ``_next`` holds
+    the ``carry`` columns, the distance among them.
     """
-    raw = (moves.select(*MOVE_COLUMNS).withColumn("_bucket", _bucket(bucket_seconds))
-           .where(F.col("user_id").isNotNull() & F.col("_bucket").isNotNull()))
-    raw = raw.repartition("user_id", "_bucket")
-    kept = dedupe_moves(raw, extra_keys=("_bucket",))
+    raw = moves.select(*MOVE_COLUMNS).where("user_id is not null and move_time is not null")
+    buckets = () if bucket_seconds is None else ("_bucket",)
+    if buckets:
+        raw = raw.withColumn("_bucket", _bucket(bucket_seconds))
+    kept = dedupe_moves(raw.repartition("user_id", *buckets), extra_keys=buckets)
     if sites is None:
         sites = site_lookup(cell_sites)
     with_dist = move_distance(kept, sites, whole_km=whole_km, bound_from=cell_sites)
@@ -156,13 +166,13 @@ def annotated_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = Tr
 
 def modes_from_moves(moves: DataFrame, cell_sites: DataFrame, whole_km: bool = True,
                      sites: DataFrame | None = None,
-                     bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                     bucket_seconds: int | None = DAY_SECONDS) -> DataFrame:
     """Travel modes from typed moves (before the one-per-second rule is applied)."""
     return annotated_moves(moves, cell_sites, whole_km, sites, bucket_seconds).select(*MODE_COLUMNS)
 
 
 def travel_modes(traces: DataFrame, cell_sites: DataFrame, whole_km: bool = True,
-                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+                 bucket_seconds: int | None = DAY_SECONDS) -> DataFrame:
     """Per kept move: distance, dwell until the next move, speed and travel mode.
 
     Speed is the next move's distance over this move's dwell; a user's
@@ -195,16 +205,33 @@ def merge_trajectories(traces: DataFrame) -> DataFrame:
     return grouped.select("user_id", "moves", text.alias("text"))
 
 
-def annotated_trajectories(traces: DataFrame, cell_sites: DataFrame) -> DataFrame:
-    """One text line per user: moves with distance, and dwell and mode on all but the last."""
-    modes = travel_modes(traces, cell_sites, whole_km=True)
+def annotated_trajectories(traces: DataFrame, cell_sites: DataFrame, active_chars: int = ACTIVE_CHARS) -> DataFrame:
+    """One text line per user: moves with distance, and dwell and mode on all but the last.
+
+    Moves are gathered by user before they are annotated, so they are shuffled once.
+    Only users with more than ``active_chars`` characters of trace text are first spread
+    over tasks by day and gathered as text.
+    """
+    chars = F.coalesce(F.sum(F.length("payload")), F.lit(0))
+    users = traces.groupBy("user_id").agg((chars > active_chars).alias("active"))
+    users = materialize(users, "trace-users")
+    active = sized_broadcast(users.where("active").select("user_id"), MAX_BROADCAST_USERS)
+    lines = _trajectory_lines(traces.join(active, "user_id", "left_anti"), users.where("not active"), cell_sites, None)
+    return lines.union(_trajectory_lines(traces.join(active, "user_id", "left_semi"), users.where("active"),
+                                         cell_sites, DAY_SECONDS))
+
+
+def _trajectory_lines(traces: DataFrame, users: DataFrame, cell_sites: DataFrame,
+                      bucket_seconds: int | None) -> DataFrame:
+    modes = travel_modes(traces, cell_sites, whole_km=True, bucket_seconds=bucket_seconds)
     head = F.concat_ws("\t", format_ntz(F.col("move_time")), F.col("from_site"),
                        F.col("to_site"), F.col("distance_km").cast("string"))
     tail = F.concat(F.lit("\t"), F.col("stay_sec").cast("string"), F.lit("\t"),
                     F.col("travel_mode"), F.lit("\t"))
     piece = F.when(F.col("stay_sec").isNull(), head).otherwise(F.concat(head, tail))
     pieces = modes.select("user_id", F.struct("move_time", piece.alias("p")).alias("_m"))
-    users = traces.select("user_id", F.lit(None).cast(
+    # Dealt as the moves are, so that both meet without another shuffle.
+    users = users.repartition("user_id").select("user_id", F.lit(None).cast(
         "struct<move_time:timestamp_ntz,p:string>").alias("_m"))
     grouped = pieces.unionByName(users).groupBy("user_id").agg(
         F.array_sort(F.collect_list("_m")).alias("_ms"))

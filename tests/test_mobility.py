@@ -50,6 +50,31 @@ def test_annotated_text(spark):
     assert rows[1].startswith(f"{DAY} 08:00:00\tA\tA\t0.0\t1800\tbike|run|traffic\t,")
 
 
+def test_annotated_text_of_very_active_users_is_the_same(spark):
+    hours = [f"2020-01-{day:02} {hour:02}:00:00\t{'ABCX'[hour % 4]}\t{'ABD'[day % 3]}" for day in range(1, 9)
+             for hour in range(0, 24, day)]
+    rows = [(user, ",".join(hours[user::4])) for user in range(3)] * 2 + [(0, ",".join(hours[::-1]))]
+    rows += [(3, None), (4, ""), (5, "bad\tA\tB"), (None, hours[0])]
+    traces = spark.createDataFrame(rows, "user_id long, payload string")
+    sites = _inputs(spark)[1]
+    # Nobody, some and everybody with a usable line count as very active.
+    found = [sorted(ops.annotated_trajectories(traces, sites, active_chars=n).collect(), key=str)
+             for n in (1_000_000, 3_000, 0)]
+    assert found[0] == found[1] == found[2]
+    texts = {r.user_id: r.trajectory for r in found[0]}
+    assert len(found[0]) == len(texts) == 7 and [texts[u] for u in (3, 4, 5, None)] == [""] * 4
+    assert [len(texts[0].split(",")), len(texts[1].split(","))] == [len(hours), len(hours[1::4])]
+
+
+def test_moves_of_ordinary_users_are_shuffled_once(spark):
+    traces, sites = _inputs(spark)
+    lines = ops.annotated_trajectories(traces, sites)
+    assert len(lines.collect()) == 2
+    run = lines._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The moves and the list of users, both by user, and nothing by user and day.
+    assert run.count("Exchange hashpartitioning(user_id") == 2 and "_bucket" not in run
+
+
 def test_known_pair_distance(spark):
     moves = spark.createDataFrame([(1, dt.datetime(2020, 1, 1), "P", "Q")],
                                   "user_id long, move_time timestamp_ntz, from_site string, to_site string")
