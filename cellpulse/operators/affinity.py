item_affinity: deal users with many items out by their work

Symptom: On 25 million usage rows the longest task that counts pairs took 17.5 s, while the others were done long before.
Evidence: Spark sized these partitions by bytes, but a few kilobytes of item blocks hold millions of pairs: all users with more than 256 items fell into 2 tasks.
Fix: The number of partitions follows the number of block pairs, a thousand for each task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 580 -> 472 s, shuffle 1.16 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 1976 -> 1578 s, shuffle 4.70 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.30 GB, longest task 15 -> 31 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 562 -> 413 s, shuffle 1.05 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -20,13 +20,15 @@ from cellpulse.session import materialize
 
 # Items of one user that are held together at most.
 BLOCK_ITEMS = 256
+# Pairs of such blocks that one task counts, on average: a few seconds of work.
+TASK_BLOCKS = 1_000
 MAX_BROADCAST_ITEMS = 2_000_000
 # Rows of either table that a task scoring recommendations holds, on average at most.
 SCORED_ROWS = 2_000_000
 
 
 def user_items(net: DataFrame) -> DataFrame:
-    """(user_id, items): each user's distinct items as sorted numbers; rows without a user or such a code are left out."""
+    """(user_id, items): each user's distinct items as sorted numbers; rows without user or number are left out."""
     rows = net.select("user_id", parse_int("item_code").alias("item"))
     # Repeated rows go first: gathering them as sets would sort them all.
     return (rows.where("user_id is not null and item is not null").distinct()
@@ -44,9 +46,11 @@ def shared_users(uses: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     cut = F.expr(f"transform(sequence(1, size(items), {block_items}), start -> slice(items, start, {block_items}))")
     blocks = uses.where(~few).select("user_id", F.posexplode(cut).alias("block", "items"))
     other = blocks.toDF("user_id", "with_block", "with_items")
-    # Dealt out evenly: one user's blocks may be most of the work.
+    # Dealt out evenly, as one user's blocks may be most of the work, which their bytes don't show.
+    held = F.ceil(F.size("items") / block_items)
+    work = uses.where(~few).agg(F.sum(held * (held + 1) / 2)).first()[0] or 1
     dealt = (blocks.join(other, "user_id").where("block <= with_block")
-             .repartition("user_id", "block", "with_block").select("items", "with_items"))
+             .repartition(-(-int(work) // TASK_BLOCKS), "user_id", "block", "with_block").select("items", "with_items"))
     pairs = whole.union(dealt).select("with_items", F.explode("items").alias("item_a")).select(
         "item_a", F.explode("with_items").alias("item_b"))
     return pairs.where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users_both"))
